@@ -153,7 +153,8 @@ def industry_file_facts(cells: DataFrame, files: DataFrame, codes: DataFrame, co
     years = rollup_years(
         months, ["file_id", "file_rank", "TYPE"], value="value", complete_only=complete_years, carry=["TYPE_DESCRIPTION"]
     )
-    return months.withColumn("PERIOD_TYPE", F.lit("month")).unionByName(years.withColumn("PERIOD_TYPE", F.lit("year")))
+    both = months.withColumn("PERIOD_TYPE", F.lit("month")).unionByName(years.withColumn("PERIOD_TYPE", F.lit("year")))
+    return both.select("file_id", "file_rank", "TYPE", "TYPE_DESCRIPTION", "PERIOD", "PERIOD_TYPE", "value")
 
 
 def industry_mart(

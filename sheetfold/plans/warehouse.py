@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions import nan_to_null, round2, sum_exact
+from sheetfold.operators.changes import differs
 
 MARTS = ("agri", "industry", "total")
 SERIES_KEY = ["mart", "type", "period", "period_type"]
@@ -155,11 +156,6 @@ def total_row_audit(loads: DataFrame) -> DataFrame:
     return out.select("mart", "package_id", "PERIOD", "stored", "expected", status.alias("status"))
 
 
-def differs(a, b):
-    """Values differ after half-even rounding to 2 decimals; null equals only null."""
-    return ~round2(a).eqNullSafe(round2(b))
-
-
 def package_revisions(loads: DataFrame) -> DataFrame:
     """Rows each package adds (``new``) or revises (``changed``) against the mart's previous package."""
     rows = clean_loads(loads)

@@ -23,6 +23,10 @@ class Inputs:
         self.spark = spark
         self.base = base
 
+    @staticmethod
+    def cell_columns() -> tuple[str, ...]:
+        return CELL_COLUMNS
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 

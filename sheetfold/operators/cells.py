@@ -143,3 +143,22 @@ def lookup_cells(cells: DataFrame, probes: DataFrame) -> DataFrame:
         .agg(F.first("text").alias("text"), F.first("num").alias("num"), F.first("kind").alias("kind"))
     )
     return probes.join(found, CELL_KEY, "left")
+
+
+# SQL statements of the same results over the stored tables, used to check the jobs.
+
+DECODED_DUPLICATE_CLEANUP_SQL = """
+SELECT DISTINCT file_id, file_rank, sheet_idx, sheet, n_cols, row, col, text, num, kind FROM sheet_cells
+"""
+
+SHEET_SELECTION_SQL = """
+WITH s AS (SELECT DISTINCT file_id, sheet_idx, sheet FROM sheet_cells)
+SELECT file_id, 'issued_exact' AS role, MIN(sheet_idx) AS sheet_idx, arg_min(sheet, sheet_idx) AS sheet
+FROM s WHERE sheet = 'Выдано' GROUP BY file_id
+UNION ALL
+SELECT file_id, 'issued', MIN(sheet_idx), arg_min(sheet, sheet_idx)
+FROM s WHERE contains(lower(sheet), 'выдано') GROUP BY file_id
+UNION ALL
+SELECT file_id, 'rates', MIN(sheet_idx), arg_min(sheet, sheet_idx)
+FROM s WHERE contains(lower(sheet), 'ставк') GROUP BY file_id
+"""

@@ -199,3 +199,74 @@ def load_validation(loads: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.select("mart", "package_id", "type", "period", "period_type", "n", F.explode(reasons).alias("reason")).select(
         "mart", "package_id", "type", "period", "period_type", "reason", F.col("n").cast("bigint").alias("n")
     )
+
+
+# SQL statements of the same results over the stored tables, used to check the jobs.
+
+NEXT_PACKAGE_IDS_SQL = """
+SELECT m.mart, CAST(COALESCE(MAX(l.package_id), 0) + 1 AS BIGINT) AS next_package_id
+FROM (VALUES ('agri'), ('industry'), ('total')) AS m(mart)
+LEFT JOIN mart_loads l ON l.mart = m.mart
+GROUP BY m.mart
+"""
+
+LATEST_PACKAGE_ROWS_SQL = """
+SELECT DISTINCT ON (l.mart, l.type, l.period, l.period_type)
+       l.mart, l.package_id, CAST(l.load_date AS TIMESTAMP) AS load_date, l.type, l.type_description,
+       l.period, l.period_type,
+       CASE WHEN isnan(l.amount) THEN NULL ELSE l.amount END AS amount,
+       CASE WHEN isnan(l.rate_percentage) THEN NULL ELSE l.rate_percentage END AS rate_percentage
+FROM mart_loads l
+JOIN (SELECT mart, MAX(package_id) AS top FROM mart_loads GROUP BY mart) m
+  ON l.mart = m.mart AND l.package_id = m.top
+"""
+
+COMPLETE_YEAR_ROLLUP_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (mart, package_id, type, period) mart, package_id, type, period, amount
+  FROM mart_loads WHERE period_type = 'month' AND mart IN ('agri', 'industry')
+)
+SELECT mart, package_id, type AS "TYPE", make_date(year(period), 12, 31) AS "PERIOD",
+       CAST(CASE WHEN mart = 'agri' THEN round(SUM(CAST(amount AS DECIMAL(38, 8))), 2)
+                 ELSE SUM(CAST(amount AS DECIMAL(38, 8))) END AS DOUBLE) AS amount
+FROM m
+GROUP BY mart, package_id, type, year(period)
+HAVING COUNT(DISTINCT month(period)) = 12
+"""
+
+MISSING_MONTH_AUDIT_SQL = """
+WITH m AS (SELECT DISTINCT mart, package_id, type, period FROM mart_loads WHERE period_type = 'month'),
+s AS (
+  SELECT mart, package_id, type, date_trunc('month', MIN(period)) AS lo, date_trunc('month', MAX(period)) AS hi
+  FROM m GROUP BY mart, package_id, type
+),
+g AS (
+  SELECT mart, package_id, type, last_day(CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE)) AS period
+  FROM s
+)
+SELECT g.mart, g.package_id, g.type AS "TYPE", g.period AS "PERIOD"
+FROM g LEFT JOIN m ON m.mart = g.mart AND m.package_id = g.package_id AND m.type = g.type AND m.period = g.period
+WHERE m.mart IS NULL
+"""
+
+LOAD_METRICS_SQL = """
+WITH d AS (
+  SELECT mart, load_date, package_id, type, type_description, period, period_type, amount, rate_percentage,
+         COUNT(*) AS c
+  FROM mart_loads
+  GROUP BY mart, load_date, package_id, type, type_description, period, period_type, amount, rate_percentage
+)
+SELECT mart, package_id, CAST(MAX(load_date) AS TIMESTAMP) AS load_date,
+       CAST(SUM(c) AS BIGINT) AS n_rows,
+       COUNT(DISTINCT (type, period, period_type)) AS n_keys,
+       CAST(SUM(c) - COUNT(*) AS BIGINT) AS n_repeated,
+       COUNT(DISTINCT CASE WHEN period_type = 'month' THEN (type, period, period_type) END) AS n_month,
+       COUNT(DISTINCT CASE WHEN period_type = 'year' THEN (type, period, period_type) END) AS n_year,
+       COUNT(DISTINCT CASE WHEN mart = 'total' AND type <> 1
+                            AND (rate_percentage IS NULL OR isnan(rate_percentage))
+                           THEN (type, period, period_type) END) AS n_null_rate,
+       MIN(CASE WHEN period_type = 'month' THEN period END) AS first_period,
+       MAX(CASE WHEN period_type = 'month' THEN period END) AS last_period
+FROM d
+GROUP BY mart, package_id
+"""

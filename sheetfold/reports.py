@@ -536,3 +536,40 @@ def total_crawl_load(spark: SparkSession, base: str, load_date: dt.datetime | No
     files, cells = crawled(spark, base, total.MART)
     return total.total_mart(cells, files, t.series_codes, load_date or default_load_date(),
                             next_package_id(t.mart_loads, total.MART))
+
+
+# ---------------------------------------------------------------- streaming, exports and the schedule
+
+
+def _stream_source(base: str, name: str) -> str:
+    """A file-stream path for one stored table. The file source needs a folder or a pattern;
+    a one-character class (``[t]``) turns the single Parquet file into a pattern matching only it."""
+    return f"{base.rstrip('/')}/{name}.parque[t]"
+
+
+def streaming_landing(spark: SparkSession, base: str) -> DataFrame:
+    """First workbook download per URL, kept by a streaming job over ``fetched_docs``."""
+    from sheetfold.streaming.jobs import streaming_landing as run
+
+    return run(spark, _stream_source(base, "fetched_docs"))
+
+
+def streaming_latest_values(spark: SparkSession, base: str) -> DataFrame:
+    """Latest value of every series key, kept by a streaming job over ``mart_loads``."""
+    from sheetfold.streaming.jobs import streaming_latest_values as run
+
+    return run(spark, _stream_source(base, "mart_loads"))
+
+
+def mart_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    """Each mart's current contents written as CSV with a header and read back."""
+    from sheetfold.plans.jobs import export_mart_csv
+
+    return export_mart_csv(spark, base)
+
+
+def monthly_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The three monthly loads, run independently into a fresh warehouse folder."""
+    from sheetfold.plans.jobs import monthly_refresh as run
+
+    return run(spark, base)

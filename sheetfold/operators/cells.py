@@ -16,10 +16,56 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions import number_text, unicode_trim
+from sheetfold.session import checkpoint_root
 from sheetfold.layouts import ISSUED_FRAGMENT, ISSUED_SHEET, RATES_FRAGMENT
 
 CELL_KEY = ["file_id", "sheet_idx", "row", "col"]
 SHEET_KEY = ["file_id", "sheet_idx"]
+# Largest per-file table that is broadcast; the number of sheets or files is checked first.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and cut its lineage (checkpoint to the shared folder).
+
+    Per-file tables (files, chosen sheets, headers, period blocks) are read by several branches of
+    a plan; checkpointing turns each into one stored relation instead of a subtree that every
+    later plan would re-analyse and re-run, and it survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Keep ``df`` and broadcast it when its row count proves it small; otherwise a shuffle join.
+
+    Used for per-file tables (one row per report or sheet), whose size grows with the number of
+    reports, not with their cells.
+    """
+    kept = keep(df)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
+def scope_cells(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Cells of the given files only, filtering against the (size-checked) file list."""
+    return cells.join(broadcast_if_small(files.select("file_id").distinct()), "file_id", "left_semi")
+
+
+GRID_COLUMNS = ["file_id", "sheet_idx", "sheet", "n_cols", "row", "col", "text", "num", "kind"]
+
+
+def job_cells(cells: DataFrame, files: DataFrame, sheets: Column, rows: Column | None = None) -> DataFrame:
+    """The cells one job reads: its files' sheets of one kind, needed columns only, staged.
+
+    A job reads this subset several times (sheet choice, headers, keyword rows, body). It is
+    written once as Parquet to the shared checkpoint folder and read back, so the input table is
+    scanned once per job, later reads get column pruning and pushdown, and a lost executor costs
+    no recomputation of the scan.
+    """
+    from sheetfold.sinks.staging import stage
+
+    scoped = cells.where(sheets if rows is None else sheets & rows).select(*GRID_COLUMNS)
+    return stage(scope_cells(scoped, files), "job-cells")
 
 
 def dedup_cells(cells: DataFrame) -> DataFrame:
@@ -55,14 +101,34 @@ def sheet_roles(cells: DataFrame) -> DataFrame:
     return long.where(F.col("s").isNotNull()).select("file_id", "role", "s.sheet_idx", "s.sheet")
 
 
+def sheets_of_roles(cells: DataFrame, files: DataFrame, roles: tuple[str, ...]) -> dict[str, DataFrame]:
+    """``file_id, sheet_idx, n_cols`` of the sheet playing each role in each of ``files``.
+
+    One aggregation over the files' cells finds every role's sheet and width. The results have at
+    most one row per file and role, so they are broadcast wherever they meet cells.
+    """
+    scoped = scope_cells(cells, files)
+    if roles == ("issued_exact",):
+        scoped = scoped.where(F.col("sheet") == ISSUED_SHEET)
+    sheets = scoped.groupBy(*SHEET_KEY).agg(F.min("sheet").alias("sheet"), F.max("n_cols").alias("n_cols"))
+    low = F.lower("sheet")
+    pick = {
+        "issued_exact": F.col("sheet") == ISSUED_SHEET,
+        "issued": low.contains(ISSUED_FRAGMENT),
+        "rates": low.contains(RATES_FRAGMENT),
+    }
+    wide = sheets.groupBy("file_id").agg(
+        *[F.min(F.when(pick[r], F.struct("sheet_idx", "n_cols"))).alias(r) for r in roles]
+    )
+    return {
+        r: broadcast_if_small(wide.where(F.col(r).isNotNull()).select("file_id", f"{r}.sheet_idx", f"{r}.n_cols"))
+        for r in roles
+    }
+
+
 def sheet_of_role(cells: DataFrame, files: DataFrame, role: str) -> DataFrame:
     """``file_id, sheet_idx, n_cols`` of the sheet playing ``role`` in each of ``files``."""
-    scoped = cells.join(files.select("file_id"), "file_id", "left_semi")
-    if role == "issued_exact":
-        scoped = scoped.where(F.col("sheet") == ISSUED_SHEET)
-    roles = sheet_roles(scoped).where(F.col("role") == role).select("file_id", "sheet_idx")
-    widths = scoped.groupBy(*SHEET_KEY).agg(F.max("n_cols").alias("n_cols"))
-    return roles.join(widths, SHEET_KEY)
+    return sheets_of_roles(cells, files, (role,))[role]
 
 
 def cells_of(cells: DataFrame, sheets: DataFrame, rows: Column | None = None) -> DataFrame:

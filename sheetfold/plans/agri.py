@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions import locale_number, named_period, round2, sum_exact, unicode_trim
-from sheetfold.layouts import AGRI, AGRI_ROW_KEYWORD, AGRI_TITLE, AGRI_TITLE_EXCLUDES
-from sheetfold.operators.cells import SHEET_KEY, cells_of, fill_headers, header_levels, sheet_of_role
+from sheetfold.layouts import AGRI, AGRI_ROW_KEYWORD, AGRI_TITLE, AGRI_TITLE_EXCLUDES, ISSUED_SHEET
+from sheetfold.operators.cells import SHEET_KEY, keep, cells_of, fill_headers, header_levels, job_cells, sheet_of_role
 from sheetfold.operators.facts import dedup_first, rollup_years, stamp_package
 
 MART = "agri"
@@ -36,7 +36,14 @@ def agri_title(title):
 
 def agri_files(landed: DataFrame) -> DataFrame:
     """``file_id, file_rank`` of landed agri reports."""
-    return landed.where(agri_title(F.col("title"))).select("file_id", "file_rank")
+    return keep(
+        landed.where(agri_title(F.col("title"))).select("file_id", "file_rank")
+    )
+
+
+def agri_cells(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """The cells an agri job reads: the issued sheet of agri files."""
+    return job_cells(cells, files, F.col("sheet") == ISSUED_SHEET)
 
 
 def agri_sheets(cells: DataFrame, files: DataFrame) -> DataFrame:
@@ -53,15 +60,17 @@ def agri_headers(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     header = F.concat(level(r4), F.lit(" | "), level(r5), F.lit(" "), level(r6))
     parts = F.split(F.col("header"), r"\|")
     two = F.size(parts) == 2
-    return levels.select(
-        *SHEET_KEY,
-        "col",
-        header.alias("header"),
-        (~F.coalesce(F.col(f"own_{r4}") | F.col(f"own_{r5}") | F.col(f"own_{r6}"), F.lit(False))).alias("spacer"),
-    ).select(
-        "*",
-        F.when(two, named_period(unicode_trim(parts.getItem(0)))).alias("period"),
-        F.when(two, unicode_trim(parts.getItem(1))).alias("label"),
+    return keep(
+        levels.select(
+            *SHEET_KEY,
+            "col",
+            header.alias("header"),
+            (~F.coalesce(F.col(f"own_{r4}") | F.col(f"own_{r5}") | F.col(f"own_{r6}"), F.lit(False))).alias("spacer"),
+        ).select(
+            "*",
+            F.when(two, named_period(unicode_trim(parts.getItem(0)))).alias("period"),
+            F.when(two, unicode_trim(parts.getItem(1))).alias("label"),
+        )
     )
 
 
@@ -70,7 +79,9 @@ def agri_data_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     hits = cells_of(
         cells, sheets, (F.col("col") == 0) & (F.col("kind") == "text") & F.lower("text").contains(AGRI_ROW_KEYWORD)
     )
-    return hits.groupBy(*SHEET_KEY).agg(F.min("row").alias("data_row"))
+    return keep(
+        hits.groupBy(*SHEET_KEY).agg(F.min("row").alias("data_row"))
+    )
 
 
 def agri_cell_values(cells: DataFrame, files: DataFrame) -> DataFrame:

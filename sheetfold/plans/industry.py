@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions import collapse_ws, mm_yy_period, plain_decimal, strip_ordinal, unicode_trim
-from sheetfold.layouts import AMOUNT_SUFFIX, CUMULATIVE_PREFIX, INDUSTRY, INDUSTRY_TITLE
-from sheetfold.operators.cells import SHEET_KEY, cells_of, fill_headers, header_levels, sheet_of_role, unique_names
+from sheetfold.layouts import AMOUNT_SUFFIX, CUMULATIVE_PREFIX, INDUSTRY, INDUSTRY_TITLE, ISSUED_SHEET
+from sheetfold.operators.cells import (
+    SHEET_KEY, keep, cells_of, fill_headers, header_levels, job_cells, sheet_of_role, unique_names,
+)
 from sheetfold.operators.facts import dedup_first, rollup_years, stamp_package
 
 MART = "industry"
@@ -33,7 +35,14 @@ def industry_title(title):
 
 def industry_files(landed: DataFrame) -> DataFrame:
     """``file_id, file_rank`` of landed industry reports."""
-    return landed.where(industry_title(F.col("title"))).select("file_id", "file_rank")
+    return keep(
+        landed.where(industry_title(F.col("title"))).select("file_id", "file_rank")
+    )
+
+
+def industry_cells_scope(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """The cells an industry job reads: header and body rows of the issued sheet of industry files."""
+    return job_cells(cells, files, F.col("sheet") == ISSUED_SHEET, F.col("row") >= INDUSTRY.header_rows[0])
 
 
 def industry_sheets(cells: DataFrame, files: DataFrame) -> DataFrame:
@@ -50,7 +59,9 @@ def industry_names(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     )
     named = unique_names(levels.select(*SHEET_KEY, "col", base.alias("base")))
     amount = F.col("name").endswith(AMOUNT_SUFFIX) & ~F.col("name").startswith(CUMULATIVE_PREFIX)
-    return named.select(*SHEET_KEY, "col", "name", amount.alias("amount"))
+    return keep(
+        named.select(*SHEET_KEY, "col", "name", amount.alias("amount"))
+    )
 
 
 def industry_body(cells: DataFrame, sheets: DataFrame) -> DataFrame:

@@ -20,12 +20,14 @@ from sheetfold.functions import mm_yy_period, nan_to_null, unicode_trim
 from sheetfold.layouts import (
     ALL_LOANS_RATE_KEYWORD,
     FOR_RATE_TYPES,
+    ISSUED_FRAGMENT,
     NAT_RATE_TYPES,
+    RATES_FRAGMENT,
     TOTAL_ISSUED,
     TOTAL_TITLE,
     TOTALS_TYPES,
 )
-from sheetfold.operators.cells import CELL_KEY, SHEET_KEY, cells_of, keyword_rows, lookup_cells, sheet_of_role
+from sheetfold.operators.cells import SHEET_KEY, keep, cells_of, job_cells, keyword_rows, lookup_cells, sheets_of_roles
 from sheetfold.operators.facts import dedup_first, dedup_last, stamp_package
 
 MART = "total"
@@ -45,15 +47,23 @@ def total_title(title):
 
 def total_files(landed: DataFrame) -> DataFrame:
     """``file_id, file_rank`` of landed total reports."""
-    return landed.where(total_title(F.col("title"))).select("file_id", "file_rank")
+    return keep(
+        landed.where(total_title(F.col("title"))).select("file_id", "file_rank")
+    )
+
+
+def total_cells(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """The cells a total job reads: issued and rates sheets of total files."""
+    low = F.lower("sheet")
+    return job_cells(cells, files, low.contains(ISSUED_FRAGMENT) | low.contains(RATES_FRAGMENT))
 
 
 def total_sheets(cells: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Issued and rates sheets (``file_id, sheet_idx, n_cols``) of files that have both."""
-    issued = sheet_of_role(cells, files, "issued")
-    rates = sheet_of_role(cells, files, "rates")
-    both = issued.select("file_id").join(rates.select("file_id"), "file_id")
-    return issued.join(both, "file_id", "left_semi"), rates.join(both, "file_id", "left_semi")
+    roles = sheets_of_roles(cells, files, ("issued", "rates"))
+    issued, rates = roles["issued"], roles["rates"]
+    return (F.broadcast(issued.join(rates.select("file_id"), "file_id", "left_semi")),
+            F.broadcast(rates.join(issued.select("file_id"), "file_id", "left_semi")))
 
 
 def period_blocks(cells: DataFrame, issued: DataFrame, mode: str = "clean") -> DataFrame:
@@ -68,13 +78,15 @@ def period_blocks(cells: DataFrame, issued: DataFrame, mode: str = "clean") -> D
         .groupBy(*SHEET_KEY, "col")
         .agg(F.first("text").alias("label"))
     )
-    return (
-        labels.join(issued, SHEET_KEY)
-        .select(
-            *SHEET_KEY, "col", "label", mm_yy_period(F.col("label"), mode).alias("PERIOD"),
-            (F.col("col") + 1).alias("nat_col"), (F.col("col") + 2).alias("for_col"), "n_cols",
+    return keep(
+        (
+            labels.join(issued, SHEET_KEY)
+            .select(
+                *SHEET_KEY, "col", "label", mm_yy_period(F.col("label"), mode).alias("PERIOD"),
+                (F.col("col") + 1).alias("nat_col"), (F.col("col") + 2).alias("for_col"), "n_cols",
+            )
+            .where(F.col("for_col") < F.col("n_cols"))
         )
-        .where(F.col("for_col") < F.col("n_cols"))
     )
 
 

@@ -29,6 +29,22 @@ def _inputs(spark: SparkSession, base: str) -> Inputs:
     return Inputs(spark, base)
 
 
+def _agri(t: Inputs) -> tuple[DataFrame, DataFrame]:
+    """Cells and files of agri reports; the cells are scoped and kept for the job."""
+    files = agri.agri_files(t.landed_files)
+    return agri.agri_cells(t.sheet_cells, files), files
+
+
+def _industry(t: Inputs) -> tuple[DataFrame, DataFrame]:
+    files = industry.industry_files(t.landed_files)
+    return industry.industry_cells_scope(t.sheet_cells, files), files
+
+
+def _total(t: Inputs) -> tuple[DataFrame, DataFrame]:
+    files = total.total_files(t.landed_files)
+    return total.total_cells(t.sheet_cells, files), files
+
+
 # ---------------------------------------------------------------- cells and grids
 
 
@@ -51,16 +67,15 @@ def header_fill(spark: SparkSession, base: str, rows: tuple[int, ...] = HEADER_R
 
 def header_names(spark: SparkSession, base: str) -> DataFrame:
     """Unique ``period_metric`` column names of industry issued sheets."""
-    t = _inputs(spark, base)
-    files = industry.industry_files(t.landed_files)
-    sheets = industry.industry_sheets(t.sheet_cells, files)
-    return industry.industry_names(t.sheet_cells, sheets).select("file_id", "col", "name", "amount")
+    cells, files = _industry(_inputs(spark, base))
+    sheets = industry.industry_sheets(cells, files)
+    return industry.industry_names(cells, sheets).select("file_id", "col", "name", "amount")
 
 
 def crosstab_unpivot(spark: SparkSession, base: str) -> DataFrame:
     """Industry cross-tabs as long (row label, column name, value) rows."""
     t = _inputs(spark, base)
-    return industry.crosstab_unpivot(t.sheet_cells, industry.industry_files(t.landed_files))
+    return industry.crosstab_unpivot(*_industry(t))
 
 
 def series_keywords(codes: DataFrame) -> DataFrame:
@@ -98,9 +113,9 @@ def locale_numbers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _industry_labels(t: Inputs) -> DataFrame:
-    files = industry.industry_files(t.landed_files)
-    sheets = industry.industry_sheets(t.sheet_cells, files)
-    body = grid.cells_of(t.sheet_cells, sheets, (F.col("row") >= industry.INDUSTRY.body_from) & (F.col("col") == 0))
+    cells, files = _industry(t)
+    sheets = industry.industry_sheets(cells, files)
+    body = grid.cells_of(cells, sheets, (F.col("row") >= industry.INDUSTRY.body_from) & (F.col("col") == 0))
     return body.where(F.col("kind") == "text").select("file_id", F.col("text").alias("label")).join(
         files, "file_id"
     )
@@ -119,8 +134,8 @@ def unmatched_series_labels(spark: SparkSession, base: str) -> DataFrame:
     ind = industry.label_matches(_industry_labels(t), t.series_codes).where(F.col("TYPE").isNull()).select(
         F.lit("industry").alias("mart"), "label", "file_id", "file_rank"
     )
-    files = agri.agri_files(t.landed_files)
-    heads = agri.agri_headers(t.sheet_cells, agri.agri_sheets(t.sheet_cells, files)).where(
+    cells, files = _agri(t)
+    heads = agri.agri_headers(cells, agri.agri_sheets(cells, files)).where(
         (F.col("col") >= 1) & F.col("label").isNotNull()
     )
     known = agri.agri_codes(t.series_codes).where(F.col("label").isNotNull()).select("label")
@@ -134,9 +149,8 @@ def unmatched_series_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def agri_header_names(spark: SparkSession, base: str) -> DataFrame:
     """Composed three-level agri headers split into period and series label."""
-    t = _inputs(spark, base)
-    files = agri.agri_files(t.landed_files)
-    return agri.agri_headers(t.sheet_cells, agri.agri_sheets(t.sheet_cells, files)).select(
+    cells, files = _agri(_inputs(spark, base))
+    return agri.agri_headers(cells, agri.agri_sheets(cells, files)).select(
         "file_id", "col", "header", "period", "label", "spacer"
     )
 
@@ -144,74 +158,69 @@ def agri_header_names(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- total report pieces
 
 
-def _total_parts(t: Inputs, mode: str = "clean"):
-    files = total.total_files(t.landed_files)
-    issued, rates = total.total_sheets(t.sheet_cells, files)
-    return files, issued, rates
+def _total_parts(t: Inputs):
+    cells, files = _total(t)
+    issued, rates = total.total_sheets(cells, files)
+    return cells, issued, rates
 
 
 def period_column_blocks(spark: SparkSession, base: str) -> DataFrame:
     """National and foreign currency columns of each period of total issued sheets."""
-    t = _inputs(spark, base)
-    _, issued, _ = _total_parts(t)
-    return total.period_blocks(t.sheet_cells, issued).where(F.col("PERIOD").isNotNull()).select(
+    cells, issued, _ = _total_parts(_inputs(spark, base))
+    return total.period_blocks(cells, issued).where(F.col("PERIOD").isNotNull()).select(
         "file_id", "col", "label", "PERIOD", "nat_col", "for_col"
     )
 
 
 def period_rate_match(spark: SparkSession, base: str) -> DataFrame:
     """Rates of each period of a total report, from its rates sheet."""
-    t = _inputs(spark, base)
-    _, issued, rates = _total_parts(t)
-    blocks = total.period_blocks(t.sheet_cells, issued).where(F.col("PERIOD").isNotNull())
-    return total.period_rates(t.sheet_cells, rates, blocks)
+    cells, issued, rates = _total_parts(_inputs(spark, base))
+    blocks = total.period_blocks(cells, issued).where(F.col("PERIOD").isNotNull())
+    return total.period_rates(cells, rates, blocks)
 
 
 def static_rate_pairs(spark: SparkSession, base: str) -> DataFrame:
     """One national and one foreign rate per total report, from its all-loans row."""
-    t = _inputs(spark, base)
-    files = total.total_files(t.landed_files)
-    rates = grid.sheet_of_role(t.sheet_cells, files, "rates")
-    return total.static_rates(t.sheet_cells, rates)
+    cells, files = _total(_inputs(spark, base))
+    rates = grid.sheet_of_role(cells, files, "rates")
+    return total.static_rates(cells, rates)
 
 
 def total_series_fan_out(spark: SparkSession, base: str) -> DataFrame:
     """Every period of every total report as its nine series with rates."""
     t = _inputs(spark, base)
-    return total.total_fan_out(t.sheet_cells, total.total_files(t.landed_files), t.series_codes)
+    return total.total_fan_out(*_total(t), t.series_codes)
 
 
 def agri_file_facts(spark: SparkSession, base: str) -> DataFrame:
     """Per agri report, the month details and their total."""
     t = _inputs(spark, base)
-    return agri.agri_file_facts(t.sheet_cells, agri.agri_files(t.landed_files), t.series_codes)
+    return agri.agri_file_facts(*_agri(t), t.series_codes)
 
 
 def industry_file_facts(spark: SparkSession, base: str) -> DataFrame:
     """Per industry report, its month rows and complete-year rows."""
     t = _inputs(spark, base)
-    return industry.industry_file_facts(t.sheet_cells, industry.industry_files(t.landed_files), t.series_codes)
+    return industry.industry_file_facts(*_industry(t), t.series_codes)
 
 
 def legacy_annual_replay(spark: SparkSession, base: str) -> DataFrame:
     """Legacy agri year sums taken before choosing among releases."""
     t = _inputs(spark, base)
-    return agri.legacy_annual_replay(agri.agri_file_facts(t.sheet_cells, agri.agri_files(t.landed_files), t.series_codes))
+    return agri.legacy_annual_replay(agri.agri_file_facts(*_agri(t), t.series_codes))
 
 
 def industry_legacy_annual_replay(spark: SparkSession, base: str) -> DataFrame:
     """Legacy industry year sums taken before removing repeated periods within a report."""
     t = _inputs(spark, base)
-    return industry.legacy_annual_replay(t.sheet_cells, industry.industry_files(t.landed_files), t.series_codes)
+    return industry.legacy_annual_replay(*_industry(t), t.series_codes)
 
 
 def file_layout_validation(spark: SparkSession, base: str) -> DataFrame:
     """Each mart's report files checked against the layout it expects."""
     t = _inputs(spark, base)
-    cells = t.sheet_cells
     out = []
-    # agri
-    af = agri.agri_files(t.landed_files)
+    cells, af = _agri(t)
     a_sheets = agri.agri_sheets(cells, af)
     a_periods = agri.agri_headers(cells, a_sheets).groupBy("file_id").agg(F.count_distinct("period").alias("n_periods"))
     a_rows = agri.agri_data_rows(cells, a_sheets).select("file_id", F.lit(True).alias("has_row"))
@@ -220,8 +229,7 @@ def file_layout_validation(spark: SparkSession, base: str) -> DataFrame:
         .join(a_periods, "file_id", "left").join(a_rows, "file_id", "left")
         .withColumn("mart", F.lit("agri"))
     )
-    # industry
-    inf = industry.industry_files(t.landed_files)
+    cells, inf = _industry(t)
     i_sheets = industry.industry_sheets(cells, inf)
     i_periods = industry.industry_names(cells, i_sheets).select(
         "file_id", period_of(F.substring_index(F.col("name"), "_", 1), "prefix").alias("p")
@@ -230,8 +238,7 @@ def file_layout_validation(spark: SparkSession, base: str) -> DataFrame:
         inf.join(i_sheets.select("file_id", F.lit(True).alias("has_sheet")), "file_id", "left")
         .join(i_periods, "file_id", "left").withColumn("has_row", F.lit(True)).withColumn("mart", F.lit("industry"))
     )
-    # total
-    tf = total.total_files(t.landed_files)
+    cells, tf = _total(t)
     issued, _ = total.total_sheets(cells, tf)
     labels = grid.cells_of(cells, issued, (F.col("row") == total.PERIOD_ROW) & (F.col("col") >= 1) & (F.col("kind") == "text"))
     t_periods = labels.where(F.col("text").contains(".")).groupBy("file_id").agg(
@@ -258,13 +265,13 @@ def file_layout_validation(spark: SparkSession, base: str) -> DataFrame:
 def period_source_files(spark: SparkSession, base: str) -> DataFrame:
     """Which release supplies each mart series and month, and how many releases disagree."""
     t = _inputs(spark, base)
-    a = agri.agri_file_facts(t.sheet_cells, agri.agri_files(t.landed_files), t.series_codes).select(
+    a = agri.agri_file_facts(*_agri(t), t.series_codes).select(
         F.lit("agri").alias("mart"), "file_id", "file_rank", "PERIOD", "TYPE", "value"
     )
-    i = industry.industry_file_facts(t.sheet_cells, industry.industry_files(t.landed_files), t.series_codes).where(
+    i = industry.industry_file_facts(*_industry(t), t.series_codes).where(
         F.col("PERIOD_TYPE") == "month"
     ).select(F.lit("industry").alias("mart"), "file_id", "file_rank", "PERIOD", "TYPE", "value")
-    fan = total.total_fan_out(t.sheet_cells, total.total_files(t.landed_files), t.series_codes)
+    fan = total.total_fan_out(*_total(t), t.series_codes)
     tt = dedup_first(fan.select("file_id", "file_rank", "PERIOD", "TYPE", "col", F.col("amount").alias("value")),
                      ["file_id", "PERIOD", "TYPE"], ["col"]).select(
         F.lit("total").alias("mart"), "file_id", "file_rank", "PERIOD", "TYPE", "value"
@@ -280,14 +287,13 @@ def period_source_files(spark: SparkSession, base: str) -> DataFrame:
 def load_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Every cell, column and file the three loads reject, with scope and reason."""
     t = _inputs(spark, base)
-    cells = t.sheet_cells
     cols = ["mart", "scope", "file_id", "sheet_idx", "row", "col", "text", "reason"]
-    af = agri.agri_files(t.landed_files)
+    cells, af = _agri(t)
     a_cells = agri.agri_cell_values(cells, af).where(F.col("reason") == "not_a_number").join(
         agri.agri_data_rows(cells, agri.agri_sheets(cells, af)), ["file_id", "sheet_idx"]
     ).select(F.lit("agri").alias("mart"), F.lit("cell").alias("scope"), "file_id", "sheet_idx",
              F.col("data_row").alias("row"), "col", "text", "reason")
-    inf = industry.industry_files(t.landed_files)
+    cells, inf = _industry(t)
     judged = industry.industry_cells(cells, inf, t.series_codes).where(F.col("reason").isNotNull())
     i_cols = judged.where(F.col("reason") == "bad_period").groupBy("file_id", "col").agg(F.min("name").alias("text")).select(
         F.lit("industry").alias("mart"), F.lit("column").alias("scope"), "file_id",
@@ -298,7 +304,7 @@ def load_rejects(spark: SparkSession, base: str) -> DataFrame:
         F.min_by(F.struct("row", "col", "text"), F.struct("col", "row")).alias("c")
     ).select(F.lit("industry").alias("mart"), F.lit("file").alias("scope"), "file_id",
              F.lit(None).cast("int").alias("sheet_idx"), "c.row", "c.col", "c.text", F.lit("text_value").alias("reason"))
-    tf = total.total_files(t.landed_files)
+    cells, tf = _total(t)
     t_cells = total.total_rejects(cells, tf, t.series_codes).select(
         F.lit("total").alias("mart"), F.lit("cell").alias("scope"), "file_id", "sheet_idx", "row", "col", "text", "reason"
     )
@@ -321,7 +327,7 @@ def agri_lending_load(spark: SparkSession, base: str, load_date: dt.datetime | N
                       package_id: int | None = None) -> DataFrame:
     """The agri mart as the next package of the warehouse table."""
     t = _inputs(spark, base)
-    return agri.agri_mart(t.sheet_cells, agri.agri_files(t.landed_files), t.series_codes,
+    return agri.agri_mart(*_agri(t), t.series_codes,
                           load_date or default_load_date(), _package(t, agri.MART, package_id))
 
 
@@ -329,7 +335,7 @@ def industry_lending_load(spark: SparkSession, base: str, load_date: dt.datetime
                           package_id: int | None = None) -> DataFrame:
     """The industry mart as the next package of the warehouse table."""
     t = _inputs(spark, base)
-    return industry.industry_mart(t.sheet_cells, industry.industry_files(t.landed_files), t.series_codes,
+    return industry.industry_mart(*_industry(t), t.series_codes,
                                   load_date or default_load_date(), _package(t, industry.MART, package_id))
 
 
@@ -337,21 +343,21 @@ def total_lending_load(spark: SparkSession, base: str, load_date: dt.datetime |
                        package_id: int | None = None) -> DataFrame:
     """The total mart as the next package of the warehouse table."""
     t = _inputs(spark, base)
-    return total.total_mart(t.sheet_cells, total.total_files(t.landed_files), t.series_codes,
+    return total.total_mart(*_total(t), t.series_codes,
                             load_date or default_load_date(), _package(t, total.MART, package_id))
 
 
 def agri_lending_all_years(spark: SparkSession, base: str, load_date: dt.datetime | None = None) -> DataFrame:
     """Agri mart with a year row for every year seen, complete or not (package 1)."""
     t = _inputs(spark, base)
-    return agri.agri_mart(t.sheet_cells, agri.agri_files(t.landed_files), t.series_codes,
+    return agri.agri_mart(*_agri(t), t.series_codes,
                           load_date or default_load_date(), 1, complete_years=False)
 
 
 def industry_lending_all_years(spark: SparkSession, base: str, load_date: dt.datetime | None = None) -> DataFrame:
     """Industry mart summing every year seen, complete or not (package 1)."""
     t = _inputs(spark, base)
-    return industry.industry_mart(t.sheet_cells, industry.industry_files(t.landed_files), t.series_codes,
+    return industry.industry_mart(*_industry(t), t.series_codes,
                                   load_date or default_load_date(), 1, complete_years=False)
 
 
@@ -359,7 +365,7 @@ def total_current_snapshot(spark: SparkSession, base: str, load_date: dt.datetim
     """The total mart as the comparison run builds it: strict periods, one static rate pair per
     file, the latest release winning; package 1."""
     t = _inputs(spark, base)
-    return total.total_mart(t.sheet_cells, total.total_files(t.landed_files), t.series_codes,
+    return total.total_mart(*_total(t), t.series_codes,
                             load_date or default_load_date(), 1, period_mode="strict", rates="static",
                             latest_release=True)
 
@@ -505,7 +511,7 @@ def workbook_quarantine(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- crawl-driven loads
 
 
-def crawled(spark: SparkSession, base: str, mart: str):
+def _crawled(spark: SparkSession, base: str, mart: str):
     """Files and decoded cells of one mart reached from the listing pages (decoded once, staged)."""
     from sheetfold.sinks.staging import stage
 
@@ -517,7 +523,7 @@ def crawled(spark: SparkSession, base: str, mart: str):
 def agri_crawl_load(spark: SparkSession, base: str, load_date: dt.datetime | None = None) -> DataFrame:
     """The agri package built from listing pages and fetched bodies instead of the register."""
     t = _inputs(spark, base)
-    files, cells = crawled(spark, base, agri.MART)
+    files, cells = _crawled(spark, base, agri.MART)
     return agri.agri_mart(cells, files, t.series_codes, load_date or default_load_date(),
                           next_package_id(t.mart_loads, agri.MART))
 
@@ -525,7 +531,7 @@ def agri_crawl_load(spark: SparkSession, base: str, load_date: dt.datetime | Non
 def industry_crawl_load(spark: SparkSession, base: str, load_date: dt.datetime | None = None) -> DataFrame:
     """The industry package built from listing pages and fetched bodies instead of the register."""
     t = _inputs(spark, base)
-    files, cells = crawled(spark, base, industry.MART)
+    files, cells = _crawled(spark, base, industry.MART)
     return industry.industry_mart(cells, files, t.series_codes, load_date or default_load_date(),
                                   next_package_id(t.mart_loads, industry.MART))
 
@@ -533,7 +539,7 @@ def industry_crawl_load(spark: SparkSession, base: str, load_date: dt.datetime |
 def total_crawl_load(spark: SparkSession, base: str, load_date: dt.datetime | None = None) -> DataFrame:
     """The total package built from listing pages, landing-page hops and fetched bodies."""
     t = _inputs(spark, base)
-    files, cells = crawled(spark, base, total.MART)
+    files, cells = _crawled(spark, base, total.MART)
     return total.total_mart(cells, files, t.series_codes, load_date or default_load_date(),
                             next_package_id(t.mart_loads, total.MART))
 

@@ -98,7 +98,7 @@ def run_load(spark: SparkSession, base: str, mart: str, warehouse_dir: str,
             return LoadResult(mart, "skipped", None, 0, bad.count(), 0, "no rows, write skipped")
         raise EmptyLoad(f"no {mart} rows resulted")
     write_package(good, target)
-    rejects = reports.load_rejects(spark, base).where(F.col("mart") == mart)
+    rejects = reports.mart_rejects(spark, base, mart)
     rows_bad = bad.select(
         F.lit(mart).alias("mart"), F.lit("row").alias("scope"), F.lit(None).cast("string").alias("file_id"),
         F.lit(None).cast("int").alias("sheet_idx"), F.lit(None).cast("int").alias("row"),

@@ -146,7 +146,8 @@ def total_row_audit(loads: DataFrame) -> DataFrame:
         F.max(F.when(t == 2, F.col("amount"))).alias("t2"),
         F.max(F.when(t == 3, F.col("amount"))).alias("t3"),
     ).where(F.col("has_total"))
-    expected = F.when(F.col("mart") == "agri", round2(F.col("agri_parts"))).otherwise(F.col("t2") + F.col("t3"))
+    exact_sum = (F.col("t2").cast("decimal(38,8)") + F.col("t3").cast("decimal(38,8)")).cast("double")
+    expected = F.when(F.col("mart") == "agri", round2(F.col("agri_parts"))).otherwise(exact_sum)
     out = per.withColumn("expected", expected)
     status = (
         F.when(F.col("expected").isNull(), F.lit("no_parts"))

@@ -216,50 +216,68 @@ def industry_legacy_annual_replay(spark: SparkSession, base: str) -> DataFrame:
     return industry.legacy_annual_replay(*_industry(t), t.series_codes)
 
 
-def file_layout_validation(spark: SparkSession, base: str) -> DataFrame:
+def file_layout_validation(spark: SparkSession, base: str, marts: tuple[str, ...] = ("agri", "industry", "total")
+                           ) -> DataFrame:
     """Each mart's report files checked against the layout it expects."""
     t = _inputs(spark, base)
     out = []
+    if "agri" in marts:
+        out.append(_agri_layout(t))
+    if "industry" in marts:
+        out.append(_industry_layout(t))
+    if "total" in marts:
+        out.append(_total_layout(t))
+    union = out[0]
+    for part in out[1:]:
+        union = union.unionByName(part)
+    n = F.coalesce(F.col("n_periods"), F.lit(0))
+    status = (
+        F.when(F.col("has_sheet").isNull(), F.lit("missing_sheet"))
+        .when(n == 0, F.lit("no_periods"))
+        .when(F.col("has_row").isNull(), F.lit("no_data_row"))
+        .otherwise(F.lit("ok"))
+    )
+    return union.select(
+        "mart", "file_id", "file_rank", status.alias("status"),
+        F.when(F.col("has_sheet").isNotNull(), n).cast("bigint").alias("n_periods"),
+    )
+
+
+def _agri_layout(t: Inputs) -> DataFrame:
     cells, af = _agri(t)
     a_sheets = agri.agri_sheets(cells, af)
     a_periods = agri.agri_headers(cells, a_sheets).groupBy("file_id").agg(F.count_distinct("period").alias("n_periods"))
     a_rows = agri.agri_data_rows(cells, a_sheets).select("file_id", F.lit(True).alias("has_row"))
-    out.append(
+    return (
         af.join(a_sheets.select("file_id", F.lit(True).alias("has_sheet")), "file_id", "left")
         .join(a_periods, "file_id", "left").join(a_rows, "file_id", "left")
         .withColumn("mart", F.lit("agri"))
     )
+
+
+def _industry_layout(t: Inputs) -> DataFrame:
     cells, inf = _industry(t)
     i_sheets = industry.industry_sheets(cells, inf)
     i_periods = industry.industry_names(cells, i_sheets).select(
         "file_id", period_of(F.substring_index(F.col("name"), "_", 1), "prefix").alias("p")
     ).groupBy("file_id").agg(F.count_distinct("p").alias("n_periods"))
-    out.append(
+    return (
         inf.join(i_sheets.select("file_id", F.lit(True).alias("has_sheet")), "file_id", "left")
         .join(i_periods, "file_id", "left").withColumn("has_row", F.lit(True)).withColumn("mart", F.lit("industry"))
     )
+
+
+def _total_layout(t: Inputs) -> DataFrame:
     cells, tf = _total(t)
     issued, _ = total.total_sheets(cells, tf)
     labels = grid.cells_of(cells, issued, (F.col("row") == total.PERIOD_ROW) & (F.col("col") >= 1) & (F.col("kind") == "text"))
     t_periods = labels.where(F.col("text").contains(".")).groupBy("file_id").agg(
         F.count_distinct(period_of(F.col("text"), "clean")).alias("n_periods")
     )
-    out.append(
+    return (
         tf.join(issued.select("file_id", F.lit(True).alias("has_sheet")), "file_id", "left")
         .join(t_periods, "file_id", "left").withColumn("has_row", F.lit(True)).withColumn("mart", F.lit("total"))
     )
-    union = out[0].unionByName(out[1]).unionByName(out[2])
-    n = F.coalesce(F.col("n_periods"), F.lit(0))
-    status = (
-        F.when(F.col("has_sheet").isNull(), F.lit("missing_sheet"))
-        .when(n == 0, F.lit("no_periods"))
-        .when(F.col("has_row").isNull(), F.lit("no_data_row"))
-        .otherwise(F.lit("ok"))
-    )
-    return union.select(
-        "mart", "file_id", "file_rank", status.alias("status"),
-        F.when(F.col("has_sheet").isNotNull(), n).cast("bigint").alias("n_periods"),
-    )
 
 
 def period_source_files(spark: SparkSession, base: str) -> DataFrame:
@@ -284,36 +302,61 @@ def period_source_files(spark: SparkSession, base: str) -> DataFrame:
     ).select("mart", "PERIOD", "TYPE", "s.file_id", "s.file_rank", "n_files", "n_values")
 
 
-def load_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Every cell, column and file the three loads reject, with scope and reason."""
-    t = _inputs(spark, base)
-    cols = ["mart", "scope", "file_id", "sheet_idx", "row", "col", "text", "reason"]
-    cells, af = _agri(t)
-    a_cells = agri.agri_cell_values(cells, af).where(F.col("reason") == "not_a_number").join(
-        agri.agri_data_rows(cells, agri.agri_sheets(cells, af)), ["file_id", "sheet_idx"]
-    ).select(F.lit("agri").alias("mart"), F.lit("cell").alias("scope"), "file_id", "sheet_idx",
-             F.col("data_row").alias("row"), "col", "text", "reason")
-    cells, inf = _industry(t)
-    judged = industry.industry_cells(cells, inf, t.series_codes).where(F.col("reason").isNotNull())
-    i_cols = judged.where(F.col("reason") == "bad_period").groupBy("file_id", "col").agg(F.min("name").alias("text")).select(
-        F.lit("industry").alias("mart"), F.lit("column").alias("scope"), "file_id",
-        F.lit(None).cast("int").alias("sheet_idx"), F.lit(industry.INDUSTRY.header_rows[0]).alias("row"), "col", "text",
-        F.lit("bad_period").alias("reason"),
-    )
-    i_files = judged.where(F.col("reason") == "text_value").groupBy("file_id").agg(
-        F.min_by(F.struct("row", "col", "text"), F.struct("col", "row")).alias("c")
-    ).select(F.lit("industry").alias("mart"), F.lit("file").alias("scope"), "file_id",
-             F.lit(None).cast("int").alias("sheet_idx"), "c.row", "c.col", "c.text", F.lit("text_value").alias("reason"))
-    cells, tf = _total(t)
-    t_cells = total.total_rejects(cells, tf, t.series_codes).select(
-        F.lit("total").alias("mart"), F.lit("cell").alias("scope"), "file_id", "sheet_idx", "row", "col", "text", "reason"
-    )
-    skipped = file_layout_validation(spark, base).where(F.col("status") != "ok").select(
+REJECT_COLUMNS = ["mart", "scope", "file_id", "sheet_idx", "row", "col", "text", "reason"]
+
+
+def _skipped_files(validation: DataFrame) -> DataFrame:
+    return validation.where(F.col("status") != "ok").select(
         "mart", F.lit("file").alias("scope"), "file_id", F.lit(None).cast("int").alias("sheet_idx"),
         F.lit(None).cast("int").alias("row"), F.lit(None).cast("int").alias("col"),
         F.lit(None).cast("string").alias("text"), F.col("status").alias("reason"),
     )
-    return a_cells.unionByName(i_cols).unionByName(i_files).unionByName(t_cells).unionByName(skipped).select(*cols)
+
+
+def mart_rejects(spark: SparkSession, base: str, mart: str) -> DataFrame:
+    """Cells, columns and files one load rejects, with scope (cell, column, file) and reason."""
+    t = _inputs(spark, base)
+    skipped = _skipped_files(file_layout_validation(spark, base, marts=(mart,)))
+    if mart == agri.MART:
+        cells, af = _agri(t)
+        found = agri.agri_cell_values(cells, af).where(F.col("reason") == "not_a_number").join(
+            agri.agri_data_rows(cells, agri.agri_sheets(cells, af)), ["file_id", "sheet_idx"]
+        ).select(F.lit("agri").alias("mart"), F.lit("cell").alias("scope"), "file_id", "sheet_idx",
+                 F.col("data_row").alias("row"), "col", "text", "reason")
+    elif mart == industry.MART:
+        cells, inf = _industry(t)
+        judged = industry.industry_cells(cells, inf, t.series_codes).where(F.col("reason").isNotNull())
+        cols = judged.where(F.col("reason") == "bad_period").groupBy("file_id", "col").agg(
+            F.min("name").alias("text")
+        ).select(
+            F.lit("industry").alias("mart"), F.lit("column").alias("scope"), "file_id",
+            F.lit(None).cast("int").alias("sheet_idx"), F.lit(industry.INDUSTRY.header_rows[0]).alias("row"), "col",
+            "text", F.lit("bad_period").alias("reason"),
+        )
+        dropped = judged.where(F.col("reason") == "text_value").groupBy("file_id").agg(
+            F.min_by(F.struct("row", "col", "text"), F.struct("col", "row")).alias("c")
+        ).select(F.lit("industry").alias("mart"), F.lit("file").alias("scope"), "file_id",
+                 F.lit(None).cast("int").alias("sheet_idx"), "c.row", "c.col", "c.text",
+                 F.lit("text_value").alias("reason"))
+        found = cols.unionByName(dropped)
+    elif mart == total.MART:
+        cells, tf = _total(t)
+        found = total.total_rejects(cells, tf, t.series_codes).select(
+            F.lit("total").alias("mart"), F.lit("cell").alias("scope"), "file_id", "sheet_idx", "row", "col", "text",
+            "reason",
+        )
+    else:
+        raise ValueError(f"unknown mart {mart!r}")
+    return found.unionByName(skipped).select(*REJECT_COLUMNS)
+
+
+def load_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Every cell, column and file the three loads reject, with its scope and reason."""
+    out = None
+    for mart in (agri.MART, industry.MART, total.MART):
+        part = mart_rejects(spark, base, mart)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # ---------------------------------------------------------------- the three loads
@@ -480,6 +523,12 @@ def report_landing(spark: SparkSession, base: str) -> DataFrame:
     return discovery.report_landing(t.rubric_pages, t.fetched_docs, t.landed_files)
 
 
+def skipped_links(spark: SparkSession, base: str) -> DataFrame:
+    """Discovered report links whose body cannot be resolved, with the reason."""
+    t = _inputs(spark, base)
+    return discovery.skipped_links(t.rubric_pages, t.fetched_docs)
+
+
 def content_routing(spark: SparkSession, base: str) -> DataFrame:
     return fetch.content_routing(_inputs(spark, base).fetched_docs)
 

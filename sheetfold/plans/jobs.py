@@ -30,8 +30,10 @@ MART_SCHEMAS = {
                 "ISSUED_MONTH_KZT double, RATE_PERCENTAGE double, PERIOD date",
 }
 AMOUNT = {agri.MART: "AGRICULTURAL_INDUSTRY", industry.MART: "ISSUED_LOAN_SUM", total.MART: "ISSUED_MONTH_KZT"}
-LOAD_SCHEMA = (
-    "mart string, load_date timestamp_ntz, package_id bigint, type int, type_description string, period date, "
+
+
+EXPORT_SCHEMA = (
+    "mart string, package_id bigint, load_date timestamp_ntz, type int, type_description string, period date, "
     "period_type string, amount double, rate_percentage double"
 )
 
@@ -140,18 +142,14 @@ def export_mart_csv(spark: SparkSession, base: str, out_dir: str | None = None)
     for m in marts:
         write_csv(latest.where(F.col("mart") == m), f"{out_dir}/{m}")
     if not marts:
-        return spark.createDataFrame([], LOAD_SCHEMA_EXPORT)
-    frames = [read_csv(spark, f"{out_dir}/{m}", LOAD_SCHEMA_EXPORT) for m in marts]
+        return spark.createDataFrame([], EXPORT_SCHEMA)
+    frames = [read_csv(spark, f"{out_dir}/{m}", EXPORT_SCHEMA) for m in marts]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-LOAD_SCHEMA_EXPORT = (
-    "mart string, package_id bigint, load_date timestamp_ntz, type int, type_description string, period date, "
-    "period_type string, amount double, rate_percentage double"
-)
 
 
 def run_total_change_feed(spark: SparkSession, base: str, out_dir: str, snapshot_root: str,
@@ -209,11 +207,3 @@ def rewrite_without_repeats(loads_path: str, spark: SparkSession, out_path: str)
     out = kept.unionByName(clean)
     out.write.mode("overwrite").partitionBy("mart", "package_id").parquet(out_path)
     return spark.read.parquet(out_path)
-
-
-def export_schema(mart: str) -> str:
-    return MART_SCHEMAS[mart]
-
-
-__all__ = ["EmptyLoad", "LoadResult", "append_rows", "export_mart_csv", "monthly_refresh", "run_load",
-           "run_total_change_feed", "run_warehouse_upsert", "read_csv"]

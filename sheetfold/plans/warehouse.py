@@ -271,3 +271,68 @@ SELECT mart, package_id, CAST(MAX(load_date) AS TIMESTAMP) AS load_date,
 FROM d
 GROUP BY mart, package_id
 """
+
+LATEST_VALUES_BY_KEY_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY mart, type, period, period_type ORDER BY package_id DESC) AS rn
+  FROM mart_loads
+)
+SELECT mart, type, period, period_type, package_id, type_description,
+       CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+       CASE WHEN isnan(rate_percentage) THEN NULL ELSE rate_percentage END AS rate_percentage
+FROM r WHERE rn = 1
+"""
+
+LOAD_DUPLICATE_CLEANUP_SQL = """
+SELECT DISTINCT mart, CAST(load_date AS TIMESTAMP) AS load_date, package_id, type, type_description, period,
+       period_type, amount, rate_percentage
+FROM mart_loads
+"""
+
+PACKAGE_REVISIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (mart, package_id, type, period, period_type)
+         mart, package_id, type, period, period_type,
+         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+         CASE WHEN isnan(rate_percentage) THEN NULL ELSE rate_percentage END AS rate_percentage
+  FROM mart_loads
+),
+p AS (
+  SELECT mart, package_id, lag(package_id) OVER (PARTITION BY mart ORDER BY package_id) AS prev_package_id
+  FROM (SELECT DISTINCT mart, package_id FROM r)
+)
+SELECT c.mart, c.package_id, p.prev_package_id, c.type, c.period, c.period_type, c.amount, c.rate_percentage,
+       CASE WHEN o.mart IS NULL THEN 'new' ELSE 'changed' END AS change
+FROM r c
+JOIN p ON p.mart = c.mart AND p.package_id = c.package_id AND p.prev_package_id IS NOT NULL
+LEFT JOIN r o ON o.mart = c.mart AND o.package_id = p.prev_package_id AND o.type = c.type
+             AND o.period = c.period AND o.period_type = c.period_type
+WHERE o.mart IS NULL
+   OR round(c.amount, 2) IS DISTINCT FROM round(o.amount, 2)
+   OR round(c.rate_percentage, 2) IS DISTINCT FROM round(o.rate_percentage, 2)
+"""
+
+YEAR_ROW_AUDIT_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (mart, package_id, type, period, period_type) mart, package_id, type, period, period_type, amount
+  FROM mart_loads WHERE mart IN ('agri', 'industry')
+),
+computed AS (
+  SELECT mart, package_id, type, make_date(year(period), 12, 31) AS period,
+         CAST(CASE WHEN mart = 'agri' THEN round(SUM(CAST(amount AS DECIMAL(38, 8))), 2)
+                   ELSE SUM(CAST(amount AS DECIMAL(38, 8))) END AS DOUBLE) AS computed
+  FROM r WHERE period_type = 'month'
+  GROUP BY mart, package_id, type, year(period)
+  HAVING COUNT(DISTINCT month(period)) = 12
+),
+stored AS (SELECT mart, package_id, type, period, amount AS stored FROM r WHERE period_type = 'year')
+SELECT COALESCE(s.mart, c.mart) AS mart, COALESCE(s.package_id, c.package_id) AS package_id,
+       COALESCE(s.type, c.type) AS "TYPE", COALESCE(s.period, c.period) AS "PERIOD", s.stored, c.computed,
+       CASE WHEN s.stored IS NOT NULL AND c.computed IS NOT NULL
+                 AND abs(CAST(s.stored AS DECIMAL(38, 8)) - CAST(c.computed AS DECIMAL(38, 8))) <= 0.005 THEN 'ok'
+            WHEN s.stored IS NOT NULL AND c.computed IS NOT NULL THEN 'mismatch'
+            WHEN c.computed IS NOT NULL THEN 'missing'
+            ELSE 'unexpected' END AS status
+FROM stored s FULL OUTER JOIN computed c
+  ON s.mart = c.mart AND s.package_id = c.package_id AND s.type = c.type AND s.period = c.period
+"""

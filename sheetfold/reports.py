@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.functions import collapse_ws, locale_number, period_of, unicode_trim
+from sheetfold.functions import locale_number, period_of, unicode_trim
 from sheetfold.functions.periods import MODES
-from sheetfold.layouts import AGRI_ROW_KEYWORD, ALL_LOANS_RATE_KEYWORD
+from sheetfold.layouts import ALL_LOANS_RATE_KEYWORD
 from sheetfold.operators import cells as grid
 from sheetfold.operators.changes import change_feed, upsert
 from sheetfold.operators.facts import default_load_date, dedup_first, next_package_id

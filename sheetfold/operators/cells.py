@@ -54,6 +54,11 @@ def scope_cells(cells: DataFrame, files: DataFrame) -> DataFrame:
 GRID_COLUMNS = ["file_id", "sheet_idx", "sheet", "n_cols", "row", "col", "text", "num", "kind"]
 
 
+def has_value() -> Column:
+    """A cell holds a value: text, or a number that is not NaN. Cells without one are blanks."""
+    return F.col("text").isNotNull() | (F.col("num").isNotNull() & ~F.isnan("num"))
+
+
 def job_cells(cells: DataFrame, files: DataFrame, sheets: Column, rows: Column | None = None) -> DataFrame:
     """The cells one job reads: its files' sheets of one kind, needed columns only, staged.
 
@@ -64,7 +69,8 @@ def job_cells(cells: DataFrame, files: DataFrame, sheets: Column, rows: Column |
     """
     from sheetfold.sinks.staging import stage
 
-    scoped = cells.where(sheets if rows is None else sheets & rows).select(*GRID_COLUMNS)
+    keep_rows = sheets if rows is None else sheets & rows
+    scoped = cells.where(keep_rows & has_value()).select(*GRID_COLUMNS)
     return stage(scope_cells(scoped, files), "job-cells")
 
 
@@ -145,7 +151,7 @@ def fill_headers(cells: DataFrame, sheets: DataFrame, rows: tuple[int, ...]) ->
     column, ``own`` whether the column has its own cell. Rows fill independently.
     """
     own = (
-        cells_of(cells, sheets, F.col("row").isin(list(rows)))
+        cells_of(cells, sheets, F.col("row").isin(list(rows)) & has_value())
         .groupBy(*CELL_KEY)
         .agg(F.first(cell_text(F.col("text"), F.col("num"))).alias("own_text"))
     )

@@ -96,7 +96,9 @@ def keyword_rows(spark: SparkSession, base: str) -> DataFrame:
 def period_label_dates(spark: SparkSession, base: str) -> DataFrame:
     """Every header-row label parsed under each period rule."""
     cells = _inputs(spark, base).sheet_cells
-    labels = cells.where(F.col("row").isin(3, 4) & (F.col("kind") == "text")).select(F.col("text").alias("label")).distinct()
+    labels = cells.where(F.col("row").isin(3, 4) & (F.col("kind") == "text") & F.col("text").isNotNull()).select(
+        F.col("text").alias("label")
+    ).distinct()
     modes = F.explode(F.array(*[F.lit(m) for m in MODES])).alias("mode")
     exploded = labels.select("label", modes)
     period = F.when(F.col("mode") == "named", period_of(F.col("label"), "named"))
@@ -108,7 +110,9 @@ def period_label_dates(spark: SparkSession, base: str) -> DataFrame:
 def locale_numbers(spark: SparkSession, base: str) -> DataFrame:
     """Body texts read as numbers the agri way (spaces dropped, comma as point, blank as 0)."""
     cells = _inputs(spark, base).sheet_cells
-    texts = cells.where((F.col("row") >= 5) & (F.col("kind") == "text")).select("text").distinct()
+    texts = cells.where((F.col("row") >= 5) & (F.col("kind") == "text") & F.col("text").isNotNull()).select(
+        "text"
+    ).distinct()
     return texts.select("text", locale_number(F.col("text")).alias("value"))
 
 

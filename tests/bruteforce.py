@@ -210,3 +210,85 @@ def total_mart(cells, landed, codes) -> dict:
         if (p, t) not in best or order < best[(p, t)][0]:
             best[(p, t)] = (order, v, rate)
     return {(p, t): (v, rate) for (p, t), (_, v, rate) in best.items()}
+
+
+INDUSTRY_TITLE = AGRI_TITLE + " по видам экономической деятельности"
+
+
+def _prefix_period(name: str):
+    m = re.match(r"([0-9]{2})\.([0-9]{2})(?![0-9])", name.split("_")[0])
+    return month_end(2000 + int(m.group(2)), int(m.group(1))) if m else None
+
+
+def _plain(text: str):
+    s = text.strip()
+    return float(s) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", s) else None
+
+
+def industry_mart(cells, landed, codes, complete_years: bool = True) -> dict:
+    files = landed[landed.title.apply(lambda t: INDUSTRY_TITLE in t)]
+    labels = {r.label.lower(): int(r.type) for r in codes[(codes.mart == "industry") & codes.label.notna()].itertuples()}
+    facts = []
+    for f in files.itertuples():
+        sheets = cells[(cells.file_id == f.file_id) & (cells.sheet == "Выдано")]
+        if sheets.empty:
+            continue
+        sheet = sheets[sheets.sheet_idx == sheets.sheet_idx.min()]
+        width = int(sheet.n_cols.max())
+        grid = _grid(sheet)
+        levels = {}
+        for row in (3, 4):
+            cur = None
+            for c in range(width):
+                if (row, c) in grid:
+                    t, n = grid[(row, c)]
+                    cur = t if t is not None else number_text(n)
+                levels[(row, c)] = cur
+        seen, names = {}, {}
+        for c in range(width):
+            a, b = levels[(3, c)], levels[(4, c)]
+            base = f"col_{c}" if a is None or b is None else f"{a.strip()}_{b.strip()}"
+            k = seen.get(base, -1) + 1
+            seen[base] = k
+            names[c] = base if k == 0 else f"{base}_{k}"
+        rows = {}
+        dropped = False
+        for (r, c), (t, n) in sorted(grid.items(), key=lambda kv: (kv[0][1], kv[0][0])):
+            if r < 5 or c < 1:
+                continue
+            name = names[c]
+            if not name.endswith("Сумма") or name.startswith("за"):
+                continue
+            label = grid.get((r, 0), (None, None))[0]
+            if label is None:
+                continue
+            if t == "-":
+                continue
+            period = _prefix_period(name)
+            if period is None:
+                continue
+            desc = re.sub(r"^\d+\.\s*", "", re.sub(r"\s+", " ", label.strip()))
+            typ = labels.get(desc.lower())
+            if typ is None:
+                continue
+            value = n if t is None else _plain(t)
+            if value is None:
+                dropped = True
+                break
+            rows.setdefault((typ, period), (desc, value))
+        if dropped:
+            continue
+        years = {}
+        for (typ, p), (desc, v) in rows.items():
+            facts.append(((int(f.file_rank), f.file_id), typ, p, "month", v))
+            years.setdefault((typ, p.year), []).append((p, desc, v))
+        for (typ, y), items in years.items():
+            if complete_years and len({p.month for p, _, _ in items}) != 12:
+                continue
+            total = float(sum(Decimal(repr(v)) for _, _, v in items))
+            facts.append(((int(f.file_rank), f.file_id), typ, dt.date(y, 12, 31), "year", total))
+    best = {}
+    for order, typ, p, pt, v in facts:
+        if (typ, p, pt) not in best or order < best[(typ, p, pt)][0]:
+            best[(typ, p, pt)] = (order, v)
+    return {k: v for k, (_, v) in best.items()}

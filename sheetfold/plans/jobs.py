@@ -207,3 +207,44 @@ def rewrite_without_repeats(loads_path: str, spark: SparkSession, out_path: str)
     out = kept.unionByName(clean)
     out.write.mode("overwrite").partitionBy("mart", "package_id").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def run_report_landing(spark: SparkSession, base: str, landing_dir: str, register_path: str,
+                       landed_at: dt.datetime | None = None) -> dict:
+    """Land new report bodies under dated file names and append them to the landed register.
+
+    Files already in ``landed_files`` or in the register at ``register_path`` are not landed again,
+    so a rerun after a stop lands nothing twice and loses nothing. Skipped links are returned
+    with their reason.
+    """
+    from sheetfold.plans import discovery
+    from sheetfold.sinks.landing import dated, write_bodies
+
+    t = Inputs(spark, base)
+    landed_at = landed_at or default_load_date()
+    held = t.landed_files.select("file_id")
+    try:
+        held = held.unionByName(spark.read.parquet(register_path).select("file_id"))
+    except Exception:
+        pass
+    fresh = discovery.report_landing(t.rubric_pages, t.fetched_docs, held)
+    staged = stage(
+        fresh.join(t.fetched_docs.select("doc_id", "body"), "doc_id").withColumn(
+            "file_name", dated(F.col("file_name"), F.lit(landed_at.date()))
+        ),
+        "landing",
+    )
+    written = stage(write_bodies(staged, landing_dir), "landing-written")
+    register = staged.join(written.select("file_id", "n_bytes"), "file_id").select(
+        "file_id", "url", "doc_id", "file_name", F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "n_bytes"
+    )
+    append_rows(register, register_path)
+    skipped = discovery.skipped_links(t.rubric_pages, t.fetched_docs)
+    return {"landed": written.count(), "skipped": skipped.count()}
+
+
+def export_all_years(spark: SparkSession, base: str, out_dir: str, load_date: dt.datetime | None = None) -> dict:
+    """Write the all-years agri and industry marts as CSV folders with a header."""
+    for name, build in (("agri", reports.agri_lending_all_years), ("industry", reports.industry_lending_all_years)):
+        write_csv(build(spark, base, load_date), f"{out_dir}/{name}")
+    return {m: f"{out_dir}/{m}" for m in ("agri", "industry")}

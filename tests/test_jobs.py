@@ -110,3 +110,21 @@ def test_monthly_refresh_runs_each_mart(spark, sf0001, tmp_path):
     out = jobs.monthly_refresh(spark, sf0001, str(tmp_path / "dwh"), LOAD).collect()
     assert [r.mart for r in out] == ["agri", "industry", "total"]
     assert all(r.status in ("loaded", "skipped", "failed") for r in out)
+
+
+def test_landing_is_idempotent(spark, sf001, tmp_path):
+    landing, register = str(tmp_path / "landing"), str(tmp_path / "register")
+    first = jobs.run_report_landing(spark, sf001, landing, register, LOAD)
+    files = sorted(os.listdir(landing))
+    second = jobs.run_report_landing(spark, sf001, landing, register, LOAD)
+    assert first["landed"] == len(files) and second["landed"] == 0
+    assert sorted(os.listdir(landing)) == files
+    reg = spark.read.parquet(register)
+    assert reg.count() == len(files) == reg.select("file_id").distinct().count()
+    assert all(name.endswith("_20270101.xlsx") for name in files)
+
+
+def test_all_years_csv(spark, sf0001, tmp_path):
+    out = jobs.export_all_years(spark, sf0001, str(tmp_path / "csv"), LOAD)
+    back = jobs.read_csv(spark, out["industry"], jobs.MART_SCHEMAS["industry"])
+    assert rows_of(back) == rows_of(reports.industry_lending_all_years(spark, sf0001, LOAD))

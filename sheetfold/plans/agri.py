@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions import locale_number, named_period, round2, sum_exact, unicode_trim
 from sheetfold.layouts import AGRI, AGRI_ROW_KEYWORD, AGRI_TITLE, AGRI_TITLE_EXCLUDES, ISSUED_SHEET
-from sheetfold.operators.cells import SHEET_KEY, keep, cells_of, fill_headers, header_levels, job_cells, sheet_of_role
+from sheetfold.operators.cells import (
+    SHEET_KEY, broadcast_if_small, cells_of, fill_headers, header_levels, job_cells, keep, sheet_of_role,
+)
 from sheetfold.operators.facts import dedup_first, rollup_years, stamp_package
 
 MART = "agri"
@@ -75,13 +77,15 @@ def agri_headers(cells: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def agri_data_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """``file_id, sheet_idx, data_row``: first row whose column 0 mentions agriculture, any case."""
+    """``file_id, sheet_idx, data_row``: first row whose column 0 mentions agriculture, any case.
+
+    One row per sheet; it is broadcast (after a size check) where it meets the cells, because a
+    join on (file, sheet) alone would send a whole archive workbook to one task.
+    """
     hits = cells_of(
         cells, sheets, (F.col("col") == 0) & (F.col("kind") == "text") & F.lower("text").contains(AGRI_ROW_KEYWORD)
     )
-    return keep(
-        hits.groupBy(*SHEET_KEY).agg(F.min("row").alias("data_row"))
-    )
+    return broadcast_if_small(hits.groupBy(*SHEET_KEY).agg(F.min("row").alias("data_row")))
 
 
 def agri_cell_values(cells: DataFrame, files: DataFrame) -> DataFrame:

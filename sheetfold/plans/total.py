@@ -27,7 +27,9 @@ from sheetfold.layouts import (
     TOTAL_TITLE,
     TOTALS_TYPES,
 )
-from sheetfold.operators.cells import SHEET_KEY, keep, cells_of, job_cells, keyword_rows, lookup_cells, sheets_of_roles
+from sheetfold.operators.cells import (
+    SHEET_KEY, cells_of, job_cells, keep, keyword_rows, lookup_cells, sheets_of_roles,
+)
 from sheetfold.operators.facts import dedup_first, dedup_last, stamp_package
 
 MART = "total"

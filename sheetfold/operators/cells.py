@@ -234,3 +234,25 @@ UNION ALL
 SELECT file_id, 'rates', MIN(sheet_idx), arg_min(sheet, sheet_idx)
 FROM s WHERE contains(lower(sheet), 'ставк') GROUP BY file_id
 """
+
+KEYWORD_ROWS_SQL = """
+WITH k AS (
+  SELECT DISTINCT lower(trim(label)) AS keyword FROM series_codes WHERE mart = 'total' AND label IS NOT NULL
+  UNION SELECT 'по всем кредитам'
+)
+SELECT c.file_id, c.sheet_idx, k.keyword, MIN(c.row) AS row
+FROM sheet_cells c JOIN k ON contains(lower(c.text), k.keyword)
+WHERE c.col = 0 AND c.row >= 1 AND c.kind = 'text'
+GROUP BY c.file_id, c.sheet_idx, k.keyword
+"""
+
+LOCALE_NUMBERS_SQL = """
+WITH t AS (
+  SELECT DISTINCT text FROM sheet_cells WHERE row >= 5 AND kind = 'text' AND text IS NOT NULL
+),
+s AS (SELECT text, replace(replace(text, ' ', ''), ',', '.') AS s FROM t)
+SELECT text,
+       CASE WHEN s IN ('', 'nan') THEN 0.0
+            WHEN regexp_full_match(s, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(s AS DOUBLE) END AS value
+FROM s
+"""

@@ -256,3 +256,24 @@ SELECT text,
             WHEN regexp_full_match(s, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(s AS DOUBLE) END AS value
 FROM s
 """
+
+HEADER_FILL_SQL = """
+WITH sheets AS (SELECT file_id, sheet_idx, MAX(n_cols) AS n_cols FROM sheet_cells GROUP BY file_id, sheet_idx),
+grid AS (
+  SELECT s.file_id, s.sheet_idx, r.row, c.col
+  FROM sheets s, (VALUES (3), (4), (5), (6)) r(row), LATERAL (SELECT unnest(range(s.n_cols)) AS col) c
+),
+own AS (
+  SELECT file_id, sheet_idx, row, col,
+         MIN(CASE WHEN text IS NOT NULL THEN text
+                  WHEN num IS NOT NULL AND NOT isnan(num) THEN CAST(num AS VARCHAR) END) AS own_text
+  FROM sheet_cells WHERE row IN (3, 4, 5, 6)
+  GROUP BY file_id, sheet_idx, row, col
+)
+SELECT g.file_id, g.sheet_idx, g.row, g.col,
+       last_value(o.own_text IGNORE NULLS) OVER (
+         PARTITION BY g.file_id, g.sheet_idx, g.row ORDER BY g.col
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled,
+       o.own_text IS NOT NULL AS own
+FROM grid g LEFT JOIN own o USING (file_id, sheet_idx, row, col)
+"""

@@ -12,7 +12,7 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions import number_text, unicode_trim
@@ -39,11 +39,14 @@ def keep(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Keep ``df`` and broadcast it when its row count proves it small; otherwise a shuffle join.
 
+    The count is observed while the table is checkpointed, so the check costs no extra job.
+
     Used for per-file tables (one row per report or sheet), whose size grows with the number of
     reports, not with their cells.
     """
-    kept = keep(df)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
+    size = Observation("rows")
+    kept = keep(df.observe(size, F.count(F.lit(1)).alias("n")))
+    return F.broadcast(kept) if size.get["n"] <= max_rows else kept
 
 
 def scope_cells(cells: DataFrame, files: DataFrame) -> DataFrame:

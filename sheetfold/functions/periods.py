@@ -40,7 +40,7 @@ def named_period(label: Column) -> Column:
     """Month end of the first ``за <word> <yyyy>`` in the label, when the word is a month name."""
     matched = label.rlike(NAMED)
     word = F.lower(F.regexp_extract(label, NAMED, 1))
-    year = F.regexp_extract(label, NAMED, 2).cast("int")
+    year = F.regexp_extract(label, NAMED, 2).try_cast("int")
     month = F.try_element_at(_month_map(), word)
     return F.when(matched, month_end(year, month))
 
@@ -56,8 +56,8 @@ def mm_yy_period(label: Column, mode: str) -> Column:
     else:
         raise ValueError(f"unknown period rule {mode!r}")
     matched = s.rlike(pattern)
-    month = F.regexp_extract(s, pattern, 1).cast("int")
-    year = F.regexp_extract(s, pattern, 2).cast("int") + 2000
+    month = F.regexp_extract(s, pattern, 1).try_cast("int")
+    year = F.regexp_extract(s, pattern, 2).try_cast("int") + 2000
     return F.when(matched, month_end(year, month))
 
 

@@ -295,3 +295,34 @@ def total_mart(
     order = ["file_rank", "file_id", "col"]
     chosen = dedup_last(facts, KEY, order) if latest_release else dedup_first(facts, KEY, order)
     return stamp_package(chosen, load_date, package_id, COLUMNS)
+
+
+# SQL statement of the period blocks over the stored tables, used to check the job.
+
+PERIOD_COLUMN_BLOCKS_SQL = """
+WITH f AS (SELECT file_id FROM landed_files WHERE contains(title, 'Кредиты банковского сектора экономике')),
+c AS (
+  SELECT s.* FROM sheet_cells s JOIN f USING (file_id)
+  WHERE s.text IS NOT NULL OR (s.num IS NOT NULL AND NOT isnan(s.num))
+),
+w AS (SELECT file_id, sheet_idx, MIN(sheet) AS sheet, MAX(n_cols) AS n_cols FROM c GROUP BY file_id, sheet_idx),
+iss AS (SELECT file_id, MIN(sheet_idx) AS sheet_idx FROM w WHERE contains(lower(sheet), 'выдано') GROUP BY file_id),
+rat AS (SELECT file_id FROM w WHERE contains(lower(sheet), 'ставк') GROUP BY file_id),
+i AS (SELECT iss.file_id, iss.sheet_idx, w.n_cols FROM iss JOIN rat USING (file_id) JOIN w USING (file_id, sheet_idx)),
+lab AS (
+  SELECT c.file_id, c.col, MIN(c.text) AS label, MIN(i.n_cols) AS n_cols
+  FROM c JOIN i USING (file_id, sheet_idx)
+  WHERE c.row = 3 AND c.col >= 1 AND c.kind = 'text' AND contains(c.text, '.')
+  GROUP BY c.file_id, c.col
+),
+p AS (SELECT *, regexp_replace(label, '[^0-9.]', '', 'g') AS s FROM lab),
+q AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(s, '[0-9]+\\.[0-9]{2}') THEN TRY_CAST(split_part(s, '.', 1) AS INTEGER) END AS m,
+         CASE WHEN regexp_full_match(s, '[0-9]+\\.[0-9]{2}') THEN 2000 + CAST(split_part(s, '.', 2) AS INTEGER) END AS y
+  FROM p
+)
+SELECT file_id, col, label, last_day(make_date(y, m, 1)) AS "PERIOD", col + 1 AS nat_col, col + 2 AS for_col
+FROM q
+WHERE m BETWEEN 1 AND 12 AND col + 2 < n_cols
+"""

@@ -7,6 +7,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Bound on the Arrow batches handed to the document parsers: one batch of workbook bodies
+# must fit a Python worker, whatever the number of rows.
+ARROW_BATCH_BYTES = 64 << 20
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sheetfold") -> SparkSession:
@@ -18,6 +21,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()

@@ -292,3 +292,33 @@ def industry_mart(cells, landed, codes, complete_years: bool = True) -> dict:
         if (typ, p, pt) not in best or order < best[(typ, p, pt)][0]:
             best[(typ, p, pt)] = (order, v)
     return {k: v for k, (_, v) in best.items()}
+
+
+def period_labels(cells) -> dict:
+    """``{(label, mode): period}`` for every text label of rows 3 and 4."""
+    labels = cells[cells.row.isin([3, 4]) & (cells.kind == "text") & cells.text.notna()].text.unique()
+    out = {}
+    for label in labels:
+        out[(label, "named")] = named(label)
+        m = re.match(r"([0-9]{2})\.([0-9]{2})(?![0-9])", label)
+        out[(label, "prefix")] = month_end(2000 + int(m.group(2)), int(m.group(1))) if m else None
+        out[(label, "clean")] = clean_mm_yy(label)
+        m = re.fullmatch(r"([0-9]+)\.([0-9]{2})", label)
+        out[(label, "strict")] = month_end(2000 + int(m.group(2)), int(m.group(1))) if m else None
+    return out
+
+
+def label_codes(cells, landed, codes) -> dict:
+    """``{raw label: (description, TYPE)}`` of industry row labels."""
+    files = set(landed[landed.title.apply(lambda t: INDUSTRY_TITLE in t)].file_id)
+    known = {r.label.lower(): int(r.type) for r in codes[(codes.mart == "industry") & codes.label.notna()].itertuples()}
+    out = {}
+    for fid in files:
+        sheets = cells[(cells.file_id == fid) & (cells.sheet == "Выдано")]
+        if sheets.empty:
+            continue
+        sheet = sheets[sheets.sheet_idx == sheets.sheet_idx.min()]
+        for r in sheet[(sheet.row >= 5) & (sheet.col == 0) & (sheet.kind == "text") & sheet.text.notna()].itertuples():
+            desc = re.sub(r"^\d+\.\s*", "", re.sub(r"\s+", " ", r.text.strip()))
+            out[r.text] = (desc, known.get(desc.lower()))
+    return out

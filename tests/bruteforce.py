@@ -322,3 +322,42 @@ def label_codes(cells, landed, codes) -> dict:
             desc = re.sub(r"^\d+\.\s*", "", re.sub(r"\s+", " ", r.text.strip()))
             out[r.text] = (desc, known.get(desc.lower()))
     return out
+
+
+def industry_names_and_cells(cells, landed):
+    """``names {(file_id, col): (name, amount)}`` and ``unpivot {(file_id, row, col): (label, name, value)}``."""
+    files = landed[landed.title.apply(lambda t: INDUSTRY_TITLE in t)]
+    names_out, cells_out = {}, {}
+    for f in files.itertuples():
+        sheets = cells[(cells.file_id == f.file_id) & (cells.sheet == "Выдано")]
+        if sheets.empty:
+            continue
+        sheet = sheets[sheets.sheet_idx == sheets.sheet_idx.min()]
+        width = int(sheet.n_cols.max())
+        grid = _grid(sheet)
+        levels = {}
+        for row in (3, 4):
+            cur = None
+            for c in range(width):
+                if (row, c) in grid:
+                    t, n = grid[(row, c)]
+                    cur = t if t is not None else number_text(n)
+                levels[(row, c)] = cur
+        seen = {}
+        for c in range(width):
+            a, b = levels[(3, c)], levels[(4, c)]
+            base = f"col_{c}" if a is None or b is None else f"{a.strip()}_{b.strip()}"
+            k = seen.get(base, -1) + 1
+            seen[base] = k
+            name = base if k == 0 else f"{base}_{k}"
+            names_out[(f.file_id, c)] = (name, name.endswith("Сумма") and not name.startswith("за"))
+        for (r, c), (t, n) in grid.items():
+            if r < 5 or c < 1 or not names_out[(f.file_id, c)][1]:
+                continue
+            label = grid.get((r, 0), (None, None))[0]
+            if label is None or t == "-":
+                continue
+            value = n if t is None else _plain(t)
+            if value is not None:
+                cells_out[(f.file_id, r, c)] = (label, names_out[(f.file_id, c)][0], value)
+    return names_out, cells_out

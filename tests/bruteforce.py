@@ -146,7 +146,13 @@ def agri_mart(cells, landed, codes) -> dict:
     return out
 
 
-def total_mart(cells, landed, codes) -> dict:
+def strict_mm_yy(label):
+    m = re.fullmatch(r"([0-9]+)\.([0-9]{2})", label)
+    return month_end(2000 + int(m.group(2)), int(m.group(1))) if m else None
+
+
+def total_mart(cells, landed, codes, notebook: bool = False) -> dict:
+    """The total mart; ``notebook`` is the comparison run (strict periods, static rates, latest wins)."""
     files = landed[landed.title.apply(lambda t: TOTAL_TITLE in t)]
     series = codes[codes.mart == "total"]
     nat_types, for_types = {2, 4, 5, 6}, {3, 7, 8, 9}
@@ -178,15 +184,21 @@ def total_mart(cells, landed, codes) -> dict:
         for (r, c), (label, _) in ig.items():
             if r != 3 or c < 1 or label is None or "." not in label:
                 continue
-            period = clean_mm_yy(label)
+            period = strict_mm_yy(label) if notebook else clean_mm_yy(label)
             if period is None or c + 2 >= iw:
                 continue
-            rc = heads.get(label.strip().replace("*", ""))
             rate_nat = rate_for = None
-            if rc is not None and rc + 1 < rw:
-                cur = rg.get((4, rc), (None, None))[0] or ""
-                a, b = num_at(rg, 5, rc), num_at(rg, 5, rc + 1)
-                rate_nat, rate_for = (a, b) if "нац" in cur.lower() else (b, a)
+            if notebook:
+                rows = [r for (r, cc), (t, _) in rg.items() if cc == 0 and r >= 1 and t is not None
+                        and "по всем кредитам" in t.lower().strip()]
+                if rows:
+                    rate_nat, rate_for = num_at(rg, min(rows), 7), num_at(rg, min(rows), 8)
+            else:
+                rc = heads.get(label.strip().replace("*", ""))
+                if rc is not None and rc + 1 < rw:
+                    cur = rg.get((4, rc), (None, None))[0] or ""
+                    a, b = num_at(rg, 5, rc), num_at(rg, 5, rc + 1)
+                    rate_nat, rate_for = (a, b) if "нац" in cur.lower() else (b, a)
             amounts = {}
             for s in series.itertuples():
                 if s.label is None or pd.isna(s.label):
@@ -207,7 +219,8 @@ def total_mart(cells, landed, codes) -> dict:
                 facts.append(((int(f.file_rank), f.file_id, c), period, t, v, rate))
     best = {}
     for order, p, t, v, rate in facts:
-        if (p, t) not in best or order < best[(p, t)][0]:
+        better = order > best[(p, t)][0] if notebook and (p, t) in best else (p, t) not in best or order < best[(p, t)][0]
+        if better:
             best[(p, t)] = (order, v, rate)
     return {(p, t): (v, rate) for (p, t), (_, v, rate) in best.items()}
 

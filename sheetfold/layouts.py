@@ -6,7 +6,7 @@ a layout, not an operator.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Site root that report hrefs are resolved against.
 SITE_ROOT = "https://lending-stats.example"
@@ -59,10 +59,8 @@ class Layout:
 
     header_rows: tuple[int, ...]
     body_from: int
-    extra: dict = field(default_factory=dict)
 
 
 AGRI = Layout(header_rows=(4, 5, 6), body_from=0)
 INDUSTRY = Layout(header_rows=(3, 4), body_from=5)
 TOTAL_ISSUED = Layout(header_rows=(3,), body_from=1)
-TOTAL_RATES = Layout(header_rows=(3, 4), body_from=5)

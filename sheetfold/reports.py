@@ -1,7 +1,8 @@
 """Every job of the library as a function of ``(spark, base)``, where ``base`` is the folder
 holding the input tables (``sheet_cells``, ``landed_files``, ``series_codes``, ``mart_loads``,
-``rubric_pages``, ``fetched_docs``). Each returns a lazy DataFrame; nothing is collected
-except the next package id of a mart, which is one number.
+``rubric_pages``, ``fetched_docs``). Each returns a lazy DataFrame. Only single values reach
+the driver while a plan is built: the next package id of a mart, the row counts that decide
+whether a per-file table is broadcast, and the run day of a rerun check.
 """
 
 from __future__ import annotations

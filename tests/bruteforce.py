@@ -374,3 +374,53 @@ def industry_names_and_cells(cells, landed):
             if value is not None:
                 cells_out[(f.file_id, r, c)] = (label, names_out[(f.file_id, c)][0], value)
     return names_out, cells_out
+
+
+def _total_sheets(cells, file_id):
+    fc = cells[cells.file_id == file_id]
+    names = fc.groupby("sheet_idx").sheet.first()
+    issued = [i for i, s in names.items() if "выдано" in s.lower()]
+    rates = [i for i, s in names.items() if "ставк" in s.lower()]
+    return fc, (min(issued) if issued else None), (min(rates) if rates else None)
+
+
+def rate_pieces(cells, landed):
+    """``period_rates {(file_id, col): (PERIOD, nat, for)}`` and ``static {file_id: (nat, for)}``."""
+    files = landed[landed.title.apply(lambda t: TOTAL_TITLE in t)]
+    periods, static = {}, {}
+    for f in files.itertuples():
+        fc, iss, rat = _total_sheets(cells, f.file_id)
+        if rat is None:
+            continue
+        rsheet = fc[fc.sheet_idx == rat]
+        rg, rw = _grid(rsheet), int(rsheet.n_cols.max())
+
+        def num_at(r, c):
+            cell = rg.get((r, c))
+            return cell[1] if cell is not None and cell[0] is None else None
+
+        rows = [r for (r, c), (t, _) in rg.items() if c == 0 and r >= 1 and t is not None
+                and "по всем кредитам" in t.lower().strip()]
+        static[f.file_id] = (num_at(min(rows), 7), num_at(min(rows), 8)) if rows else (None, None)
+        if iss is None:
+            continue
+        isheet = fc[fc.sheet_idx == iss]
+        ig, iw = _grid(isheet), int(isheet.n_cols.max())
+        heads = {}
+        for (r, c), (t, _) in sorted(rg.items(), key=lambda kv: kv[0][1]):
+            if r == 3 and t is not None:
+                heads.setdefault(t.strip().replace("*", ""), c)
+        for (r, c), (label, _) in ig.items():
+            if r != 3 or c < 1 or label is None or "." not in label:
+                continue
+            period = clean_mm_yy(label)
+            if period is None or c + 2 >= iw:
+                continue
+            rc = heads.get(label.strip().replace("*", ""))
+            nat = fore = None
+            if rc is not None and rc + 1 < rw:
+                cur = rg.get((4, rc), (None, None))[0] or ""
+                a, b = num_at(5, rc), num_at(5, rc + 1)
+                nat, fore = (a, b) if "нац" in cur.lower() else (b, a)
+            periods[(f.file_id, c)] = (period, nat, fore)
+    return periods, static

@@ -424,3 +424,76 @@ def rate_pieces(cells, landed):
                 nat, fore = (a, b) if "нац" in cur.lower() else (b, a)
             periods[(f.file_id, c)] = (period, nat, fore)
     return periods, static
+
+
+def _filled(grid, rows, width):
+    levels = {}
+    for row in rows:
+        cur = None
+        for c in range(width):
+            if (row, c) in grid:
+                t, n = grid[(row, c)]
+                cur = t if t is not None else number_text(n)
+            levels[(row, c)] = cur
+    return levels
+
+
+def layout_status(cells, landed) -> dict:
+    """``{(mart, file_id): (status, n_periods)}``."""
+    out = {}
+    for f in landed.itertuples():
+        t = f.title
+        marts = []
+        if AGRI_TITLE in t and not any(x in t for x in AGRI_EXCLUDES):
+            marts.append("agri")
+        if INDUSTRY_TITLE in t:
+            marts.append("industry")
+        if TOTAL_TITLE in t:
+            marts.append("total")
+        fc = cells[cells.file_id == f.file_id]
+        fc = fc[fc.text.notna() | (fc.num.notna() & ~fc.num.isna())]
+        for mart in marts:
+            if mart in ("agri", "industry"):
+                sheets = fc[fc.sheet == "Выдано"]
+                if sheets.empty:
+                    out[(mart, f.file_id)] = ("missing_sheet", None)
+                    continue
+                sheet = sheets[sheets.sheet_idx == sheets.sheet_idx.min()]
+                width, grid = int(sheet.n_cols.max()), _grid(sheet)
+                if mart == "agri":
+                    lv = _filled(grid, (4, 5, 6), width)
+                    found = set()
+                    for c in range(width):
+                        if any(lv[(r, c)] is None for r in (4, 5, 6)):
+                            continue
+                        header = f"{lv[(4, c)].strip()} | {lv[(5, c)].strip()} {lv[(6, c)].strip()}"
+                        parts = header.split("|")
+                        p = named(parts[0].strip()) if len(parts) == 2 else None
+                        if p is not None:
+                            found.add(p)
+                    has_row = any(c == 0 and t is not None and "сельское" in t.lower() for (r, c), (t, _) in grid.items())
+                else:
+                    lv = _filled(grid, (3, 4), width)
+                    found = set()
+                    seen = {}
+                    for c in range(width):
+                        a, b = lv[(3, c)], lv[(4, c)]
+                        base = f"col_{c}" if a is None or b is None else f"{a.strip()}_{b.strip()}"
+                        k = seen.get(base, -1) + 1
+                        seen[base] = k
+                        p = _prefix_period(base if k == 0 else f"{base}_{k}")
+                        if p is not None:
+                            found.add(p)
+                    has_row = True
+            else:
+                _, iss, rat = _total_sheets(fc, f.file_id)
+                if iss is None or rat is None:
+                    out[(mart, f.file_id)] = ("missing_sheet", None)
+                    continue
+                grid = _grid(fc[fc.sheet_idx == iss])
+                found = {clean_mm_yy(t) for (r, c), (t, _) in grid.items()
+                         if r == 3 and c >= 1 and t is not None and "." in t} - {None}
+                has_row = True
+            status = "no_periods" if not found else "no_data_row" if not has_row else "ok"
+            out[(mart, f.file_id)] = (status, len(found))
+    return out

@@ -151,8 +151,11 @@ def strict_mm_yy(label):
     return month_end(2000 + int(m.group(2)), int(m.group(1))) if m else None
 
 
-def total_mart(cells, landed, codes, notebook: bool = False) -> dict:
-    """The total mart; ``notebook`` is the comparison run (strict periods, static rates, latest wins)."""
+def total_mart(cells, landed, codes, notebook: bool = False, fan_out: bool = False) -> dict:
+    """The total mart; ``notebook`` is the comparison run (strict periods, static rates, latest wins).
+
+    With ``fan_out`` the rows before the choice among releases: ``{(file_id, col, TYPE): (PERIOD, amount, rate)}``.
+    """
     files = landed[landed.title.apply(lambda t: TOTAL_TITLE in t)]
     series = codes[codes.mart == "total"]
     nat_types, for_types = {2, 4, 5, 6}, {3, 7, 8, 9}
@@ -217,6 +220,8 @@ def total_mart(cells, landed, codes, notebook: bool = False) -> dict:
                     continue
                 rate = rate_nat if t in nat_types else rate_for if t in for_types else None
                 facts.append(((int(f.file_rank), f.file_id, c), period, t, v, rate))
+    if fan_out:
+        return {(order[1], order[2], t): (p, v, rate) for order, p, t, v, rate in facts}
     best = {}
     for order, p, t, v, rate in facts:
         better = order > best[(p, t)][0] if notebook and (p, t) in best else (p, t) not in best or order < best[(p, t)][0]

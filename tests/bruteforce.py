@@ -243,10 +243,12 @@ def _plain(text: str):
     return float(s) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", s) else None
 
 
-def industry_mart(cells, landed, codes, complete_years: bool = True) -> dict:
+def industry_mart(cells, landed, codes, complete_years: bool = True, per_file: bool = False):
+    """The industry mart; ``per_file`` gives ``(file facts, legacy year sums)`` before the choice."""
     files = landed[landed.title.apply(lambda t: INDUSTRY_TITLE in t)]
     labels = {r.label.lower(): int(r.type) for r in codes[(codes.mart == "industry") & codes.label.notna()].itertuples()}
     facts = []
+    legacy = {}
     for f in files.itertuples():
         sheets = cells[(cells.file_id == f.file_id) & (cells.sheet == "Выдано")]
         if sheets.empty:
@@ -270,6 +272,7 @@ def industry_mart(cells, landed, codes, complete_years: bool = True) -> dict:
             seen[base] = k
             names[c] = base if k == 0 else f"{base}_{k}"
         rows = {}
+        every = []
         dropped = False
         for (r, c), (t, n) in sorted(grid.items(), key=lambda kv: (kv[0][1], kv[0][0])):
             if r < 5 or c < 1:
@@ -294,8 +297,15 @@ def industry_mart(cells, landed, codes, complete_years: bool = True) -> dict:
                 dropped = True
                 break
             rows.setdefault((typ, period), (desc, value))
+            every.append((typ, re.sub(r"\s+", " ", label.strip()), period, value))
         if dropped:
             continue
+        groups = {}
+        for typ, lab, p, v in every:
+            groups.setdefault((typ, lab, p.year), []).append((p.month, v))
+        for (typ, lab, y), items in groups.items():
+            if len({m for m, _ in items}) == 12:
+                legacy[(f.file_id, typ, lab, dt.date(y, 12, 31))] = float(sum(Decimal(repr(v)) for _, v in items))
         years = {}
         for (typ, p), (desc, v) in rows.items():
             facts.append(((int(f.file_rank), f.file_id), typ, p, "month", v))
@@ -305,6 +315,8 @@ def industry_mart(cells, landed, codes, complete_years: bool = True) -> dict:
                 continue
             total = float(sum(Decimal(repr(v)) for _, _, v in items))
             facts.append(((int(f.file_rank), f.file_id), typ, dt.date(y, 12, 31), "year", total))
+    if per_file:
+        return {(order[1], typ, p, pt): v for order, typ, p, pt, v in facts}, legacy
     best = {}
     for order, typ, p, pt, v in facts:
         if (typ, p, pt) not in best or order < best[(typ, p, pt)][0]:

@@ -206,7 +206,7 @@ def rewrite_without_repeats(loads_path: str, spark: SparkSession, out_path: str)
     kept = loads.select(*warehouse.LOAD_COLUMNS).join(affected, ["mart", "package_id"], "left_anti")
     out = kept.unionByName(clean)
     out.write.mode("overwrite").partitionBy("mart", "package_id").parquet(out_path)
-    return spark.read.parquet(out_path)
+    return spark.read.schema(out.schema).parquet(out_path).select(*warehouse.LOAD_COLUMNS)
 
 
 def run_report_landing(spark: SparkSession, base: str, landing_dir: str, register_path: str,
@@ -248,3 +248,14 @@ def export_all_years(spark: SparkSession, base: str, out_dir: str, load_date: dt
     for name, build in (("agri", reports.agri_lending_all_years), ("industry", reports.industry_lending_all_years)):
         write_csv(build(spark, base, load_date), f"{out_dir}/{name}")
     return {m: f"{out_dir}/{m}" for m in ("agri", "industry")}
+
+
+def rewrite_cells_without_repeats(spark: SparkSession, base: str, out_path: str) -> DataFrame:
+    """Write the cells table with each (file, sheet, row, col) once, partitioned by file, and read it back.
+
+    Copies from workbooks decoded twice are identical, so keeping any one of them loses nothing.
+    """
+    cells = Inputs(spark, base).sheet_cells
+    deduped = reports.decoded_duplicate_cleanup(spark, base)
+    deduped.write.mode("errorifexists").partitionBy("file_id").parquet(out_path)
+    return spark.read.schema(cells.schema).parquet(out_path).select(*cells.columns)

@@ -128,3 +128,18 @@ def test_all_years_csv(spark, sf0001, tmp_path):
     out = jobs.export_all_years(spark, sf0001, str(tmp_path / "csv"), LOAD)
     back = jobs.read_csv(spark, out["industry"], jobs.MART_SCHEMAS["industry"])
     assert rows_of(back) == rows_of(reports.industry_lending_all_years(spark, sf0001, LOAD))
+
+
+def test_rewrite_cells_without_repeats(spark, sf0001, tmp_path):
+    out = jobs.rewrite_cells_without_repeats(spark, sf0001, str(tmp_path / "cells"))
+    cells = read_table(spark, sf0001, "sheet_cells")
+    key = ["file_id", "sheet_idx", "row", "col"]
+    assert out.count() == cells.select(*key).distinct().count() == out.select(*key).distinct().count()
+    assert rows_of(out.select(*cells.columns)) == rows_of(cells.distinct())
+
+
+def test_rewrite_loads_touches_only_packages_with_repeats(spark, sf0001, tmp_path):
+    out = jobs.rewrite_without_repeats(f"{sf0001}/mart_loads.parquet", spark, str(tmp_path / "loads"))
+    loads = read_table(spark, sf0001, "mart_loads")
+    assert out.count() == warehouse.load_duplicate_cleanup(loads).count()
+    assert out.count() < loads.count()

@@ -514,3 +514,36 @@ def layout_status(cells, landed) -> dict:
             status = "no_periods" if not found else "no_data_row" if not has_row else "ok"
             out[(mart, f.file_id)] = (status, len(found))
     return out
+
+
+def unmatched_labels(cells, landed, codes) -> dict:
+    """``{(mart, label): (n_files, first_rank)}`` of labels that match no series code."""
+    ranks = {r.file_id: int(r.file_rank) for r in landed.itertuples()}
+    seen: dict = {}
+    industry_files = set(landed[landed.title.apply(lambda t: INDUSTRY_TITLE in t)].file_id)
+    known = {r.label.lower() for r in codes[(codes.mart == "industry") & codes.label.notna()].itertuples()}
+    for fid in industry_files:
+        sheets = cells[(cells.file_id == fid) & (cells.sheet == "Выдано")]
+        if sheets.empty:
+            continue
+        sheet = sheets[sheets.sheet_idx == sheets.sheet_idx.min()]
+        for r in sheet[(sheet.row >= 5) & (sheet.col == 0) & (sheet.kind == "text") & sheet.text.notna()].itertuples():
+            desc = re.sub(r"^\d+\.\s*", "", re.sub(r"\s+", " ", r.text.strip()))
+            if desc.lower() not in known:
+                seen.setdefault(("industry", r.text), set()).add(fid)
+    agri_files = landed[landed.title.apply(lambda t: AGRI_TITLE in t and not any(x in t for x in AGRI_EXCLUDES))]
+    agri_known = set(codes[(codes.mart == "agri") & codes.label.notna()].label)
+    for f in agri_files.itertuples():
+        sheets = cells[(cells.file_id == f.file_id) & (cells.sheet == "Выдано")]
+        if sheets.empty:
+            continue
+        sheet = sheets[sheets.sheet_idx == sheets.sheet_idx.min()]
+        width, grid = int(sheet.n_cols.max()), _grid(sheet)
+        lv = _filled(grid, (4, 5, 6), width)
+        for c in range(1, width):
+            if any(lv[(r, c)] is None for r in (4, 5, 6)):
+                continue
+            parts = f"{lv[(4, c)].strip()} | {lv[(5, c)].strip()} {lv[(6, c)].strip()}".split("|")
+            if len(parts) == 2 and parts[1].strip() not in agri_known:
+                seen.setdefault(("agri", parts[1].strip()), set()).add(f.file_id)
+    return {k: (len(v), min(ranks[x] for x in v)) for k, v in seen.items()}

@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sheetfold.llm import line_quality
+from sheetfold.llm import line_quality, packing, token_ids
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: word, symbol and repetition counts, and whether it is kept."""
     return line_quality.judge(_table(spark, folder, "documents")).drop("frequent")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: number and digest of its token ids, and digest of the text decoded from them."""
+    return token_ids.round_trip(_table(spark, folder, "documents"), _vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document: its place in a training sequence of 1024 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetfold.llm import line_quality, packing, token_ids
+from sheetfold.llm import line_quality, near_copies, packing, repeated_passages, token_ids
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +30,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its place in a training sequence of 1024 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its class of near copies and the number of documents it links with."""
+    return near_copies.near_copies(_table(spark, folder, "documents"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per passage of 50 words or more that an earlier document holds too: both places."""
+    return repeated_passages.repeated_passages(_table(spark, folder, "documents"))

@@ -28,20 +28,21 @@ GROUP = 4_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _letters() -> dict[int, int]:
+    """The printable letter that stands for each byte in a byte-level vocabulary."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: str) -> TextEncoder:
-    import os
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-    def encode(parts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-    return TextEncoder(encode)
+    model, letters = Tokenizer.from_str(vocabulary).model, _letters()
+    return TextEncoder(
+        lambda words: [[t.id for t in model.tokenize(w.encode().decode("latin-1").translate(letters))] for w in words]
+    )
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:

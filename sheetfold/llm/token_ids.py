@@ -13,10 +13,11 @@ import base64
 import hashlib
 import heapq
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ SPLIT = regex.compile(
 _TWO_SPACES = re.compile(r"\s\s")
 _BYTES = [bytes([b]) for b in range(256)]
 _BLOCK_CHARS = 1 << 20
-_CACHED = 400_000
+_CACHED = 600_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -91,36 +92,33 @@ def merge_replay(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]
 
 
 class TextEncoder:
-    """Encodes texts as packed little-endian 32-bit ids, asking ``encode`` only for parts not seen lately.
+    """Encodes texts as packed little-endian 32-bit ids, asking ``encode`` only for words not seen lately.
 
-    Where no two white-space characters meet, each space begins a new match of the split pattern,
-    so the parts between spaces can be encoded alone and remembered. Other texts are split by the
-    pattern itself.
+    A word is a match of the split pattern. Where no two white-space characters meet, each space
+    begins a new word, so the parts between spaces are remembered too, whole and without splitting.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self.encode = encode
-        self.plain: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}  # by the part without its leading space
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}  # by the part without its leading space
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         rest = iter(texts)
         while block := list(_block(rest)):
-            parts = [SPLIT.findall(t) if _TWO_SPACES.search(t) else t.split(" ") for t in block]
-            plain = [_TWO_SPACES.search(t) is not None for t in block]
-            self._learn(self.plain, "", {w for p, alone in zip(parts, plain, strict=True) for w in (p if alone else p[:1])})
-            self._learn(self.spaced, " ", set().union(*(islice(p, 1, None) for p, alone in zip(parts, plain, strict=True) if not alone)))
-            for p, alone in zip(parts, plain, strict=True):
-                if alone:
-                    yield b"".join(map(self.plain.__getitem__, p))
-                else:
-                    yield self.plain[p[0]] + b"".join(map(self.spaced.__getitem__, islice(p, 1, None)))
-
-    def _learn(self, known: dict[str, bytes], before: str, parts: set[str]) -> None:
-        if len(known) > _CACHED:
-            known.clear()
-        new = list(parts.difference(known))
-        known.update(zip(new, self.encode([before + x for x in new]), strict=True))
+            if max(len(self.words), len(self.parts)) > _CACHED:
+                self.words.clear()
+                self.parts.clear()
+            split = [([t], []) if _TWO_SPACES.search(t) else (t.split(" ", 1)[:1], t.split(" ")[1:]) for t in block]
+            heads = [SPLIT.findall(head) for (head,), _ in split]
+            parts = list(set().union(*(tail for _, tail in split)).difference(self.parts))
+            matches = [SPLIT.findall(" " + part) for part in parts]
+            new = list(set(chain.from_iterable(chain(heads, matches))).difference(self.words))
+            self.words.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new)), strict=True))
+            word, part = self.words.__getitem__, self.parts.__getitem__
+            self.parts.update(zip(parts, (b"".join(map(word, m)) for m in matches), strict=True))
+            for head, (_, tail) in zip(heads, split, strict=True):
+                yield b"".join(chain(map(word, head), map(part, tail)))
 
 
 def _block(texts: Iterator[str]) -> Iterator[str]:
@@ -140,14 +138,7 @@ def _replay_encoder(lines: bytes) -> tuple[TextEncoder, list[bytes]]:
     for token, rank in ranks.items():
         tokens[rank] = token
 
-    def encode(parts: list[str]) -> list[bytes]:
-        matches = [SPLIT.findall(part) for part in parts]
-        words = list({w for m in matches for w in m})
-        ids = merge_replay([w.encode() for w in words], ranks)
-        packed = {w: np.array(i, "<u4").tobytes() for w, i in zip(words, ids, strict=True)}
-        return [b"".join([packed[w] for w in m]) for m in matches]
-
-    return TextEncoder(encode), tokens
+    return TextEncoder(lambda words: merge_replay([w.encode() for w in words], ranks)), tokens
 
 
 def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetfold.llm import line_quality, near_copies, packing, repeated_passages, token_ids
+from sheetfold.llm import line_quality, near_copies, packing, repeated_passages, token_ids, vector_links
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,8 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per passage of 50 words or more that an earlier document holds too: both places."""
     return repeated_passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: the number of near-duplicates of its label and the component that links form."""
+    return vector_links.vector_links(_table(spark, folder, "embeddings"))

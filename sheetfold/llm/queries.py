@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetfold.llm import line_quality, near_copies, packing, repeated_passages, token_ids, vector_links
+from sheetfold.llm import (
+    line_quality,
+    near_copies,
+    packing,
+    pseudonyms,
+    repeated_passages,
+    token_ids,
+    toxicity,
+    vector_links,
+)
+
+KEY_SETTING = "spark.sheetfold.pseudonymKey"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +56,17 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector: the number of near-duplicates of its label and the component that links form."""
     return vector_links.vector_links(_table(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic, learned from the labelled documents that are not held out."""
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its text with personal values replaced. The key is the session's ``KEY_SETTING``.
+
+    Without the setting a public key is used, which gives stable results but protects nothing.
+    """
+    key = spark.conf.get(KEY_SETTING, "public test key")
+    return pseudonyms.pseudonymise(_table(spark, folder, "documents"), key).select("doc_id", "text", "n_values")

@@ -23,26 +23,25 @@ def component_ids(links: DataFrame) -> DataFrame:
 
     Randomised contraction: each round replaces every id by the first of its neighbours in an order
     that changes with the round, and drops the links that fall together. The number of links
-    shrinks by a constant factor, so rounds grow with the logarithm of the input.
+    shrinks by a constant factor, so rounds grow with the logarithm of the input. The first round
+    uses the ids themselves, which ends the search at once where links lead to a smallest member.
+    Only the links of each round are stored; the replacements follow from them.
     """
     links = links.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a != b")
-    links = saved(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = saved(links)
     steps: list[DataFrame] = []
-    while not links.isEmpty():
-        # The first round uses the ids themselves: links to a smallest member fall together at once.
-        order = (lambda c: F.struct(F.lit(0).alias("o"), c.alias("id"))) if not steps else (
-            lambda c, salt=len(steps): F.struct(F.xxhash64(c, F.lit(salt)).alias("o"), c.alias("id"))
-        )
+    while not steps or not links.isEmpty():
+        salt = len(steps)
+
+        def order(c, salt=salt):
+            return F.struct((F.xxhash64(c, F.lit(salt)) if salt else F.lit(0)).alias("o"), c.alias("id"))
+
         both = links.union(links.select("b", "a"))
-        first = both.groupBy("a").agg(F.min(order(F.col("b"))).alias("near"))
-        step = saved(first.select(F.col("a").alias("id"), F.least("near", order(F.col("a")))["id"].alias("to")))
+        near = both.groupBy("a").agg(F.min(order(F.col("b"))).alias("near"))
+        step = near.select(F.col("a").alias("id"), F.least("near", order(F.col("a")))["id"].alias("to"))
         steps.append(step)
-        moved = links.join(step.toDF("a", "x"), "a").join(step.toDF("b", "y"), "b")
-        links = saved(
-            moved.filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        )
-    if not steps:
-        return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+        moved = links.join(step.toDF("a", "x"), "a").join(step.toDF("b", "y"), "b").filter("x != y")
+        links = saved(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     found = steps[0]
     for step in steps[1:]:
         found = found.join(step.toDF("to", "next"), "to", "left").select("id", F.coalesce("next", "to").alias("to"))
@@ -72,8 +71,8 @@ def cells(members: DataFrame, group: str, weight: str, limit: int) -> DataFrame:
 
 
 def by_cell(rows: DataFrame, key: str = "cell") -> DataFrame:
-    """Rows of one key in one partition, one after the other."""
-    return rows.repartition(key).sortWithinPartitions(key)
+    """Rows of one key in one partition, one after the other, by id."""
+    return rows.repartition(key).sortWithinPartitions(key, "id")
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: int = 0) -> Iterator[pa.Table]:

@@ -10,9 +10,13 @@ Everything is a DataFrame expression. Null or empty texts have no words and fail
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetfold.llm.components import saved
+
 SPACE = r"\x20\x09-\x0D"
 WINDOW = 5
 
@@ -21,19 +25,43 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, f"[{SPACE}]+"), lambda w: w != "")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, wherever the optimizer moves the expression."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _windows(hashes: Column) -> Column:
     """A hash for each run of five words."""
     windows = F.transform(hashes, lambda h, i: F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, WINDOW))))
     return F.slice(windows, 1, F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0)))
 
 
-def _repeated_places(ordered: Column) -> Column:
-    """Start of every window that is found twice or more, in text order; ``ordered`` sorts windows by hash."""
+def _covered(ordered: Column) -> Column:
+    """Words under the windows that are found twice or more; ``ordered`` sorts (hash, place) of all windows."""
     before = F.concat(F.array(F.lit(None)), ordered)
     after = F.slice(ordered, 2, F.size(ordered))
     zipped = F.arrays_zip(ordered.alias("a"), before.alias("b"), after.alias("c"))
-    twice = F.filter(zipped, lambda x: x["a"]["h"].eqNullSafe(x["b"]["h"]) | x["a"]["h"].eqNullSafe(x["c"]["h"]))
-    return F.sort_array(F.transform(F.filter(twice, lambda x: x["a"].isNotNull()), lambda x: x["a"]["i"]))
+    twice = F.filter(
+        zipped, lambda x: x["a"].isNotNull() & (x["a"]["h"].eqNullSafe(x["b"]["h"]) | x["a"]["h"].eqNullSafe(x["c"]["h"]))
+    )
+    # In text order, each window adds the words up to the next one, at most five.
+    return F.aggregate(
+        F.sort_array(F.transform(twice, lambda x: x["a"]["i"])),
+        F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("n")),
+        lambda s, i: F.struct(i.alias("last"), (s["n"] + F.least(i - s["last"], F.lit(WINDOW))).alias("n")),
+        lambda s: s["n"],
+    )
+
+
+def _repeated_words(words: Column) -> Column:
+    """Words inside the 5-word windows that a text holds twice or more, the first time included."""
+
+    def count(windows: Column) -> Column:
+        placed = F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+        return F.when(repeats, _with(F.sort_array(placed), _covered)).otherwise(0)
+
+    return _with(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: _with(_windows(hashes), count))
 
 
 def text_statistics(docs: DataFrame, max_repeated_percent: int = 20, min_words: int = 10) -> DataFrame:
@@ -41,41 +69,18 @@ def text_statistics(docs: DataFrame, max_repeated_percent: int = 20, min_words:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
     counted = (
-        docs.select("doc_id", text.alias("text"))
-        .select("doc_id", "text", _words(F.col("text")).alias("words"), lines.alias("lines"))
+        docs.select("doc_id", text.alias("text"), _words(text).alias("words"), lines.alias("lines"))
         .select(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             F.aggregate("words", F.lit(0), lambda a, w: a + F.length(w)).cast("long").alias("word_chars"),
             F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
+            _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         )
-        .withColumn("windows", _windows(F.col("hashes")))
-        .withColumn(
-            "ordered",
-            F.when(
-                F.size(F.array_distinct("windows")) < F.size("windows"),
-                F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
-            ),
-        )
-        .withColumn("places", _repeated_places(F.col("ordered")))
-    )
-    # Words under the repeated windows: each window adds the words up to the next one, at most five.
-    covered = F.aggregate(
-        "places",
-        F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("n")),
-        lambda s, i: F.struct(i.alias("last"), (s["n"] + F.least(i - s["last"], F.lit(WINDOW))).alias("n")),
-        lambda s: s["n"],
-    )
-    repeated = F.coalesce(covered, F.lit(0))
-    return counted.withColumn("n_repeat_words", repeated.cast("long")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (
-            (F.col("n_words") < min_words)
-            | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-        ).alias("base_failed"),
     )
+    too_repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
+    return counted.withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
 
 
 def _normalised(line: Column) -> Column:
@@ -143,7 +148,7 @@ def judge(docs: DataFrame, max_docs: int = 50, min_left: float = 0.3, min_words:
 
 def keep_good(docs: DataFrame, **limits) -> DataFrame:
     """The kept documents with their frequent lines removed from the text and ``n_chars`` counted anew."""
-    verdicts = judge(docs, **limits).filter("kept").select(F.col("doc_id").alias("_id"), F.col("frequent").alias("_lines"))
+    verdicts = saved(judge(docs, **limits).select("doc_id", "kept", "frequent")).filter("kept").select(F.col("doc_id").alias("_id"), F.col("frequent").alias("_lines"))
     kept = docs.join(verdicts, docs["doc_id"] == verdicts["_id"])
     lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", F.xxhash64(_normalised(x))))
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))

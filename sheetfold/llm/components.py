@@ -28,7 +28,7 @@ def component_ids(links: DataFrame) -> DataFrame:
     Only the links of each round are stored; the replacements follow from them.
     """
     links = links.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a != b")
-    links = saved(links)
+    links = saved(links.distinct())
     steps: list[DataFrame] = []
     while not steps or not links.isEmpty():
         salt = len(steps)

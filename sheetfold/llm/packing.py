@@ -13,54 +13,56 @@ handful of sequences with a gap, so all groups together need about 0.2 % more th
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from sheetfold.llm.token_ids import TextEncoder
+from sheetfold.llm.token_ids import SPLIT
 
 GROUP = 4_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def _letters() -> dict[int, int]:
-    """The printable letter that stands for each byte in a byte-level vocabulary."""
+def _letters() -> dict[str, int]:
+    """The byte that each printable letter of a byte-level vocabulary stands for."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
-    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> TextEncoder:
-    from tokenizers import Tokenizer
-
-    model, letters = Tokenizer.from_str(vocabulary).model, _letters()
-    return TextEncoder(
-        lambda words: [[t.id for t in model.tokenize(w.encode().decode("latin-1").translate(letters))] for w in words]
-    )
+def _encoding(vocabulary: str) -> tiktoken.Encoding:
+    """Encodes by the ids of a byte-level BPE vocabulary, in which an earlier merge has a smaller id."""
+    letters = _letters()
+    tokens = Tokenizer.from_str(vocabulary).get_vocab(with_added_tokens=False)
+    ranks = {bytes(map(letters.__getitem__, token)): i for token, i in tokens.items() if letters.keys() >= set(token)}
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length and CRC-32 of the packed ids."""
     with open(vocabulary, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(content.value)
+        encode = _encoding(content.value).encode_ordinary
         for batch in batches:
             rows = []
-            for doc_id, packed in zip(batch.column(0).to_pylist(), encoder(batch.column(1).to_pylist()), strict=True):
-                packed += end
-                n = len(packed) // 4
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                packed = array("I", encode(text.as_py()))
+                packed.append(end_id)
+                n = len(packed)
                 bounds = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(packed[4 * a : 4 * b])))
+                    rows.append((doc_id, piece, a, b - a, zlib.crc32(packed[a:b])))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]

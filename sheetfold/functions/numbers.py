@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-SUM_TYPE = "decimal(38,8)"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+SUM_TYPE = "decimal(38,15)"
 
 
 def plain_decimal(c: Column, outer_space: bool = False) -> Column:
@@ -43,6 +43,9 @@ def nan_to_null(c: Column) -> Column:
 def number_text(num: Column) -> Column:
     """A number as text, the shortest form with at least one fractional digit (``7.0``, ``100.5``)."""
     whole = (num == F.floor(num)) & (F.abs(num) < F.lit(1e16))
-    return F.when(whole, F.concat(num.cast("decimal(20,0)").cast("string"), F.lit(".0"))).otherwise(
-        num.cast("string")
+    plain = F.regexp_replace(num.cast("string").try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    return (
+        F.when(whole, F.concat(num.cast("decimal(20,0)").cast("string"), F.lit(".0")))
+        .when(num.cast("string").contains("E") & (F.abs(num) > 1e-15), F.coalesce(plain, num.cast("string")))
+        .otherwise(num.cast("string"))
     )

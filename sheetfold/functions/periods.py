@@ -19,7 +19,7 @@ from sheetfold.layouts import MONTHS
 
 NAMED = r"(?U)за\s(\w+)\s(\d{4})"
 PREFIX = r"^([0-9]{2})\.([0-9]{2})(?![0-9])"
-MONTH_DOT_YEAR = r"^([0-9]+)\.([0-9]{2})$"
+MONTH_DOT_YEAR = r"^([0-9]+)\.([0-9]{2})\z"
 MODES = ("named", "prefix", "clean", "strict")
 
 

@@ -17,6 +17,7 @@ from sheetfold.operators.facts import default_load_date
 from sheetfold.plans import agri, industry, total, warehouse
 from sheetfold.sinks.files import read_csv, read_snapshot, write_csv, write_snapshot
 from sheetfold.sinks.staging import stage
+from sheetfold.sinks.storage import exists
 from sheetfold.sinks.warehouse import append_rows, max_package_id, split_rejects, write_package
 from sheetfold.session import scratch_dir
 from sheetfold.sources.tables import Inputs
@@ -128,7 +129,7 @@ def monthly_refresh(spark: SparkSession, base: str, warehouse_dir: str | None =
         try:
             results.append(run_load(spark, base, mart, warehouse_dir, load_date))
         except Exception as exc:
-            results.append(LoadResult(mart, "failed", None, 0, 0, 0, f"{type(exc).__name__}: {exc}"[:500]))
+            results.append(LoadResult(mart, "failed", None, 0, 0, 0, f"{type(exc).__name__}: {exc}"))
     schema = ("mart string, status string, package_id bigint, n_loaded bigint, n_rejected bigint, "
               "n_skipped_files bigint, message string")
     return spark.createDataFrame([tuple(asdict(r).values()) for r in results], schema)
@@ -181,9 +182,9 @@ def run_warehouse_upsert(spark: SparkSession, base: str, state_root: str, load_d
     exists), so rerunning after a stop recomputes the same state.
     """
     from sheetfold.operators.changes import upsert
-    from sheetfold.sinks.files import versions
+    from sheetfold.sinks.storage import versions
 
-    vs = versions(state_root)
+    vs = versions(spark, state_root)
     if vs:
         base_rows = spark.read.parquet(f"{state_root}/v={vs[-1]}").drop("source")
     else:
@@ -214,8 +215,8 @@ def run_report_landing(spark: SparkSession, base: str, landing_dir: str, registe
     """Land new report bodies under dated file names and append them to the landed register.
 
     Files already in ``landed_files`` or in the register at ``register_path`` are not landed again,
-    so a rerun after a stop lands nothing twice and loses nothing. Skipped links are returned
-    with their reason.
+    so a rerun after a stop lands nothing twice and loses nothing. Skipped links are appended with
+    their reason to a log beside the register, ``<register_path>-skipped``.
     """
     from sheetfold.plans import discovery
     from sheetfold.sinks.landing import dated, write_bodies
@@ -223,10 +224,8 @@ def run_report_landing(spark: SparkSession, base: str, landing_dir: str, registe
     t = Inputs(spark, base)
     landed_at = landed_at or default_load_date()
     held = t.landed_files.select("file_id")
-    try:
+    if exists(spark, register_path):
         held = held.unionByName(spark.read.parquet(register_path).select("file_id"))
-    except Exception:
-        pass
     fresh = discovery.report_landing(t.rubric_pages, t.fetched_docs, held)
     staged = stage(
         fresh.join(t.fetched_docs.select("doc_id", "body"), "doc_id").withColumn(
@@ -235,11 +234,12 @@ def run_report_landing(spark: SparkSession, base: str, landing_dir: str, registe
         "landing",
     )
     written = stage(write_bodies(staged, landing_dir), "landing-written")
-    register = staged.join(written.select("file_id", "n_bytes"), "file_id").select(
-        "file_id", "url", "doc_id", "file_name", F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "n_bytes"
+    register = staged.join(written.select("file_id", "path", "n_bytes"), "file_id").select(
+        "file_id", "url", "doc_id", "file_name", F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "path", "n_bytes"
     )
     append_rows(register, register_path)
-    skipped = discovery.skipped_links(t.rubric_pages, t.fetched_docs)
+    skipped = stage(discovery.skipped_links(t.rubric_pages, t.fetched_docs), "landing-skipped")
+    append_rows(skipped.withColumn("logged_at", F.lit(landed_at).cast("timestamp_ntz")), f"{register_path.rstrip('/')}-skipped")
     return {"landed": written.count(), "skipped": skipped.count()}
 
 

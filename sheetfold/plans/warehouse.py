@@ -123,9 +123,10 @@ def year_row_audit(loads: DataFrame) -> DataFrame:
         "mart", "package_id", F.col("type").alias("TYPE"), F.col("period").alias("PERIOD"), F.col("amount").alias("stored")
     )
     computed = complete_year_rollup(loads).withColumnRenamed("amount", "computed")
-    both = stored.join(computed, ["mart", "package_id", "TYPE", "PERIOD"], "full")
-    has_s = F.col("stored").isNotNull()
-    has_c = F.col("computed").isNotNull()
+    both = stored.withColumn("has_stored", F.lit(True)).join(
+        computed.withColumn("has_computed", F.lit(True)), ["mart", "package_id", "TYPE", "PERIOD"], "full"
+    )
+    has_s, has_c = F.col("has_stored").isNotNull(), F.col("has_computed").isNotNull()
     status = (
         F.when(has_s & has_c & _within(F.col("stored"), F.col("computed")), F.lit("ok"))
         .when(has_s & has_c, F.lit("mismatch"))

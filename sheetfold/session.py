@@ -32,10 +32,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage and is always read from the session.
-    Only when it is unset (a local test session) a fresh folder is created and recorded.
+    Only in a local session without it a fresh folder is created and recorded.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="sheetfold-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)

@@ -1,84 +1,51 @@
 """CSV exports and versioned snapshots.
 
-CSV folders carry a header row and are read back with an explicit schema, so a round trip
-returns the same rows and values. A snapshot is never overwritten in place: each run writes a
-new version folder and readers take the highest complete one, so the running plan never reads
-a folder it is replacing.
+CSV folders carry a header row and are read back with an explicit schema, so a round trip returns
+the same rows and values: outer spaces, line breaks, empty texts, nulls and fractions of a second
+are kept. A snapshot is never overwritten in place: each run writes a new version folder and readers
+take the highest complete one, so the running plan never reads a folder it is replacing.
 """
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
-VERSION = re.compile(r"^v=(\d+)$")
+from sheetfold.sinks.storage import sizes, versions
+
+CSV_OPTIONS = {
+    "header": True,
+    "encoding": "UTF-8",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "nullValue": "\\N",
+    "emptyValue": "",
+}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV with a header; nulls as empty fields; UTF-8."""
-    (
-        df.write.mode(mode)
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("timestampNTZFormat", TS_FORMAT)
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    """CSV with a header in UTF-8; nulls as ``\\N``, texts in quotes."""
+    df.write.mode(mode).options(quoteAll=True, **CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A CSV folder written by :func:`write_csv`, read with the given schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("timestampNTZFormat", TS_FORMAT)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-
-
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[5:]
-    return path if "://" not in path else None
-
-
-def versions(path: str) -> list[int]:
-    """Version numbers present under a snapshot root on a local or mounted filesystem."""
-    local = _local_path(path)
-    if local is None or not os.path.isdir(local):
-        return []
-    out = []
-    for name in os.listdir(local):
-        m = VERSION.match(name)
-        if m and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    return spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **CSV_OPTIONS).csv(path)
 
 
 def read_snapshot(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
     """The latest snapshot version; missing, empty or header-only snapshots give no rows."""
-    vs = versions(root)
-    empty = spark.createDataFrame([], schema)
-    if not vs:
-        return empty
-    path = f"{root.rstrip('/')}/v={vs[-1]}"
-    local = _local_path(path)
-    if local is not None and not any(
-        os.path.getsize(os.path.join(local, f)) > 0 for f in os.listdir(local) if f.endswith(".csv")
-    ):
-        return empty
-    return read_csv(spark, path, schema)
+    found = versions(spark, root)
+    path = f"{root.rstrip('/')}/v={found[-1]}" if found else None
+    if path and any(n for name, n in sizes(spark, path).items() if name.endswith(".csv")):
+        return read_csv(spark, path, schema)
+    return spark.createDataFrame([], schema)
 
 
 def write_snapshot(df: DataFrame, root: str) -> str:
     """Write the full current result as the next snapshot version and return its folder."""
-    vs = versions(root)
-    path = f"{root.rstrip('/')}/v={(vs[-1] + 1) if vs else 1}"
+    path = f"{root.rstrip('/')}/v={max(versions(df.sparkSession, root), default=0) + 1}"
     write_csv(df, path)
     return path

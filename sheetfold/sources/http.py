@@ -47,7 +47,7 @@ def _fetch_batches(fetcher: Fetcher, timeout: float):
                     status, ct, cd, body = fetcher(url, timeout)
                     rows.append((url, at, status, ct, cd, body, None))
                 except Exception as exc:
-                    rows.append((url, at, None, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+                    rows.append((url, at, None, None, None, None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(rows, columns=cols)
 
     return run

@@ -8,25 +8,16 @@ or gaps, and the streaming checkpoint decides which batches still need to run.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _committed(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
-    out = []
-    for name in os.listdir(root):
-        if name.startswith("v=") and os.path.exists(os.path.join(root, name, "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+from sheetfold.sinks.storage import versions
 
 
 def read_state(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The latest committed version, or an empty table."""
-    vs = _committed(root)
+    vs = versions(spark, root)
     if not vs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/v={vs[-1]}")
@@ -41,7 +32,7 @@ def upsert_batches(root: str, keys: Sequence[str], schema: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = [v for v in _committed(root) if v < batch_id]
+        prior = [v for v in versions(spark, root) if v < batch_id]
         if prior:
             old = spark.read.schema(schema).parquet(f"{root}/v={prior[-1]}")
         else:

@@ -2,13 +2,16 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from sheetfold import reports
 from sheetfold.plans import jobs, warehouse
-from sheetfold.sinks.warehouse import write_package
+from sheetfold.sinks.files import read_csv, read_snapshot, write_csv, write_snapshot
+from sheetfold.sinks.landing import write_bodies
+from sheetfold.sinks.warehouse import max_package_id, write_package
 from sheetfold.sources.tables import read_table
 from sheetfold.streaming import jobs as streaming
 from tests.helpers import rows_of
@@ -109,16 +112,16 @@ def test_streaming_order_does_not_matter(spark, sf0001, tmp_path):
 def test_monthly_refresh_runs_each_mart(spark, sf0001, tmp_path):
     out = jobs.monthly_refresh(spark, sf0001, str(tmp_path / "dwh"), LOAD).collect()
     assert [r.mart for r in out] == ["agri", "industry", "total"]
-    assert all(r.status in ("loaded", "skipped", "failed") for r in out)
+    assert [r.status for r in out] == ["loaded"] * 3
 
 
 def test_landing_is_idempotent(spark, sf001, tmp_path):
     landing, register = str(tmp_path / "landing"), str(tmp_path / "register")
     first = jobs.run_report_landing(spark, sf001, landing, register, LOAD)
-    files = sorted(os.listdir(landing))
+    files = sorted(p.name for p in Path(landing).rglob("*.*"))
     second = jobs.run_report_landing(spark, sf001, landing, register, LOAD)
     assert first["landed"] == len(files) and second["landed"] == 0
-    assert sorted(os.listdir(landing)) == files
+    assert sorted(p.name for p in Path(landing).rglob("*.*")) == files
     reg = spark.read.parquet(register)
     assert reg.count() == len(files) == reg.select("file_id").distinct().count()
     assert all(name.endswith("_20270101.xlsx") for name in files)
@@ -143,3 +146,39 @@ def test_rewrite_loads_touches_only_packages_with_repeats(spark, sf0001, tmp_pat
     loads = read_table(spark, sf0001, "mart_loads")
     assert out.count() == warehouse.load_duplicate_cleanup(loads).count()
     assert out.count() < loads.count()
+
+
+def test_reports_with_one_file_name_all_land(spark, tmp_path):
+    rows = [("1", "report.xlsx", b"first"), ("2", "report.xlsx", b"other"), ("3", "report.xlsx", b"longer body")]
+    bodies = spark.createDataFrame(rows, "file_id string, file_name string, body binary")
+    folder = f"file://{tmp_path}/landing"
+    first = write_bodies(bodies, folder).collect()
+    assert {Path(r.path).read_bytes() for r in first} == {body for _, _, body in rows} and all(r.written for r in first)
+    assert not any(r.written for r in write_bodies(bodies, folder).collect())
+    changed = spark.createDataFrame([("1", "report.xlsx", b"fir5t")], bodies.schema)
+    assert write_bodies(changed, folder).first().path != first[0].path
+    assert not write_bodies(changed, folder).first().written
+
+
+def test_csv_keeps_spaces_line_breaks_empty_texts_and_fractions(spark, tmp_path):
+    rows = [(1, " a ", dt.datetime(2024, 1, 2, 3, 4, 5, 678901)), (2, "", None), (3, None, None), (4, 'two\nlines, "quoted" \\ end', None)]
+    given = spark.createDataFrame(rows, "id int, text string, at timestamp_ntz")
+    write_csv(given, str(tmp_path / "csv"))
+    assert rows_of(read_csv(spark, str(tmp_path / "csv"), given.schema)) == rows_of(given)
+
+
+def test_an_unreadable_target_is_not_an_empty_one(spark, tmp_path):
+    assert max_package_id(spark, str(tmp_path / "absent")) == 0
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    (broken / "part-0.parquet").write_bytes(b"not parquet")
+    with pytest.raises(Exception, match="part-0"):
+        max_package_id(spark, str(broken))
+
+
+def test_snapshots_and_states_on_a_storage_address(spark, sf0001, tmp_path):
+    rows = spark.range(3)
+    assert [write_snapshot(rows, f"file://{tmp_path}/snap")[-3:] for _ in range(2)] == ["v=1", "v=2"]
+    assert read_snapshot(spark, f"file://{tmp_path}/snap", rows.schema).count() == 3
+    state = streaming.streaming_latest_values(spark, f"{sf0001}/mart_loads.parque[t]", state_root=f"file://{tmp_path}/state")
+    assert state.count() == reports.latest_values_by_key(spark, sf0001).count() > 0

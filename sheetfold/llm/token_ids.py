@@ -14,7 +14,6 @@ import hashlib
 import heapq
 import re
 from array import array
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -33,7 +32,7 @@ SPLIT = regex.compile(
 _TWO_SPACES = re.compile(r"\s\s")
 _BYTES = [bytes([b]) for b in range(256)]
 _BLOCK_CHARS = 1 << 20
-_CACHED = 600_000
+_CACHED_WORDS, _CACHED_PARTS = 1_500_000, 600_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -41,54 +40,76 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
 
 
-def merge_replay(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """Token ids of every word, by replaying the merges over all words at once in rank order."""
-    symbols = [_BYTES[b] for word in words for b in word]
-    following, previous = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-    starts, at = [], 0
-    for word in words:
-        starts.append(at)
-        if word:
-            previous[at] = -1
-            at += len(word)
-            following[at - 1] = -1
-    index: dict[int, list[int]] = defaultdict(list)
-    for left, right in enumerate(following):
-        if right >= 0 and (rank := ranks.get(symbols[left] + symbols[right])) is not None:
-            index[rank].append(left)
-    queue = list(index)
-    heapq.heapify(queue)
+def _byte_pairs(ranks: dict[bytes, int]) -> np.ndarray:
+    """Rank of every pair of bytes, by 256 times the first plus the second; -1 where none merges them."""
+    return np.array([ranks.get(a + b, -1) for a in _BYTES for b in _BYTES])
+
+
+def _first_places(data: bytes, ends: np.ndarray, pairs: np.ndarray) -> dict[int, list[int]]:
+    """Places of the mergeable byte pairs, by rank; no pair reaches over the end of a word."""
+    codes = np.frombuffer(data, np.uint8).astype(np.int64)
+    found = np.append(pairs[codes[:-1] * 256 + codes[1:]], -1)
+    found[ends - 1] = -1
+    places = np.flatnonzero(found >= 0)
+    places = places[np.argsort(found[places], kind="stable")]
+    kinds, starts = np.unique(found[places], return_index=True)
+    return dict(zip(kinds.tolist(), (x.tolist() for x in np.split(places, starts[1:])), strict=False))
+
+
+def merge_replay(words: list[bytes], ranks: dict[bytes, int], tokens: list[bytes], pairs: np.ndarray) -> list[list[int]]:
+    """Token ids of every word, by replaying the merges over all words at once in rank order.
+
+    ``tokens`` lists the bytes of each rank and ``pairs`` the ranks of byte pairs. Words are not empty.
+    """
+    if not words:
+        return []
+    data = b"".join(words)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    symbols: list[bytes | None] = list(map(_BYTES.__getitem__, data))
+    following, previous = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
+    following[ends - 1], previous[0], previous[ends[:-1]] = -1, -1, -1
+    following, previous = following.tolist(), previous.tolist()
+    index = _first_places(data, ends, pairs)
+    queue = sorted(index)
+    rank_of, push = ranks.get, heapq.heappush
     while queue:
         rank = heapq.heappop(queue)
-        places = sorted(index.pop(rank))
+        places, merged = index.pop(rank), tokens[rank]
+        places.sort()
         for done, left in enumerate(places, 1):
             right = following[left]
-            if right < 0 or symbols[left] is None or ranks.get(merged := symbols[left] + symbols[right]) != rank:
+            first = symbols[left]
+            if right < 0 or first is None or first + symbols[right] != merged:
                 continue  # an earlier merge has taken one of the two
             symbols[left], symbols[right] = merged, None
             after = following[left] = following[right]
+            before = previous[left]
+            lowest = rank
             if after >= 0:
                 previous[after] = left
-            lowest = rank
-            for a, b in ((previous[left], left), (left, after)):
-                if a >= 0 and b >= 0 and (new := ranks.get(symbols[a] + symbols[b])) is not None:
-                    if new not in index:
-                        heapq.heappush(queue, new)
-                    index[new].append(a)
+                if (new := rank_of(merged + symbols[after])) is not None:
+                    if new in index:
+                        index[new].append(left)
+                    else:
+                        index[new] = [left]
+                        push(queue, new)
                     lowest = min(lowest, new)
+            if before >= 0 and (new := rank_of(symbols[before] + merged)) is not None:
+                if new in index:
+                    index[new].append(before)
+                else:
+                    index[new] = [before]
+                    push(queue, new)
+                lowest = min(lowest, new)
             if lowest < rank and done < len(places):  # a better merge comes first
                 if rank not in index:
-                    heapq.heappush(queue, rank)
-                index[rank].extend(places[done:])
+                    push(queue, rank)
+                index.setdefault(rank, []).extend(places[done:])
                 break
-    out = []
-    for word, at in zip(words, starts, strict=True):
-        ids = []
-        while word and at >= 0:
-            ids.append(ranks[symbols[at]])
-            at = following[at]
-        out.append(ids)
-    return out
+    ids = [ranks[x] for x in symbols if x is not None]
+    counts = np.add.reduceat(np.fromiter((x is not None for x in symbols), np.int64, len(symbols)), ends - [len(w) for w in words])
+    stops = np.cumsum(counts).tolist()
+    return [ids[a:b] for a, b in zip([0, *stops], stops, strict=False)]
 
 
 class TextEncoder:
@@ -106,18 +127,19 @@ class TextEncoder:
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         rest = iter(texts)
         while block := list(_block(rest)):
-            if max(len(self.words), len(self.parts)) > _CACHED:
+            if len(self.words) > _CACHED_WORDS:
                 self.words.clear()
+            if len(self.parts) > _CACHED_PARTS:
                 self.parts.clear()
-            split = [([t], []) if _TWO_SPACES.search(t) else (t.split(" ", 1)[:1], t.split(" ")[1:]) for t in block]
-            heads = [SPLIT.findall(head) for (head,), _ in split]
-            parts = list(set().union(*(tail for _, tail in split)).difference(self.parts))
+            tails = [[t] if _TWO_SPACES.search(t) else t.split(" ") for t in block]
+            heads = [SPLIT.findall(tail.pop(0)) for tail in tails]
+            parts = list(set().union(*tails).difference(self.parts))
             matches = [SPLIT.findall(" " + part) for part in parts]
             new = list(set(chain.from_iterable(chain(heads, matches))).difference(self.words))
             self.words.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new)), strict=True))
             word, part = self.words.__getitem__, self.parts.__getitem__
             self.parts.update(zip(parts, (b"".join(map(word, m)) for m in matches), strict=True))
-            for head, (_, tail) in zip(heads, split, strict=True):
+            for head, tail in zip(heads, tails, strict=True):
                 yield b"".join(chain(map(word, head), map(part, tail)))
 
 
@@ -138,7 +160,8 @@ def _replay_encoder(lines: bytes) -> tuple[TextEncoder, list[bytes]]:
     for token, rank in ranks.items():
         tokens[rank] = token
 
-    return TextEncoder(lambda words: merge_replay([w.encode() for w in words], ranks)), tokens
+    pairs = _byte_pairs(ranks)
+    return TextEncoder(lambda words: merge_replay([w.encode() for w in words], ranks, tokens, pairs)), tokens
 
 
 def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -181,8 +181,8 @@ def package_revisions(loads: DataFrame) -> DataFrame:
     )
 
 
-def load_validation(loads: DataFrame, codes: DataFrame) -> DataFrame:
-    """Rows breaking a mart constraint, one per distinct row and reason, with its number of copies."""
+def row_faults(loads: DataFrame, codes: DataFrame) -> DataFrame:
+    """Distinct rows with their number of copies ``n`` and the ``faults`` found in them."""
     known = codes.select("mart", "type").distinct().withColumn("known", F.lit(True))
     rows = loads.groupBy(*LOAD_COLUMNS).agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(known), ["mart", "type"], "left")
     p = F.col("period")
@@ -192,13 +192,21 @@ def load_validation(loads: DataFrame, codes: DataFrame) -> DataFrame:
         "bad_year_row": (F.col("period_type") == "year")
         & ((F.month(p) != 12) | (F.dayofmonth(p) != 31) | (F.col("mart") == "total")),
         "bad_period_type": ~F.coalesce(F.col("period_type").isin("month", "year"), F.lit(False)),
-        "nan_value": F.isnan("amount") | F.coalesce(F.isnan("rate_percentage"), F.lit(False)),
+        "nan_amount": F.isnan("amount"),
+        "nan_rate": F.isnan("rate_percentage"),
         "repeated": F.col("n") > 1,
     }
     reasons = F.filter(
         F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(r)) for r, c in checks.items()]), lambda x: x.isNotNull()
     )
-    return rows.select("mart", "package_id", "type", "period", "period_type", "n", F.explode(reasons).alias("reason")).select(
+    return rows.select(*LOAD_COLUMNS, F.col("n").cast("bigint").alias("n"), reasons.alias("faults"))
+
+
+def load_validation(loads: DataFrame, codes: DataFrame) -> DataFrame:
+    """Rows breaking a mart constraint, one per distinct row and reason, with its number of copies."""
+    named = F.array_distinct(F.transform("faults", lambda x: F.when(x.startswith("nan_"), "nan_value").otherwise(x)))
+    rows = row_faults(loads, codes).select("mart", "package_id", "type", "period", "period_type", "n", F.explode(named).alias("reason"))
+    return rows.select(
         "mart", "package_id", "type", "period", "period_type", "reason", F.col("n").cast("bigint").alias("n")
     )
 

@@ -18,7 +18,7 @@ from sheetfold.layouts import ALL_LOANS_RATE_KEYWORD
 from sheetfold.operators import cells as grid
 from sheetfold.operators.changes import change_feed, upsert
 from sheetfold.operators.facts import default_load_date, dedup_first, next_package_id
-from sheetfold.plans import agri, discovery, industry, total, warehouse
+from sheetfold.plans import agri, discovery, history, industry, total, warehouse
 from sheetfold.sources import fetch
 from sheetfold.sources.tables import Inputs
 from sheetfold.sources.xlsx import decode_bodies
@@ -633,3 +633,16 @@ def monthly_refresh(spark: SparkSession, base: str) -> DataFrame:
     from sheetfold.plans.jobs import monthly_refresh as run
 
     return run(spark, base)
+
+
+# ---------------------------------------------------------------- reports over the load history
+
+
+def value_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every value of the longer load history and the packages between which it held."""
+    return history.value_history(_inputs(spark, base).table("mart_history"))
+
+
+def lending_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Lending issued per month, its growth, shares and average rate."""
+    return history.lending_overview(_inputs(spark, base).mart_loads)

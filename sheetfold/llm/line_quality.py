@@ -78,7 +78,7 @@ def text_statistics(docs: DataFrame, max_repeated_percent: int = 20, min_words:
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         )
-    )
+    )
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
 
@@ -89,26 +89,26 @@ def _normalised(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """One row per document and distinct normalised line: host, line hash, its surroundings and its words."""
+    """One row per line of a document: host, place, hash of the normalised line, its surroundings and its words."""
     lines = F.filter(
         F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _normalised), lambda x: x != ""
     )
     hashed = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), lines.alias("lines")).select(
         "doc_id", "host",
         F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("line"), (F.size(F.split(x, " "))).alias("words"))).alias("lines"),
-    )
+    )
     placed = hashed.select(
         "doc_id", "host",
         F.explode(
             F.transform(
                 "lines",
                 lambda x, i: F.struct(
-                    x["line"].alias("line"), x["words"].alias("words"),
+                    i.alias("place"), x["line"].alias("line"), x["words"].alias("words"),
                     F.xxhash64(F.get("lines", i - 1)["line"], F.get("lines", i + 1)["line"]).alias("around"),
                 ),
             )
         ).alias("x"),
-    )
+    )
     return placed.select("doc_id", "host", "x.*")
 
 
@@ -132,7 +132,12 @@ def line_verdicts(docs: DataFrame, max_docs: int = 50) -> DataFrame:
     return (
         lines.join(frequent_lines(lines, max_docs), ["host", "line"])
         .groupBy("doc_id")
-        .agg(F.sum("words").alias("frequent_words"), F.collect_set("line").alias("frequent"))
+        .agg(F.collect_set(F.struct("place", "line", "words")).alias("lines"))  # a repeated row adds nothing
+        .select(
+            "doc_id",
+            F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]).alias("frequent_words"),
+            F.array_distinct(F.transform("lines", lambda x: x["line"])).alias("frequent"),
+        )
     )
 
 
@@ -148,7 +153,7 @@ def judge(docs: DataFrame, max_docs: int = 50, min_left: float = 0.3, min_words:
 
 def keep_good(docs: DataFrame, **limits) -> DataFrame:
     """The kept documents with their frequent lines removed from the text and ``n_chars`` counted anew."""
-    verdicts = saved(judge(docs, **limits).select("doc_id", "kept", "frequent")).filter("kept").select(F.col("doc_id").alias("_id"), F.col("frequent").alias("_lines"))
+    verdicts = saved(judge(docs, **limits).select("doc_id", "kept", "frequent")).filter("kept").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), F.col("frequent").alias("_lines"))
     kept = docs.join(verdicts, docs["doc_id"] == verdicts["_id"])
     lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", F.xxhash64(_normalised(x))))
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))

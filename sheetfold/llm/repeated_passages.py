@@ -193,7 +193,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     matches = seeds.join(firsts, "seed").filter("doc != first.doc").select(
         "doc", "at", "before", "after",
         *(F.col(f"first.{c}").alias(f"source{s}") for c, s in (("doc", ""), ("at", "_at"), ("before", "_before"), ("after", "_after"))),
-    )
+    )
     return matches.repartition("doc").sortWithinPartitions("doc").mapInArrow(
         _passages(min_words),
         "doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, matched_words int",

@@ -33,19 +33,19 @@ _WORD = re.compile(r"[^\W\d_]+")
 THREATS = {
     "kill", "hurt", "destroy", "beat", "shoot", "stab", "töten", "umbringen", "schlagen", "zerstören",
     "tuer", "frapper", "détruire", "matar", "golpear", "destruir",
-}
+}
 TARGETS = {
     "you", "your", "he", "she", "they", "them", "these", "du", "dich", "dein", "ihr", "euch", "tu", "toi",
     "te", "vous", "ils", "elles", "tú", "ti", "usted", "ustedes", "ellos", "ellas",
-}
+}
 NEGATIONS = {
     "not", "no", "never", "nobody", "isn't", "aren't", "don't", "nicht", "kein", "keine", "nie",
     "pas", "jamais", "aucun", "nunca", "jamás", "ningún",
-}
+}
 REPORTS = {
     "said", "says", "wrote", "called", "quoted", "claimed", "sagte", "schrieb", "nannte", "dit", "écrit",
     "appelé", "dijo", "escribió", "llamó",
-}
+}
 
 # Clause kinds over the letters I strong insult, i weak insult, K threat, T target, N negation, R report.
 _KINDS = [
@@ -126,7 +126,7 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
         .withColumn("weight", weight)
         .orderBy(F.desc(F.col("weight") * F.col("toxic")), "stem")
         .limit(MAX_STEMS)
-    )
+    )
     return {r["stem"]: r["weight"] for r in found.collect()}
 
 
@@ -153,7 +153,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAM
     chosen = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).filter(F.col("toxic").isin(0, 1) & ~held_out)
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sample)
-    )
+    )
     sample = saved(texts.join(F.broadcast(chosen), "doc_id"))  # the sample's size is bounded
     stems = learn_stems(sample)
 

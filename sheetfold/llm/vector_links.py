@@ -143,10 +143,10 @@ def vector_links(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     found = (
         classes.join(counts.join(joined, "id").withColumnRenamed("id", "first"), "first", "left")
         .select("label", "vector", "copies", "links", F.coalesce("component", "first").alias("component"))
-    )
+    )
     by_id = packed.join(found, ["label", "vector"]).select(
         "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "component"
-    )
+    ).dropDuplicates(["id"])
     return (
         given.select("id").join(by_id, "id", "left")
         .select(
@@ -155,4 +155,4 @@ def vector_links(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
             F.coalesce("component", "id").alias("component_id"),
         )
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
-    )
+    )

@@ -90,7 +90,7 @@ def _parse(order_header: str, with_payload: bool):
                         f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}>", fields.get("URL"), fields.get("IP-address"),
                         fields.get("Archive-date"), fields.get("Content-type"), http, payload if with_payload else None,
                         _digest(payload), len(payload), int(number[1]) if number else None,
-                    ))
+                    ))
                 columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
 
@@ -198,7 +198,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         fields["WARC-Record-ID"], fields["WARC-Type"], fields.get("WARC-Target-URI"), fields["WARC-Date"], http,
                         fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields.get("X-Payload-Length", len(payload))),
                         fields.get("WARC-Refers-To"), None if fields["WARC-Type"] == "revisit" else payload,
-                    ))
+                    ))
                     if len(rows) >= 500:
                         yield batch_of(rows)
                         rows = []

@@ -9,7 +9,7 @@ from sheetfold.llm.web_archives import convert, read_warc
 
 def _arc(version, records):
     fields = {1: "URL IP-address Archive-date Content-type Archive-length",
-              2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
+              2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
     rest = " 200 - - 0 x.arc" if version == 2 else ""
     body = f"{version} 0 Test\n{fields[version]}\n".encode()
     out = f"filedesc://x.arc 0.0.0.0 19990101000000 text/plain{rest} {len(body)}\n".encode() + body
@@ -46,7 +46,7 @@ def test_conversations_follow_quotes(spark):
         (4, "Fine.\n> Yes, at noon.\n>> Shall we meet?"),
         (5, "> Fine.\nSee you"), (6, "> never written\nhello"), (7, None), (8, ""), (None, "lost"), (9, "> "),
         (1_000, "late\n> See you"),
-    ]
+    ]
     found = {r["message_id"]: r for r in link_quotations(spark.createDataFrame(rows, "id long, text string"), width=3).collect()}
     assert len(found) == 10
     assert {i: r["parent_id"] for i, r in found.items() if r["parent_id"] is not None} == {3: 2, 4: 3, 5: 4, 1_000: 5}

@@ -21,7 +21,7 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept
 ODD = [
     None, "", " ", "  a", "a  b \n\n c\t\td ", "aaaaaaa aaaaaa " * 9, "日本語 テキスト　x", "x\x1cy \x1c z", "é'll don't 12½ ²",
     "\xa0a\xa0 b", "\n", "🙂🙂 🙂", "ab\r\n  cd", " 's 's't", "one two three four five " * 300, "<|endoftext|> end",
-]
+]
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -94,7 +94,7 @@ def test_packed_sequences_hold_every_token_once(odd):
 def test_pseudonyms_keep_format_and_links(spark):
     values = ["4111 1111 1111 1111", "2024-02-29", "31.12.1999", "192.168.1.77", "+1 (578) 555-6437", "someone.else@mail.example.com"]
     rows = [(1, " and ".join(values), "", "", 0, ""), (2, f"again {values[0]}, {values[4]}", "", "", 0, ""), (3, None, "", "", 0, ""),
-            (4, "", "", "", 0, ""), (5, "version 4.0, 30.02.2020 and 999.1.1.1", "", "", 0, "")]
+            (4, "", "", "", 0, ""), (5, "version 4.0, 30.02.2020 and 999.1.1.1", "", "", 0, "")]
     found = {r["doc_id"]: r for r in pseudonymise(spark.createDataFrame(rows, DOCS), "key").collect()}
     new = found[1]["text"].split(" and ")
     assert found[1]["n_values"] == 6 and not set(new) & set(values)

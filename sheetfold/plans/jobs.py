@@ -154,11 +154,12 @@ def export_mart_csv(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def run_total_change_feed(spark: SparkSession, base: str, out_dir: str, snapshot_root: str,
-                          load_date: dt.datetime | None = None) -> dict:
-    """Compare the current total mart with the latest snapshot (or, with none, the warehouse's
-    latest package), write the change feed as CSV and the full current result as the next snapshot.
+                          load_date: dt.datetime | None = None, seed_from_loads: bool = False) -> dict:
+    """Compare the current total mart with the latest snapshot, write the change feed as CSV and the
+    full current result as the next snapshot.
 
-    Nothing is written when no current row results.
+    Without previous rows every row is new, unless ``seed_from_loads`` takes the warehouse's latest
+    package as the first snapshot. Nothing is written when no current row results.
     """
     from sheetfold.operators.changes import change_feed
 
@@ -166,7 +167,7 @@ def run_total_change_feed(spark: SparkSession, base: str, out_dir: str, snapshot
     if cur.isEmpty():
         return {"status": "skipped", "n_new": 0, "n_changed": 0}
     prev = read_snapshot(spark, snapshot_root, MART_SCHEMAS[total.MART])
-    if prev.isEmpty():
+    if seed_from_loads and prev.isEmpty():
         prev = reports.previous_total_snapshot(Inputs(spark, base).mart_loads)
     feed = stage(change_feed(cur, prev, total.KEY, ["ISSUED_MONTH_KZT", "RATE_PERCENTAGE"]), "total-feed")
     write_csv(feed, out_dir)

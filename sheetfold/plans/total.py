@@ -28,7 +28,7 @@ from sheetfold.layouts import (
     TOTALS_TYPES,
 )
 from sheetfold.operators.cells import (
-    SHEET_KEY, cells_of, job_cells, keep, keyword_rows, lookup_cells, sheets_of_roles,
+    SHEET_KEY, broadcast_if_small, cells_of, job_cells, keep, keyword_rows, lookup_cells, sheets_of_roles,
 )
 from sheetfold.operators.facts import dedup_first, dedup_last, stamp_package
 
@@ -64,8 +64,8 @@ def total_sheets(cells: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFra
     """Issued and rates sheets (``file_id, sheet_idx, n_cols``) of files that have both."""
     roles = sheets_of_roles(cells, files, ("issued", "rates"))
     issued, rates = roles["issued"], roles["rates"]
-    return (F.broadcast(issued.join(rates.select("file_id"), "file_id", "left_semi")),
-            F.broadcast(rates.join(issued.select("file_id"), "file_id", "left_semi")))
+    return (broadcast_if_small(issued.join(rates.select("file_id"), "file_id", "left_semi")),
+            broadcast_if_small(rates.join(issued.select("file_id"), "file_id", "left_semi")))
 
 
 def period_blocks(cells: DataFrame, issued: DataFrame, mode: str = "clean") -> DataFrame:

@@ -118,7 +118,7 @@ def _warc_record(r: dict) -> bytes:
         "Content-Length": str(len(block)),
     }
     lines = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
-    packer = zlib.compressobj(3, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(1, zlib.DEFLATED, 31)
     return packer.compress(b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 

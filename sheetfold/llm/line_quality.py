@@ -1,9 +1,8 @@
 """Quality rules: per-document text statistics and the frequency of lines across a host's documents.
 
-A line that many documents of one host carry in different surroundings is page furniture (a menu,
-a notice, a footer). Such lines are removed, and a document of which little is left is rejected.
-Copies of a document repeat its lines in the same surroundings, so copying alone never makes a
-line furniture; finding copies is left to deduplication.
+A line that many documents of one host carry is page furniture (a menu, a notice, a footer). Such
+lines are removed, and a document of which little is left is rejected. Exact copies of a text count
+as one document, so they alone never make a line furniture; finding copies is left to deduplication.
 
 Everything is a DataFrame expression. Null or empty texts have no words and fail the base rules.
 """
@@ -89,41 +88,27 @@ def _normalised(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """One row per line of a document: host, place, hash of the normalised line, its surroundings and its words."""
+    """One row per line of a document: host, hash of the text, place, hash of the normalised line and its words."""
     lines = F.filter(
         F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _normalised), lambda x: x != ""
     )
-    hashed = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), lines.alias("lines")).select(
-        "doc_id", "host",
-        F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("line"), (F.size(F.split(x, " "))).alias("words"))).alias("lines"),
+    placed = F.transform(
+        lines,
+        lambda x, i: F.struct(i.alias("place"), F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words")),
     )
-    placed = hashed.select(
-        "doc_id", "host",
-        F.explode(
-            F.transform(
-                "lines",
-                lambda x, i: F.struct(
-                    i.alias("place"), x["line"].alias("line"), x["words"].alias("words"),
-                    F.xxhash64(F.get("lines", i - 1)["line"], F.get("lines", i + 1)["line"]).alias("around"),
-                ),
-            )
-        ).alias("x"),
+    exploded = docs.select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("copy"), F.explode(placed).alias("x")
     )
-    return placed.select("doc_id", "host", "x.*")
+    return exploded.select("doc_id", "host", "copy", "x.*")
 
 
 def frequent_lines(lines: DataFrame, max_docs: int) -> DataFrame:
-    """Lines of a host that more than ``max_docs`` documents carry in different surroundings.
+    """Lines of a host that more than ``max_docs`` documents with different texts carry.
 
     Counted in two steps, so that a line of a third of all documents is summed before it moves.
     """
-    by_place = lines.groupBy("host", "line", "around").agg(F.count("*").alias("n"))
-    return (
-        by_place.groupBy("host", "line")
-        .agg(F.count("*").alias("places"), F.sum("n").alias("n"))
-        .filter((F.col("places") > max_docs) & (2 * F.col("places") > F.col("n")))
-        .select("host", "line")
-    )
+    once = lines.select("host", "line", "copy").distinct()
+    return once.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > max_docs).select("host", "line")
 
 
 def line_verdicts(docs: DataFrame, max_docs: int = 50) -> DataFrame:

@@ -58,6 +58,15 @@ def test_page_furniture_is_removed_and_copies_stay(spark):
     assert all("Contact" not in kept[i] for i in range(30)) and kept[200] == copy
 
 
+def test_long_footers_are_removed_beside_many_copies(spark):
+    footer = "About this site\nTerms of use and privacy\nAll rights reserved"
+    page = "page {0} has words of its own {0} and goes on for a while {0} until it is long enough\n" + footer
+    rows = [(i, page.format("v" * (i + 1)), "en", "h", 0, "") for i in range(30)]
+    rows += [(100 + i, page.format("copied"), "en", "h", 0, "") for i in range(200)]
+    kept = {r["doc_id"]: r["text"] for r in keep_good(spark.createDataFrame(rows, DOCS), max_docs=20).collect()}
+    assert len(kept) == 230 and all("\n" not in text for text in kept.values())
+
+
 def test_token_round_trip_matches_the_library(odd):
     with open(_vocabulary("byte_bpe_multi_50k.tiktoken"), "rb") as file:
         encoding = tiktoken.Encoding("t", pat_str=SPLIT, mergeable_ranks=read_ranks(file.read()), special_tokens={})

@@ -67,6 +67,13 @@ def test_long_footers_are_removed_beside_many_copies(spark):
     assert len(kept) == 230 and all("\n" not in text for text in kept.values())
 
 
+def test_repetitions_inside_a_document_count_once(spark):
+    log = "\n".join(f"entry {'e' * i}\nchecked and found in order" for i in range(1, 60))
+    rows = [(1, log, "en", "h", 0, ""), (2, "a short note on the state of the old machine\nchecked and found in order", "en", "h", 0, "")]
+    found = {r["doc_id"]: r for r in judge(spark.createDataFrame(rows, DOCS), max_docs=20).collect()}
+    assert found[1]["frequent_words"] == found[2]["frequent_words"] == 0 and found[2]["kept"]
+
+
 def test_token_round_trip_matches_the_library(odd):
     with open(_vocabulary("byte_bpe_multi_50k.tiktoken"), "rb") as file:
         encoding = tiktoken.Encoding("t", pat_str=SPLIT, mergeable_ranks=read_ranks(file.read()), special_tokens={})

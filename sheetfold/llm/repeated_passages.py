@@ -1,9 +1,11 @@
 """Passages that documents share, found by chaining matches of short word runs.
 
 Seeds are runs of six words, picked by the smallest hash among any 16 neighbouring runs, so equal
-passages pick equal seeds. Every seed is joined with its first occurrence only (smallest document
-and place), which keeps the number of matches below the number of seeds however often a passage is
-repeated. The matches of two documents are chained in order, at a cost per word that either side
+passages pick equal seeds. Every seed is joined with its first occurrence (smallest document and
+place). Where the words around that one differ, the seed is also joined with the first occurrences of
+the longer runs around it, so a document that holds a fragment does not hide one that holds the whole
+passage. The number of matches stays in proportion to the seeds however often a passage is repeated.
+The matches of two documents are chained in order, at a cost per word that either side
 skips; a Fenwick tree finds the best earlier match. A chain is aligned by extending its seeds word
 by word, forwards and backwards, across the words that lie between them.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sheetfold.llm.components import runs
+from sheetfold.llm.components import runs, saved
 from sheetfold.llm.word_hashes import mix, runs_of_words, text_slices
 
 K = 6
@@ -144,6 +146,16 @@ def _align(x, y, back, ahead, chain: list[int]) -> tuple[int, int, int, int, int
     return x[first] - reach, x[last] + K + ahead[last], y[first] - reach, y[last] + K + ahead[last], matched
 
 
+def _not_within_others(passages: list[tuple]) -> list[tuple]:
+    """The passages (doc, start, end, source, ...) of one document that no other one covers."""
+    kept, reach = [], 0
+    for passage in sorted(passages, key=lambda p: (p[1], -p[2], p[3:])):
+        if passage[2] > reach:
+            kept.append(passage)
+            reach = passage[2]
+    return kept
+
+
 def _passages(min_words: int):
     names = ["doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "matched_words"]
     types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
@@ -156,8 +168,11 @@ def _passages(min_words: int):
             sides = [table.column(c).to_numpy().view(np.uint64) for c in ("before", "source_before", "after", "source_after")]
             back, ahead = _equal_words(*sides[:2], last=True), _equal_words(*sides[2:], last=False)
             order = np.lexsort((-y, x, source))
+            same = (np.diff(x[order]) == 0) & (np.diff(y[order]) == 0) & (np.diff(source[order]) == 0)
+            order = order[np.append(True, ~same)]  # several keys can lead to one match
             x, y, source, back, ahead = x[order], y[order], source[order], back[order], ahead[order]
             bounds = [0, *(np.flatnonzero(source[1:] != source[:-1]) + 1).tolist(), len(x)]
+            passages = []
             for a, b in zip(bounds, bounds[1:], strict=False):
                 if x[b - 1] - x[a] + K + 2 * SPREAD < min_words:
                     continue
@@ -165,7 +180,8 @@ def _passages(min_words: int):
                 for found in best_chains(x[a:b], y[a:b]):
                     start, end, source_start, source_end, matched = _align(*part, found)
                     if end - start >= min_words and matched >= MIN_MATCHED * (end - start):
-                        rows.append((doc, start, end, int(source[a]), source_start, source_end, matched))
+                        passages.append((doc, start, end, int(source[a]), source_start, source_end, matched))
+            rows += _not_within_others(passages)
             if len(rows) > 10_000:
                 yield _batch(rows, names, types)
                 rows = []
@@ -179,6 +195,23 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
+def _with_first(keys: DataFrame) -> DataFrame:
+    """Every place of a key but the first, with the ``first`` and the number ``n`` of places."""
+    firsts = keys.groupBy("seed").agg(F.min(F.struct("doc", "at", "before", "after")).alias("first"), F.count("*").alias("n"))
+    return keys.join(firsts.filter("n > 1"), "seed").filter("doc != first.doc or at != first.at")
+
+
+def _longer_runs(found: DataFrame) -> DataFrame:
+    """Keys of the runs of 22 and 38 words around seeds, where the seed's first occurrence does not hold them."""
+    before, after = F.col("before") != F.col("first.before"), F.col("after") != F.col("first.after")
+    keys = F.array(
+        F.when(before, F.xxhash64(F.lit(0), "seed", "before")),
+        F.when(after, F.xxhash64(F.lit(1), "seed", "after")),
+        F.when(before | after, F.xxhash64(F.lit(2), "seed", "before", "after")),
+    )
+    return found.filter("n > 2").select(F.explode(F.array_compact(keys)).alias("seed"), "doc", "at", "before", "after")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per passage of a document that an earlier one (by doc_id) holds too, exactly or nearly.
 
@@ -188,9 +221,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     seeds = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _seeds, "seed long, doc long, at int, before long, after long"
     )
-    place = F.struct("doc", "at", "before", "after")
-    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    matches = seeds.join(firsts, "seed").filter("doc != first.doc").select(
+    found = saved(_with_first(seeds))
+    matches = found.drop("n").unionByName(_with_first(_longer_runs(found)).drop("n")).filter("doc != first.doc").select(
         "doc", "at", "before", "after",
         *(F.col(f"first.{c}").alias(f"source{s}") for c, s in (("doc", ""), ("at", "_at"), ("before", "_before"), ("after", "_after"))),
     )

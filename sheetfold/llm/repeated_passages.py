@@ -40,20 +40,22 @@ def _seed_places(hashes: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(1) + np.arange(len(windows)))
 
 
-def _numbered(seeds: np.ndarray) -> np.ndarray:
-    """Tells the first, second, ... occurrence of a seed in one text apart.
+def _keys(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys by which the seeds of one text are matched, and the seed that each key belongs to.
 
-    Texts that repeat themselves then match place by place instead of all with the first repetition.
+    Every seed is a key. The second and later occurrences of a seed also have a key with their number,
+    so texts that repeat themselves match place by place, not only with the first repetition.
     """
     order = np.argsort(seeds, kind="stable")
     ordered = seeds[order]
     new = np.append(True, ordered[1:] != ordered[:-1])
-    if new.all():
-        return seeds
     at = np.arange(len(seeds))
+    if new.all():
+        return seeds, at
     numbers = np.empty(len(seeds), np.uint64)
     numbers[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-    return np.where(numbers > 0, mix(seeds + numbers), seeds)
+    again = np.flatnonzero(numbers)
+    return np.concatenate([seeds, mix(seeds[again] + numbers[again])]), np.concatenate([at, again])
 
 
 def _contexts(hashes: np.ndarray) -> np.ndarray:
@@ -73,9 +75,10 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True), first):
                 if b - a >= K:
                     found = _seed_places(all_runs[a : b - K + 1]) + a
-                    places.append(found)
-                    keys.append(_numbered(all_runs[found]))
-                    rows.append(np.full(len(found), row))
+                    key, seed = _keys(all_runs[found])
+                    places.append(found[seed])
+                    keys.append(key)
+                    rows.append(np.full(len(key), row))
             if not rows:
                 continue
             row, place = np.concatenate(rows), np.concatenate(places)

@@ -3,7 +3,8 @@
 The lines of a message are sorted by quote level (``>``, ``>>``, ...). The passage of the first level
 is what the message answers. Its normalised hash is joined with the hashes of the unquoted texts of
 earlier messages, at best together with all deeper levels, which a full quotation repeats. Of several
-equal originals the latest one before the reply is taken. Following the replies gives each message its
+equal originals the latest one before the reply is taken. A message that quotes only parts is joined by
+single paragraphs, and answers the original that holds most of them. Following the replies gives each message its
 conversation and its place in it, and its text is kept without quotes.
 
 Everything is a DataFrame expression. A text that very many messages share is never one task: the
@@ -29,8 +30,18 @@ def _normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
+def _paragraphs(lines: Column, level: int) -> Column:
+    """Hashes of the paragraphs of one level, which end at blank lines and at lines of other levels."""
+    text = F.array_join(F.transform(lines, lambda x: F.when(x["level"] == level, x["text"]).otherwise("")), "\n")
+    parts = F.filter(F.transform(F.split(text, r"\n\s*\n"), _normalised), lambda x: x != "")
+    return F.array_distinct(F.transform(parts, lambda x: F.xxhash64(F.lit(2), x)))
+
+
 def quote_levels(messages: DataFrame) -> DataFrame:
-    """Adds ``own``, the unquoted text, and ``quotes``, the passage of each level from the first on."""
+    """Adds ``own``, the unquoted text, and ``quotes``, the passage of each level from the first on.
+
+    ``own_parts`` and ``quoted_parts`` are the paragraphs of the unquoted text and of the first level.
+    """
     lines = F.transform(
         F.filter(F.split(F.coalesce("text", F.lit("")), "\r?\n"), lambda x: ~x.rlike(INTRODUCTION)),
         lambda x: F.struct(
@@ -41,7 +52,8 @@ def quote_levels(messages: DataFrame) -> DataFrame:
     parsed = messages.withColumn("_lines", lines).withColumn("_deepest", F.array_max(F.transform("_lines", lambda x: x["level"])))
     levels = F.when(F.col("_deepest") > 0, F.sequence(F.lit(1), F.col("_deepest"))).otherwise(F.array().cast("array<int>"))
     quotes = F.transform(levels, lambda level: _passage(F.col("_lines"), level))
-    return parsed.withColumns({"own": _passage(F.col("_lines"), F.lit(0)), "quotes": quotes}).drop("_lines", "_deepest")
+    parts = {"own_parts": _paragraphs(F.col("_lines"), 0), "quoted_parts": _paragraphs(F.col("_lines"), 1)}
+    return parsed.withColumns({"own": _passage(F.col("_lines"), F.lit(0)), "quotes": quotes} | parts).drop("_lines", "_deepest")
 
 
 def latest_before(originals: DataFrame, replies: DataFrame, width: int) -> DataFrame:
@@ -77,6 +89,15 @@ def roots(parents: DataFrame) -> DataFrame:
         )
 
 
+def most_quoted(parsed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``id`` and ``parent``: of the candidates, the one that holds most of the quoted paragraphs, at best the latest."""
+    held = candidates.join(parsed.select("id", "quoted_parts"), "id").join(
+        parsed.select(F.col("id").alias("parent"), "own_parts"), "parent"
+    )
+    rank = F.struct(F.size(F.array_intersect("quoted_parts", "own_parts")).alias("n"), F.col("parent"))
+    return held.groupBy("id").agg(F.max(rank)["parent"].alias("parent"))
+
+
 def link_quotations(messages: DataFrame, width: int = 1 << 20) -> DataFrame:
     """One row per message id: thread_id, depth, parent_id and text without quotes.
 
@@ -87,7 +108,7 @@ def link_quotations(messages: DataFrame, width: int = 1 << 20) -> DataFrame:
     """
     single = messages.filter("id is not null").groupBy(F.col("id").cast("long").alias("id")).agg(F.min("text").alias("text"))
     parsed = saved(quote_levels(single).withColumns({"own_key": _normalised(F.col("own")), "quoted": F.transform("quotes", _normalised)}))
-    # Kind 0 compares the passage and all deeper ones, kind 1 the passage alone.
+    # Kind 0 compares the passage and all deeper ones, kind 1 the passage alone, each further kind one paragraph.
     keys = F.array(
         F.struct(F.lit(0).alias("kind"), F.xxhash64(F.lit(0), F.concat(F.array("own_key"), "quoted")).alias("key")),
         F.struct(F.lit(1).alias("kind"), F.xxhash64(F.lit(1), F.array("own_key")).alias("key")),
@@ -96,9 +117,14 @@ def link_quotations(messages: DataFrame, width: int = 1 << 20) -> DataFrame:
         F.struct(F.lit(0).alias("kind"), F.xxhash64(F.lit(0), "quoted").alias("key")),
         F.struct(F.lit(1).alias("kind"), F.xxhash64(F.lit(1), F.slice("quoted", 1, 1)).alias("key")),
     )
+    keys = F.concat(keys, F.transform("own_parts", lambda x: F.struct(F.lit(2).alias("kind"), x.alias("key"))))
+    sought = F.concat(sought, F.transform("quoted_parts", lambda x, i: F.struct((i + 2).alias("kind"), x.alias("key"))))
     originals = parsed.filter("own_key != ''").select("id", F.explode(keys).alias("k")).select("id", "k.key")
     replies = parsed.filter("size(quoted) > 0 and quoted[0] != ''").select("id", F.explode(sought).alias("k")).select("id", "k.*")
-    matches = latest_before(originals, replies, width).groupBy("id").agg(F.min_by("parent", "kind").alias("parent"))
+    found = saved(latest_before(originals, replies, width))
+    whole = found.filter("kind < 2").groupBy("id").agg(F.min_by("parent", "kind").alias("parent"))
+    candidates = found.filter("kind >= 2").select("id", "parent").distinct().join(whole, "id", "left_anti")
+    matches = whole.union(most_quoted(parsed, candidates))
     linked = parsed.select("id", F.col("own").alias("text")).join(matches, "id", "left")
     return linked.join(roots(linked.select("id", "parent")), "id").select(
         F.col("id").alias("message_id"), "thread_id", "depth", F.col("parent").alias("parent_id"), "text"

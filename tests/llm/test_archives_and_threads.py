@@ -52,3 +52,12 @@ def test_conversations_follow_quotes(spark):
     assert {i: r["parent_id"] for i, r in found.items() if r["parent_id"] is not None} == {3: 2, 4: 3, 5: 4, 1_000: 5}
     assert [(found[i]["thread_id"], found[i]["depth"]) for i in (1, 2, 3, 4, 5, 1_000, 6)] == [(1, 0), (2, 0), (2, 1), (2, 2), (2, 3), (2, 4), (6, 0)]
     assert found[4]["text"] == "Fine." and found[5]["text"] == "See you" and found[7]["text"] == ""
+
+
+def test_replies_to_single_paragraphs_find_their_original(spark):
+    rows = [
+        (1, "Where do we meet?\n\nWho brings\nthe maps?\n\nBe on time."), (2, "Something else.\n\nWhere do we meet?"),
+        (3, "> Where do we meet?\nAt the gate.\n> Who brings\n> the maps?\nI do."), (4, "> Be on time.\nSure."),
+    ]
+    found = link_quotations(spark.createDataFrame(rows, "id long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in found} == {1: None, 2: None, 3: 1, 4: 1}

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetfold.llm import (
+    common_lines,
     line_quality,
     near_copies,
     packing,
@@ -70,3 +72,10 @@ def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get(KEY_SETTING, "public test key")
     return pseudonyms.pseudonymise(_table(spark, folder, "documents"), key).select("doc_id", "text", "n_values")
+
+
+def texts_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its lines, how many of them 10 documents or more hold, and the digest of the others."""
+    marked = common_lines.with_kept_lines(_table(spark, folder, "documents"), min_docs=10)
+    digest = F.sha2(common_lines.kept_text(F.col("text"), F.col("keep")), 256)
+    return marked.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))

@@ -14,6 +14,7 @@ from sheetfold.llm import (
     packing,
     pseudonyms,
     repeated_passages,
+    target_sampling,
     token_ids,
     toxicity,
     vector_links,
@@ -79,3 +80,8 @@ def texts_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
     marked = common_lines.with_kept_lines(_table(spark, folder, "documents"), min_docs=10)
     digest = F.sha2(common_lines.kept_text(F.col("text"), F.col("keep")), 256)
     return marked.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its likeness to the benchmark texts, and its rank if it is among the 10 % drawn."""
+    return target_sampling.draw_like(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(store.exists(target))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Deletes a file or folder with all it holds. For paths that the same run has made."""
+    store, target = _hadoop(spark, path)
+    store.delete(target, True)
+
+
 def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """Names in a folder with their sizes in bytes; none when the folder does not exist."""
     store, target = _hadoop(spark, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.llm import (
+    centroid_clusters,
     common_lines,
     line_quality,
     near_copies,
@@ -85,3 +86,8 @@ def texts_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its likeness to the benchmark texts, and its rank if it is among the 10 % drawn."""
     return target_sampling.draw_like(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its cluster of 40, its distance from the centroid, and how tight the clusters are."""
+    return centroid_clusters.cluster(_table(spark, folder, "embeddings"))

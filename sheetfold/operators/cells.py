@@ -12,49 +12,50 @@ single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions import number_text, unicode_trim
-from sheetfold.session import checkpoint_root
 from sheetfold.layouts import ISSUED_FRAGMENT, ISSUED_SHEET, RATES_FRAGMENT
+from sheetfold.sinks.staging import Scratch, stage
 
 CELL_KEY = ["file_id", "sheet_idx", "row", "col"]
 SHEET_KEY = ["file_id", "sheet_idx"]
 # Largest per-file table that is broadcast; the number of sheets or files is checked first.
 BROADCAST_MAX_ROWS = 200_000
+PARTS = 16
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Compute a small derived table once and cut its lineage (checkpoint to the shared folder).
+    """Compute a small derived table once and read it back from the shared checkpoint folder.
 
-    Per-file tables (files, chosen sheets, headers, period blocks) are read by several branches of
-    a plan; checkpointing turns each into one stored relation instead of a subtree that every
-    later plan would re-analyse and re-run, and it survives the loss of an executor.
+    Per-file tables (chosen sheets, headers, period blocks) are read by several branches of a plan;
+    storing them turns each into one relation of known size instead of a subtree that every later
+    plan would re-analyse and re-run, and it survives the loss of an executor.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Keep ``df`` and broadcast it when its row count proves it small; otherwise a shuffle join.
+    return stage(df, "kept")
 
-    The count is observed while the table is checkpointed, so the check costs no extra job.
 
-    Used for per-file tables (one row per report or sheet), whose size grows with the number of
-    reports, not with their cells.
-    """
+def sized(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` kept, with its row count, which is observed while it is stored and costs no extra job."""
     size = Observation("rows")
     kept = keep(df.observe(size, F.count(F.lit(1)).alias("n")))
-    return F.broadcast(kept) if size.get["n"] <= max_rows else kept
-
+    return kept, size.get["n"]
 
-def scope_cells(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """Cells of the given files only, filtering against the (size-checked) file list."""
-    return cells.join(broadcast_if_small(files.select("file_id").distinct()), "file_id", "left_semi")
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Keep ``df`` and broadcast it when its row count proves it small; otherwise a shuffle join.
 
-GRID_COLUMNS = ["file_id", "sheet_idx", "sheet", "n_cols", "row", "col", "text", "num", "kind"]
+    Used for per-file tables (one row per report, sheet or column), whose size grows with the number
+    of reports, not with their cells.
+    """
+    kept, n = sized(df)
+    return F.broadcast(kept) if n <= max_rows else kept
 
 
 def has_value() -> Column:
@@ -62,21 +63,6 @@ def has_value() -> Column:
     return F.col("text").isNotNull() | (F.col("num").isNotNull() & ~F.isnan("num"))
 
 
-def job_cells(cells: DataFrame, files: DataFrame, sheets: Column, rows: Column | None = None) -> DataFrame:
-    """The cells one job reads: its files' sheets of one kind, needed columns only, staged.
-
-    A job reads this subset several times (sheet choice, headers, keyword rows, body). It is
-    written once as Parquet to the shared checkpoint folder and read back, so the input table is
-    scanned once per job, later reads get column pruning and pushdown, and a lost executor costs
-    no recomputation of the scan.
-    """
-    from sheetfold.sinks.staging import stage
-
-    keep_rows = sheets if rows is None else sheets & rows
-    scoped = cells.where(keep_rows & has_value()).select(*GRID_COLUMNS)
-    return stage(scope_cells(scoped, files), "job-cells")
-
-
 def dedup_cells(cells: DataFrame) -> DataFrame:
     """Cells of workbooks decoded twice, each kept once (copies share file, sheet, row and col)."""
     return cells.dropDuplicates(CELL_KEY)
@@ -87,74 +73,82 @@ def cell_text(cells_text: Column, cells_num: Column) -> Column:
     return F.coalesce(cells_text, number_text(cells_num))
 
 
-def sheet_roles(cells: DataFrame) -> DataFrame:
-    """Per file and role, the sheet a report role reads.
-
-    ``issued_exact`` is the sheet named exactly like the issued sheet, ``issued`` the first whose
-    lower-cased name contains the issued fragment, ``rates`` the first containing the rates
-    fragment. Returns ``file_id, role, sheet_idx, sheet``.
-    """
-    sheets = cells.groupBy("file_id", "sheet_idx").agg(F.min("sheet").alias("sheet"))
+def _role_rules() -> dict[str, Column]:
+    """Which sheet names can play each role; the first such sheet of a workbook does."""
     low = F.lower("sheet")
-    pick = {
+    return {
         "issued_exact": F.col("sheet") == ISSUED_SHEET,
         "issued": low.contains(ISSUED_FRAGMENT),
         "rates": low.contains(RATES_FRAGMENT),
     }
-    agg = [F.min(F.when(cond, F.struct("sheet_idx", "sheet"))).alias(role) for role, cond in pick.items()]
-    wide = sheets.groupBy("file_id").agg(*agg)
-    long = wide.select(
-        "file_id",
-        F.inline(F.array(*[F.struct(F.lit(r).alias("role"), F.col(r).alias("s")) for r in pick])),
-    )
-    return long.where(F.col("s").isNotNull()).select("file_id", "role", "s.sheet_idx", "s.sheet")
 
 
-def sheets_of_roles(cells: DataFrame, files: DataFrame, roles: tuple[str, ...]) -> dict[str, DataFrame]:
-    """``file_id, sheet_idx, n_cols`` of the sheet playing each role in each of ``files``.
+def sheet_roles(cells: DataFrame, roles: Sequence[str] = ("issued_exact", "issued", "rates"), **marks: Column) -> DataFrame:
+    """Per file and role, the sheet that plays it: ``file_id, role, sheet_idx, sheet, n_cols`` and marks.
 
-    One aggregation over the files' cells finds every role's sheet and width. The results have at
-    most one row per file and role, so they are broadcast wherever they meet cells.
+    ``issued_exact`` is the sheet named exactly like the issued sheet, ``issued`` the first whose
+    lower-cased name contains the issued fragment, ``rates`` the first containing the rates
+    fragment. ``marks`` are aggregates over the cells of a sheet, such as the row of its figures.
+    """
+    rules = _role_rules()
+    facts = {"sheet": F.min("sheet"), "n_cols": F.max("n_cols"), **marks}
+    named = cells.where(reduce(or_, (rules[r] for r in roles)))
+    sheets = named.groupBy(*SHEET_KEY).agg(*[value.alias(name) for name, value in facts.items()])
+    first = [F.min(F.when(rules[r], F.struct("sheet_idx", *facts))).alias(r) for r in roles]
+    by_role = F.array(*[F.struct(F.lit(r).alias("role"), F.col(r).alias("s")) for r in roles])
+    found = sheets.groupBy("file_id").agg(*first).select("file_id", F.inline(by_role))
+    return found.where(F.col("s").isNotNull()).select("file_id", "role", "s.*")
+
+
+@dataclass(frozen=True)
+class ReportSheets:
+    """What a job reads of its reports, staged once for all its steps.
+
+    ``files`` lists every report (``file_id, file_rank``), ``sheets`` the sheet that plays each role in
+    it. ``cells`` are the cells of these sheets; each carries its file's rank and its sheet's role, width
+    and marks, so that no later step has to join cells with files or sheets.
     """
-    scoped = scope_cells(cells, files)
-    if roles == ("issued_exact",):
-        scoped = scoped.where(F.col("sheet") == ISSUED_SHEET)
-    sheets = scoped.groupBy(*SHEET_KEY).agg(F.min("sheet").alias("sheet"), F.max("n_cols").alias("n_cols"))
-    low = F.lower("sheet")
-    pick = {
-        "issued_exact": F.col("sheet") == ISSUED_SHEET,
-        "issued": low.contains(ISSUED_FRAGMENT),
-        "rates": low.contains(RATES_FRAGMENT),
-    }
-    wide = sheets.groupBy("file_id").agg(
-        *[F.min(F.when(pick[r], F.struct("sheet_idx", "n_cols"))).alias(r) for r in roles]
-    )
-    return {
-        r: broadcast_if_small(wide.where(F.col(r).isNotNull()).select("file_id", f"{r}.sheet_idx", f"{r}.n_cols"))
-        for r in roles
-    }
 
+    files: DataFrame
+    sheets: DataFrame
+    cells: DataFrame
 
-def sheet_of_role(cells: DataFrame, files: DataFrame, role: str) -> DataFrame:
-    """``file_id, sheet_idx, n_cols`` of the sheet playing ``role`` in each of ``files``."""
-    return sheets_of_roles(cells, files, (role,))[role]
+    def of(self, role: str) -> DataFrame:
+        return self.cells.where(F.col("role") == role)
 
 
-def cells_of(cells: DataFrame, sheets: DataFrame, rows: Column | None = None) -> DataFrame:
-    """Cells of the chosen sheets, optionally restricted by a row predicate."""
-    scoped = cells if rows is None else cells.where(rows)
-    return scoped.join(sheets.select(*SHEET_KEY), SHEET_KEY, "left_semi")
+def read_sheets(cells: DataFrame, files: DataFrame, roles: Sequence[str], rows: Column | None = None,
+                scratch: Scratch | None = None, **marks: Column) -> ReportSheets:
+    """Stage the cells of the sheets that play ``roles``, for files that have them all.
+
+    A first scan reads sheet names and marks, a second one the cells. ``rows`` limits the cells and can use
+    the marks. The staged table is removed with ``scratch``; without one it stays in the checkpoint folder.
+    """
+    files = files.select("file_id", "file_rank")
+    found = sheet_roles(cells.where(has_value()), roles, **marks).drop("sheet")
+    if len(roles) > 1:
+        whole = found.groupBy("file_id").agg(F.count("*").alias("n")).where(F.col("n") == len(roles))
+        found = found.join(whole.select("file_id"), "file_id", "left_semi")
+    sheets, n = sized(found.join(files, "file_id"))
+    grid = cells.where(has_value()).select(*CELL_KEY, "text", "num", "kind")
+    if n <= BROADCAST_MAX_ROWS:
+        joined = grid.join(F.broadcast(sheets), SHEET_KEY)
+    else:  # one workbook may hold a large share of all cells, so its rows are dealt to several tasks
+        dealt = sheets.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        joined = grid.withColumn("part", F.pmod("row", F.lit(PARTS))).join(dealt, [*SHEET_KEY, "part"]).drop("part")
+    scoped = joined if rows is None else joined.where(rows)
+    return ReportSheets(files, sheets, scratch.stage(scoped, "cells") if scratch else stage(scoped, "job-cells"))
 
 
 def fill_headers(cells: DataFrame, sheets: DataFrame, rows: tuple[int, ...]) -> DataFrame:
     """Forward-fill header rows rightwards to the sheet width.
 
-    ``sheets`` holds ``file_id, sheet_idx, n_cols``. Returns one row per sheet, header row and
+    ``sheets`` holds ``file_id, sheet_idx, n_cols`` of the sheets in ``cells``. Returns one row per sheet, header row and
     column ``0 .. n_cols-1``: ``filled`` is the text of the nearest own cell at or left of the
     column, ``own`` whether the column has its own cell. Rows fill independently.
     """
     own = (
-        cells_of(cells, sheets, F.col("row").isin(list(rows)) & has_value())
+        cells.where(F.col("row").isin(list(rows)) & has_value())
         .groupBy(*CELL_KEY)
         .agg(F.first(cell_text(F.col("text"), F.col("num"))).alias("own_text"))
     )
@@ -174,6 +168,18 @@ def fill_headers(cells: DataFrame, sheets: DataFrame, rows: tuple[int, ...]) ->
     )
 
 
+def filled_columns(cells: DataFrame, rows: Sequence[int], **more: Column) -> DataFrame:
+    """One row per column that has a cell: its header texts ``level_<row>``, filled rightwards.
+
+    Like :func:`fill_headers`, but without the columns between cells, which only repeat their left
+    neighbour. ``cells`` holds few rows of each sheet; ``more`` are further aggregates over a column's cells.
+    """
+    own = [F.min(F.when(F.col("row") == r, cell_text(F.col("text"), F.col("num")))).alias(f"level_{r}") for r in rows]
+    columns = cells.groupBy(*SHEET_KEY, "file_rank", "col").agg(*own, *[value.alias(name) for name, value in more.items()])
+    left = Window.partitionBy(*SHEET_KEY).orderBy("col").rowsBetween(Window.unboundedPreceding, 0)
+    return columns.withColumns({f"level_{r}": F.last(f"level_{r}", ignorenulls=True).over(left) for r in rows})
+
+
 def header_levels(filled: DataFrame, rows: tuple[int, ...]) -> DataFrame:
     """One row per sheet column with one ``level_<row>`` and ``own_<row>`` column per header row."""
     aggs = []

@@ -4,24 +4,26 @@ Agri reports carry, in sheet ``Выдано``, a three-row header (period, firm
 6-column month blocks, and one body row for agriculture. The mart has detail types 2-7 (size x
 currency), their total as type 1, and year rows for complete years.
 
-Plan: select files and sheet -> forward-fill header rows 4-6 -> compose ``period | size currency``
--> find the agriculture row -> read its cells (blank = 0) -> map labels to codes -> rightmost
-column per file -> per-file total -> lowest file_rank per key -> complete-year sums.
+Plan: select files and sheet, and find the agriculture row in the same scan -> stage the header rows
+and that row -> fill header rows 4-6 rightwards -> compose ``period | size currency`` -> read the
+agriculture cells (blank = 0) -> map labels to codes -> rightmost column per file -> per-file total
+-> lowest file_rank per key -> complete-year sums.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions import locale_number, named_period, round2, sum_exact, unicode_trim
-from sheetfold.layouts import AGRI, AGRI_ROW_KEYWORD, AGRI_TITLE, AGRI_TITLE_EXCLUDES, ISSUED_SHEET
+from sheetfold.layouts import AGRI, AGRI_ROW_KEYWORD, AGRI_TITLE, AGRI_TITLE_EXCLUDES
 from sheetfold.operators.cells import (
-    SHEET_KEY, broadcast_if_small, cells_of, fill_headers, header_levels, job_cells, keep, sheet_of_role,
+    SHEET_KEY, ReportSheets, fill_headers, filled_columns, header_levels, keep, read_sheets,
 )
 from sheetfold.operators.facts import dedup_first, rollup_years, stamp_package
+from sheetfold.sinks.staging import Scratch
 
 MART = "agri"
 COLUMNS = ["LOAD_DATE", "PACKAGE_ID", "TYPE", "TYPE_DESCRIPTION", "AGRICULTURAL_INDUSTRY", "PERIOD", "PERIOD_TYPE"]
@@ -38,92 +40,67 @@ def agri_title(title):
 
 def agri_files(landed: DataFrame) -> DataFrame:
     """``file_id, file_rank`` of landed agri reports."""
-    return keep(
-        landed.where(agri_title(F.col("title"))).select("file_id", "file_rank")
+    return landed.where(agri_title(F.col("title"))).select("file_id", "file_rank")
+
+
+def read_agri(cells: DataFrame, files: DataFrame, scratch: Scratch | None = None) -> ReportSheets:
+    """What an agri job reads: of each issued sheet the header rows and ``data_row``, the first row
+    whose column 0 mentions agriculture in any case (null if there is none)."""
+    mentions = (F.col("col") == 0) & (F.col("kind") == "text") & F.lower("text").contains(AGRI_ROW_KEYWORD)
+    wanted = F.col("row").isin(list(AGRI.header_rows)) | (F.col("row") == F.col("data_row"))
+    data_row = F.min(F.when(mentions, F.col("row")))
+    return read_sheets(cells, files, ("issued_exact",), wanted, scratch, data_row=data_row)
+
+
+def _header_parts() -> dict[str, Column]:
+    """``period | size currency`` from the three header levels, and its parts if none holds a bar itself."""
+    period, size, currency = (unicode_trim(F.col(f"level_{r}")) for r in AGRI.header_rows)
+    series = F.concat(size, F.lit(" "), currency)
+    header = F.concat(period, F.lit(" | "), series)
+    two = header.isNotNull() & ~period.contains("|") & ~series.contains("|")
+    return {"header": header, "period_label": F.when(two, period), "label": F.when(two, unicode_trim(series))}
+
+
+def agri_headers(report: ReportSheets) -> DataFrame:
+    """Composed headers of every column: ``file_id, sheet_idx, col, header, period, label, spacer``."""
+    filled = fill_headers(report.cells, report.sheets, AGRI.header_rows)
+    own = [F.col(f"own_{r}") for r in AGRI.header_rows]
+    return header_levels(filled, AGRI.header_rows).withColumns(_header_parts()).select(
+        *SHEET_KEY, "col", "header", named_period(F.col("period_label")).alias("period"), "label",
+        (~F.coalesce(own[0] | own[1] | own[2], F.lit(False))).alias("spacer"),
     )
 
 
-def agri_cells(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """The cells an agri job reads: the issued sheet of agri files."""
-    return job_cells(cells, files, F.col("sheet") == ISSUED_SHEET)
-
-
-def agri_sheets(cells: DataFrame, files: DataFrame) -> DataFrame:
-    return sheet_of_role(cells, files, "issued_exact")
-
-
-def agri_headers(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Composed headers per column: ``file_id, sheet_idx, col, header, period, label, spacer``."""
-    r4, r5, r6 = AGRI.header_rows
-    levels = header_levels(fill_headers(cells, sheets, AGRI.header_rows), AGRI.header_rows)
-    def level(r: int):
-        return unicode_trim(F.col(f"level_{r}"))
-
-    header = F.concat(level(r4), F.lit(" | "), level(r5), F.lit(" "), level(r6))
-    parts = F.split(F.col("header"), r"\|")
-    two = F.size(parts) == 2
-    return keep(
-        levels.select(
-            *SHEET_KEY,
-            "col",
-            header.alias("header"),
-            (~F.coalesce(F.col(f"own_{r4}") | F.col(f"own_{r5}") | F.col(f"own_{r6}"), F.lit(False))).alias("spacer"),
-        ).select(
-            "*",
-            F.when(two, named_period(unicode_trim(parts.getItem(0)))).alias("period"),
-            F.when(two, unicode_trim(parts.getItem(1))).alias("label"),
-        )
-    )
-
-
-def agri_data_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """``file_id, sheet_idx, data_row``: first row whose column 0 mentions agriculture, any case.
+def agri_columns(report: ReportSheets) -> DataFrame:
+    """Every column with a cell in the header or the agriculture row, and what that row holds there.
 
-    One row per sheet; it is broadcast (after a size check) where it meets the cells, because a
-    join on (file, sheet) alone would send a whole archive workbook to one task.
+    Columns: ``file_id, file_rank, sheet_idx, data_row, col, header, period_label, period, label, kind,
+    text, num``; the last three are null for a blank.
     """
-    hits = cells_of(
-        cells, sheets, (F.col("col") == 0) & (F.col("kind") == "text") & F.lower("text").contains(AGRI_ROW_KEYWORD)
-    )
-    return broadcast_if_small(hits.groupBy(*SHEET_KEY).agg(F.min("row").alias("data_row")))
+    cell = F.max(F.when(F.col("row") == F.col("data_row"), F.struct("kind", "text", "num")))
+    columns = filled_columns(report.cells, AGRI.header_rows, cell=cell, data_row=F.max("data_row"))
+    return keep(columns.where(F.col("col") >= 1).withColumns(_header_parts()).select(
+        *SHEET_KEY, "file_rank", "data_row", "col", "header", "period_label",
+        named_period(F.col("period_label")).alias("period"), "label", "cell.*",
+    ))
 
 
-def agri_cell_values(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """Every header column of the agri row with its read value and why it was not used.
+def agri_cell_values(report: ReportSheets) -> DataFrame:
+    """The columns of sheets with an agriculture row, with the value read there and why it was not used.
 
-    Columns: ``file_id, file_rank, sheet_idx, col, header, period, label, kind, text, value, reason``.
-    ``reason`` is null for usable cells.
+    Adds ``value`` and ``reason`` to :func:`agri_columns`; ``reason`` is null for usable cells.
     """
-    sheets = agri_sheets(cells, files)
-    headers = agri_headers(cells, sheets).where(F.col("col") >= 1)
-    rows = agri_data_rows(cells, sheets)
-    body = (
-        cells_of(cells, sheets)
-        .join(rows, SHEET_KEY)
-        .where(F.col("row") == F.col("data_row"))
-        .groupBy(*SHEET_KEY, "col")
-        .agg(F.first("kind").alias("kind"), F.first("text").alias("text"), F.first("num").alias("num"))
-    )
     value = (
         F.when(F.col("kind").isNull(), F.lit(0.0))
         .when(F.col("kind") == "number", F.col("num"))
         .otherwise(locale_number(F.col("text")))
     )
-    joined = (
-        headers.join(rows, SHEET_KEY)
-        .join(body, [*SHEET_KEY, "col"], "left")
-        .join(files.select("file_id", "file_rank"), "file_id")
-        .where(~(F.col("spacer") & F.col("kind").isNull()))
-    )
     reason = (
         F.when(F.col("header").isNull(), F.lit("no_header"))
         .when(F.col("period").isNull(), F.lit("no_period"))
         .when(F.col("value").isNull(), F.lit("not_a_number"))
     )
-    return joined.select(
-        "file_id", "file_rank", "sheet_idx", "col", "header", "period", "label", "kind", "text",
-        value.alias("value"),
-    ).withColumn("reason", reason)
+    return agri_columns(report).where("data_row is not null").withColumn("value", value).withColumn("reason", reason)
 
 
 def agri_codes(codes: DataFrame) -> DataFrame:
@@ -132,13 +109,13 @@ def agri_codes(codes: DataFrame) -> DataFrame:
     ).dropDuplicates(["TYPE"])
 
 
-def agri_file_facts(cells: DataFrame, files: DataFrame, codes: DataFrame) -> DataFrame:
+def agri_file_facts(report: ReportSheets, codes: DataFrame) -> DataFrame:
     """Per file month rows: details 2-7 (rightmost column wins) and their total as type 1.
 
     Columns: ``file_id, file_rank, PERIOD, TYPE, value``.
     """
     dim = agri_codes(codes)
-    usable = agri_cell_values(cells, files).where(F.col("reason").isNull())
+    usable = agri_cell_values(report).where(F.col("reason").isNull())
     details = (
         usable.join(F.broadcast(dim.where(F.col("label").isNotNull())), "label")
         .groupBy("file_id", "file_rank", F.col("period").alias("PERIOD"), "TYPE")
@@ -157,29 +134,29 @@ def agri_months(facts: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def agri_mart(
-    cells: DataFrame,
-    files: DataFrame,
-    codes: DataFrame,
-    load_date: dt.datetime,
-    package_id: int,
-    complete_years: bool = True,
-) -> DataFrame:
-    """The agri mart for one package: month rows plus year rows.
+def agri_years(months: DataFrame, keys: tuple[str, ...] = ("TYPE",), complete_years: bool = True) -> DataFrame:
+    """Year rows of the chosen months.
 
     ``complete_years`` keeps only years with all 12 months, rounded; otherwise every year seen
     is summed unrounded.
     """
-    months = agri_months(agri_file_facts(cells, files, codes), codes)
-    years = rollup_years(
-        months,
-        ["TYPE"],
-        value="AGRICULTURAL_INDUSTRY",
-        complete_only=complete_years,
-        rounded=complete_years,
+    return rollup_years(
+        months, list(keys), value="AGRICULTURAL_INDUSTRY", complete_only=complete_years, rounded=complete_years,
         carry=["TYPE_DESCRIPTION"],
     ).withColumn("PERIOD_TYPE", F.lit("year"))
-    return stamp_package(months.unionByName(years), load_date, package_id, COLUMNS)
+
+
+def agri_package(report: ReportSheets, codes: DataFrame, load_date: dt.datetime, package_id: int,
+                 complete_years: bool = True) -> DataFrame:
+    """The agri mart for one package, from staged reports: month rows plus year rows."""
+    months = agri_months(agri_file_facts(report, codes), codes)
+    return stamp_package(months.unionByName(agri_years(months, complete_years=complete_years)), load_date, package_id, COLUMNS)
+
+
+def agri_mart(cells: DataFrame, files: DataFrame, codes: DataFrame, load_date: dt.datetime, package_id: int,
+              complete_years: bool = True) -> DataFrame:
+    """The agri mart for one package, from decoded cells."""
+    return agri_package(read_agri(cells, files), codes, load_date, package_id, complete_years)
 
 
 def legacy_annual_replay(facts: DataFrame) -> DataFrame:

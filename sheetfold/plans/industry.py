@@ -3,9 +3,9 @@
 Industry reports carry, in sheet ``Выдано``, a period row (``MM.YY`` per 2-column block) over a
 metric row (``Количество`` / ``Сумма``), and one body row per industry from row 5.
 
-Plan: select files and sheet -> forward-fill rows 3-4 -> ``period_metric`` names, made unique ->
-keep amount columns -> unpivot body cells -> map normalised labels to codes -> drop files with a
-text amount -> leftmost column, then topmost row, per file -> per-file complete years ->
+Plan: select files and sheet -> map normalised row labels to codes, so that only their rows go on ->
+fill rows 3-4 rightwards -> ``period_metric`` names -> keep amount columns -> drop files with a text
+amount -> leftmost column, then topmost row, per file -> per-file complete years ->
 lowest file_rank per key.
 """
 
@@ -13,15 +13,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions import collapse_ws, mm_yy_period, plain_decimal, strip_ordinal, unicode_trim
-from sheetfold.layouts import AMOUNT_SUFFIX, CUMULATIVE_PREFIX, INDUSTRY, INDUSTRY_TITLE, ISSUED_SHEET
+from sheetfold.layouts import AMOUNT_SUFFIX, CUMULATIVE_PREFIX, INDUSTRY, INDUSTRY_TITLE
 from sheetfold.operators.cells import (
-    SHEET_KEY, keep, cells_of, fill_headers, header_levels, job_cells, sheet_of_role, unique_names,
+    CELL_KEY, SHEET_KEY, ReportSheets, broadcast_if_small, fill_headers, filled_columns, header_levels, keep, read_sheets,
+    unique_names,
 )
 from sheetfold.operators.facts import dedup_first, rollup_years, stamp_package
+from sheetfold.sinks.staging import Scratch
 
 MART = "industry"
 COLUMNS = ["LOAD_DATE", "TYPE", "TYPE_DESCRIPTION", "PERIOD", "PERIOD_TYPE", "ISSUED_LOAN_SUM", "PACKAGE_ID"]
@@ -35,53 +37,64 @@ def industry_title(title):
 
 def industry_files(landed: DataFrame) -> DataFrame:
     """``file_id, file_rank`` of landed industry reports."""
-    return keep(
-        landed.where(industry_title(F.col("title"))).select("file_id", "file_rank")
-    )
+    return landed.where(industry_title(F.col("title"))).select("file_id", "file_rank")
 
 
-def industry_cells_scope(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """The cells an industry job reads: header and body rows of the issued sheet of industry files."""
-    return job_cells(cells, files, F.col("sheet") == ISSUED_SHEET, F.col("row") >= INDUSTRY.header_rows[0])
+def read_industry(cells: DataFrame, files: DataFrame, scratch: Scratch | None = None) -> ReportSheets:
+    """What an industry job reads: header and body rows of each issued sheet."""
+    return read_sheets(cells, files, ("issued_exact",), F.col("row") >= INDUSTRY.header_rows[0], scratch)
 
 
-def industry_sheets(cells: DataFrame, files: DataFrame) -> DataFrame:
-    return sheet_of_role(cells, files, "issued_exact")
+def _column_name() -> Column:
+    """``period_metric`` of a column; null where one of them is missing."""
+    period, metric = (unicode_trim(F.col(f"level_{r}")) for r in INDUSTRY.header_rows)
+    return F.concat(period, F.lit("_"), metric)
 
 
-def industry_names(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Unique column names per sheet column: ``file_id, sheet_idx, col, name, amount``."""
-    r3, r4 = INDUSTRY.header_rows
-    levels = header_levels(fill_headers(cells, sheets, INDUSTRY.header_rows), INDUSTRY.header_rows)
-    a, b = unicode_trim(F.col(f"level_{r3}")), unicode_trim(F.col(f"level_{r4}"))
-    base = F.when(a.isNull() | b.isNull(), F.concat(F.lit("col_"), F.col("col").cast("string"))).otherwise(
-        F.concat(a, F.lit("_"), b)
-    )
+def _is_amount(name: Column) -> Column:
+    return name.endswith(AMOUNT_SUFFIX) & ~name.startswith(CUMULATIVE_PREFIX)
+
+
+def industry_names(report: ReportSheets) -> DataFrame:
+    """Unique names of all sheet columns: ``file_id, sheet_idx, col, name, amount``."""
+    levels = header_levels(fill_headers(report.cells, report.sheets, INDUSTRY.header_rows), INDUSTRY.header_rows)
+    base = F.coalesce(_column_name(), F.concat(F.lit("col_"), F.col("col").cast("string")))
     named = unique_names(levels.select(*SHEET_KEY, "col", base.alias("base")))
-    amount = F.col("name").endswith(AMOUNT_SUFFIX) & ~F.col("name").startswith(CUMULATIVE_PREFIX)
-    return keep(
-        named.select(*SHEET_KEY, "col", "name", amount.alias("amount"))
-    )
+    return named.select(*SHEET_KEY, "col", "name", _is_amount(F.col("name")).alias("amount"))
 
 
-def industry_body(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Body cells of amount columns with their row label and column name.
+def sum_columns(report: ReportSheets) -> DataFrame:
+    """Columns of sums, cumulative ones included: ``file_id, sheet_idx, file_rank, col, name``.
 
-    Columns: ``file_id, sheet_idx, row, col, label, name, kind, text, num``; duplicates of a
-    cell decoded twice are collapsed.
+    Of equal names in a sheet only the leftmost column counts. It always has a header cell of its own.
     """
-    names = industry_names(cells, sheets).where("amount")
-    body = cells_of(cells, sheets, F.col("row") >= INDUSTRY.body_from)
-    labels = body.where((F.col("col") == 0) & (F.col("kind") == "text")).groupBy(*SHEET_KEY, "row").agg(
-        F.first("text").alias("label")
-    )
-    values = (
-        body.where(F.col("col") >= 1)
-        .join(names.select(*SHEET_KEY, "col", "name"), [*SHEET_KEY, "col"])
-        .groupBy(*SHEET_KEY, "row", "col", "name")
-        .agg(F.first("kind").alias("kind"), F.first("text").alias("text"), F.first("num").alias("num"))
+    heads = report.cells.where(F.col("row").isin(list(INDUSTRY.header_rows)))
+    named = filled_columns(heads, INDUSTRY.header_rows).withColumn("name", _column_name())
+    nth = F.row_number().over(Window.partitionBy(*SHEET_KEY, "name").orderBy("col"))
+    sums = named.where(F.col("name").endswith(AMOUNT_SUFFIX)).withColumn("nth", nth)
+    return sums.where((F.col("nth") == 1) & (F.col("col") >= 1)).select(*SHEET_KEY, "file_rank", "col", "name")
+
+
+def amount_columns(report: ReportSheets) -> DataFrame:
+    """The columns of a single month's sums."""
+    return sum_columns(report).where(_is_amount(F.col("name")))
+
+
+def row_labels(report: ReportSheets) -> DataFrame:
+    """``file_id, sheet_idx, row, label`` of every body row with a text in column 0."""
+    labels = report.cells.where((F.col("row") >= INDUSTRY.body_from) & (F.col("col") == 0) & (F.col("kind") == "text"))
+    return labels.select(*SHEET_KEY, "row", F.col("text").alias("label")).dropDuplicates([*SHEET_KEY, "row"])
+
+
+def body_cells(report: ReportSheets, columns: DataFrame, labels: DataFrame) -> DataFrame:
+    """Body cells where the given columns and labelled rows cross, each once, with what both carry."""
+    body = report.cells.where((F.col("row") >= INDUSTRY.body_from) & (F.col("col") >= 1))
+    crossed = (
+        body.select(*CELL_KEY, "file_rank", "kind", "text", "num")
+        .join(labels, [*SHEET_KEY, "row"])
+        .join(broadcast_if_small(columns.drop("file_rank")), [*SHEET_KEY, "col"])
     )
-    return values.join(labels, [*SHEET_KEY, "row"])
+    return crossed.dropDuplicates(CELL_KEY)
 
 
 def cell_number(kind, text, num, outer_space: bool = True):
@@ -89,17 +102,11 @@ def cell_number(kind, text, num, outer_space: bool = True):
     return F.when(kind == "number", num).otherwise(plain_decimal(text, outer_space=outer_space))
 
 
-def crosstab_unpivot(cells: DataFrame, files: DataFrame) -> DataFrame:
+def crosstab_unpivot(report: ReportSheets) -> DataFrame:
     """Long rows ``file_id, file_rank, row, col, label, name, value`` of every numeric amount cell."""
-    sheets = industry_sheets(cells, files)
-    body = industry_body(cells, sheets).where(~((F.col("kind") == "text") & (F.col("text") == "-")))
     value = cell_number(F.col("kind"), F.col("text"), F.col("num"))
-    return (
-        body.withColumn("value", value)
-        .where(F.col("value").isNotNull())
-        .join(files.select("file_id", "file_rank"), "file_id")
-        .select("file_id", "file_rank", "row", "col", "label", "name", "value")
-    )
+    body = body_cells(report, amount_columns(report), row_labels(report)).withColumn("value", value)
+    return body.where(F.col("value").isNotNull()).select("file_id", "file_rank", "row", "col", "label", "name", "value")
 
 
 def industry_codes(codes: DataFrame) -> DataFrame:
@@ -108,6 +115,11 @@ def industry_codes(codes: DataFrame) -> DataFrame:
     ).dropDuplicates(["match_key"])
 
 
+def name_period(name: Column) -> Column:
+    """The month of a column name that begins with ``MM.YY``."""
+    return mm_yy_period(F.substring_index(name, "_", 1), "prefix")
+
+
 def label_matches(labels: DataFrame, codes: DataFrame, label: str = "label") -> DataFrame:
     """Add ``description`` (clean label, no ordinal, sheet's case) and ``TYPE`` (null if unknown)."""
     desc = strip_ordinal(collapse_ws(F.col(label)))
@@ -116,32 +128,31 @@ def label_matches(labels: DataFrame, codes: DataFrame, label: str = "label") ->
     ).drop("match_key")
 
 
-def industry_cells(cells: DataFrame, files: DataFrame, codes: DataFrame) -> DataFrame:
+def known_rows(report: ReportSheets, codes: DataFrame) -> DataFrame:
+    """``file_id, sheet_idx, row, label, description, TYPE`` of the body rows of known industries."""
+    return label_matches(row_labels(report), codes).where(F.col("TYPE").isNotNull())
+
+
+def industry_cells(report: ReportSheets, codes: DataFrame) -> DataFrame:
     """Every amount cell of a known industry with its period and verdict.
 
     Columns: ``file_id, file_rank, row, col, label, name, description, TYPE, PERIOD, kind, text,
     value, reason``. ``reason`` is ``bad_period`` (column rejected), ``text_value`` (file
     dropped) or null (usable). Blank cells and ``-`` give no row.
     """
-    sheets = industry_sheets(cells, files)
-    body = industry_body(cells, sheets).where(~((F.col("kind") == "text") & (F.col("text") == "-")))
-    period = mm_yy_period(F.substring_index(F.col("name"), "_", 1), "prefix")
-    matched = label_matches(body, codes).where(F.col("TYPE").isNotNull())
+    columns = amount_columns(report).withColumn("PERIOD", name_period(F.col("name")))
     value = cell_number(F.col("kind"), F.col("text"), F.col("num"))
     reason = F.when(F.col("PERIOD").isNull(), F.lit("bad_period")).when(F.col("value").isNull(), F.lit("text_value"))
-    return (
-        matched.withColumns({"PERIOD": period, "value": value})
-        .withColumn("reason", reason)
-        .join(files.select("file_id", "file_rank"), "file_id")
-    )
+    body = body_cells(report, columns, known_rows(report, codes))
+    return body.where(~((F.col("kind") == "text") & (F.col("text") == "-"))).withColumn("value", value).withColumn("reason", reason)
 
 
-def industry_month_rows(cells: DataFrame, files: DataFrame, codes: DataFrame) -> DataFrame:
+def industry_month_rows(report: ReportSheets, codes: DataFrame) -> DataFrame:
     """All month rows before any choice: ``file_id, file_rank, row, col, label, TYPE, description, PERIOD, value``.
 
     Files holding a text amount are left out whole, as the report cannot be trusted.
     """
-    judged = industry_cells(cells, files, codes)
+    judged = keep(industry_cells(report, codes))
     bad_files = judged.where(F.col("reason") == "text_value").select("file_id").distinct()
     return (
         judged.where(F.col("reason").isNull())
@@ -150,12 +161,12 @@ def industry_month_rows(cells: DataFrame, files: DataFrame, codes: DataFrame) ->
     )
 
 
-def industry_file_facts(cells: DataFrame, files: DataFrame, codes: DataFrame, complete_years: bool = True) -> DataFrame:
+def industry_file_facts(report: ReportSheets, codes: DataFrame, complete_years: bool = True) -> DataFrame:
     """Per file: month rows (leftmost column, then topmost row, per TYPE and PERIOD) and year rows.
 
     Columns: ``file_id, file_rank, TYPE, TYPE_DESCRIPTION, PERIOD, PERIOD_TYPE, value``.
     """
-    rows = industry_month_rows(cells, files, codes)
+    rows = industry_month_rows(report, codes)
     months = dedup_first(
         rows.select("file_id", "file_rank", "TYPE", "PERIOD", "col", "row", F.col("description").alias("TYPE_DESCRIPTION"), "value"),
         ["file_id", "TYPE", "PERIOD"],
@@ -168,27 +179,27 @@ def industry_file_facts(cells: DataFrame, files: DataFrame, codes: DataFrame, co
     return both.select("file_id", "file_rank", "TYPE", "TYPE_DESCRIPTION", "PERIOD", "PERIOD_TYPE", "value")
 
 
-def industry_mart(
-    cells: DataFrame,
-    files: DataFrame,
-    codes: DataFrame,
-    load_date: dt.datetime,
-    package_id: int,
-    complete_years: bool = True,
-) -> DataFrame:
-    """The industry mart for one package; the lowest file_rank wins per (TYPE, PERIOD, PERIOD_TYPE)."""
-    facts = industry_file_facts(cells, files, codes, complete_years=complete_years)
+def industry_package(report: ReportSheets, codes: DataFrame, load_date: dt.datetime, package_id: int,
+                     complete_years: bool = True) -> DataFrame:
+    """The industry mart for one package, from staged reports; the lowest file_rank wins per key."""
+    facts = industry_file_facts(report, codes, complete_years=complete_years)
     chosen = dedup_first(facts, KEY, ["file_rank", "file_id"])
     return stamp_package(chosen.withColumnRenamed("value", "ISSUED_LOAN_SUM"), load_date, package_id, COLUMNS)
 
 
-def legacy_annual_replay(cells: DataFrame, files: DataFrame, codes: DataFrame) -> DataFrame:
+def industry_mart(cells: DataFrame, files: DataFrame, codes: DataFrame, load_date: dt.datetime, package_id: int,
+                  complete_years: bool = True) -> DataFrame:
+    """The industry mart for one package, from decoded cells."""
+    return industry_package(read_industry(cells, files), codes, load_date, package_id, complete_years)
+
+
+def legacy_annual_replay(report: ReportSheets, codes: DataFrame) -> DataFrame:
     """Year sums per file, TYPE and raw label, taken before removing repeated periods.
 
     Reproduces old warehouse figures: a period repeated in a sheet counts more than once.
     Columns ``file_id, TYPE, label, PERIOD, amount``.
     """
-    rows = industry_month_rows(cells, files, codes).withColumn("label", collapse_ws(F.col("label")))
+    rows = industry_month_rows(report, codes).withColumn("label", collapse_ws(F.col("label")))
     return rollup_years(rows, ["file_id", "TYPE", "label"], value="value", complete_only=True).select(
         "file_id", "TYPE", "label", "PERIOD", F.col("value").alias("amount")
     )

@@ -1,24 +1,26 @@
 """Scheduled jobs with their side effects: build a mart, validate it, write it, record rejects.
 
-Every job stages its result once in the shared checkpoint folder, so counting, validating and
-writing read the same rows and never recompute the plan. Only small counts reach the driver.
+Every job stages its result once in the shared checkpoint folder, so validating and writing read
+the same rows and never recompute the plan. Only small counts reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold import reports
-from sheetfold.operators.facts import default_load_date
-from sheetfold.plans import agri, industry, total, warehouse
+from sheetfold.operators.cells import ReportSheets
+from sheetfold.operators.facts import default_load_date, next_package_id
+from sheetfold.plans import agri, industry, layout, total, warehouse
 from sheetfold.sinks.files import read_csv, read_snapshot, write_csv, write_snapshot
-from sheetfold.sinks.staging import stage
+from sheetfold.sinks.staging import Scratch, stage
 from sheetfold.sinks.storage import exists
-from sheetfold.sinks.warehouse import append_rows, max_package_id, split_rejects, write_package
+from sheetfold.sinks.warehouse import append_rows, judge_rows, max_package_id, write_package
 from sheetfold.session import scratch_dir
 from sheetfold.sources.tables import Inputs
 
@@ -67,15 +69,21 @@ def constraint_rules(mart: str) -> dict:
     return rules
 
 
-def _build(spark: SparkSession, base: str, mart: str, load_date: dt.datetime, package_id: int) -> DataFrame:
-    build = {agri.MART: reports.agri_lending_load, industry.MART: reports.industry_lending_load,
-             total.MART: reports.total_lending_load}[mart]
-    return build(spark, base, load_date=load_date, package_id=package_id)
+@dataclass(frozen=True)
+class Mart:
+    """The steps that build one mart: which reports, what to read of them, the package, what was rejected."""
 
+    files: Callable[[DataFrame], DataFrame]
+    read: Callable[..., ReportSheets]
+    package: Callable[..., DataFrame]
+    rejects: Callable[[ReportSheets, DataFrame], DataFrame]
 
-def _has_files(t: Inputs, mart: str) -> bool:
-    pick = {agri.MART: agri.agri_files, industry.MART: industry.industry_files, total.MART: total.total_files}[mart]
-    return not pick(t.landed_files).isEmpty()
+
+MARTS = {
+    agri.MART: Mart(agri.agri_files, agri.read_agri, agri.agri_package, layout.agri_rejects),
+    industry.MART: Mart(industry.industry_files, industry.read_industry, industry.industry_package, layout.industry_rejects),
+    total.MART: Mart(total.total_files, total.read_total, total.total_package, layout.total_rejects),
+}
 
 
 def run_load(spark: SparkSession, base: str, mart: str, warehouse_dir: str,
@@ -84,36 +92,38 @@ def run_load(spark: SparkSession, base: str, mart: str, warehouse_dir: str,
 
     The package id continues both the loaded history (``mart_loads``) and the target folder.
     agri and total fail when nothing results (total also when no report matches); industry
-    skips the write. Rejected cells and skipped files go to ``{warehouse_dir}/rejects``.
+    skips the write. Rejected cells and skipped files go to ``{warehouse_dir}/rejects``. The cells are
+    staged once for the package and the rejects, and removed at the end; rows are counted as they are written.
     """
     t = Inputs(spark, base)
     load_date = load_date or default_load_date()
     target = f"{warehouse_dir.rstrip('/')}/{mart}"
-    if mart == total.MART and not _has_files(t, mart):
-        raise EmptyLoad("no report link matches the total mart")
-    history = warehouse.next_package_ids(t.mart_loads).where(F.col("mart") == mart).first()[1]
-    package_id = max(int(history), max_package_id(spark, target) + 1)
-    staged = stage(_build(spark, base, mart, load_date, package_id), f"package-{mart}")
-    good, bad = split_rejects(staged, constraint_rules(mart))
-    n_good = good.count()
-    if n_good == 0:
-        if mart == industry.MART:
-            return LoadResult(mart, "skipped", None, 0, bad.count(), 0, "no rows, write skipped")
-        raise EmptyLoad(f"no {mart} rows resulted")
-    write_package(good, target)
-    rejects = reports.mart_rejects(spark, base, mart)
-    rows_bad = bad.select(
-        F.lit(mart).alias("mart"), F.lit("row").alias("scope"), F.lit(None).cast("string").alias("file_id"),
-        F.lit(None).cast("int").alias("sheet_idx"), F.lit(None).cast("int").alias("row"),
-        F.lit(None).cast("int").alias("col"), F.col("PERIOD").cast("string").alias("text"), "reason",
-    )
-    all_rejects = stage(rejects.unionByName(rows_bad).withColumn("package_id", F.lit(package_id).cast("bigint")),
-                        f"rejects-{mart}")
-    append_rows(all_rejects, f"{warehouse_dir.rstrip('/')}/rejects")
-    counts = all_rejects.agg(
-        F.count_if(F.col("scope") != "file").alias("cells"), F.count_if(F.col("scope") == "file").alias("files")
-    ).first()
-    return LoadResult(mart, "loaded", package_id, n_good, int(counts[0]), int(counts[1]))
+    steps = MARTS[mart]
+    with Scratch(spark, f"load-{mart}") as scratch:
+        report = steps.read(t.sheet_cells, steps.files(t.landed_files), scratch)
+        if mart == total.MART and report.files.isEmpty():
+            raise EmptyLoad("no report link matches the total mart")
+        package_id = max(next_package_id(t.mart_loads, mart), max_package_id(spark, target) + 1)
+        built = judge_rows(steps.package(report, t.series_codes, load_date, package_id), constraint_rules(mart))
+        rows = Observation(f"{mart} rows")
+        good = F.col("reason").isNull()
+        staged = scratch.stage(built.observe(rows, F.count_if(good).alias("good"), F.count_if(~good).alias("bad")), "package")
+        if not rows.get["good"]:
+            if mart == industry.MART:
+                return LoadResult(mart, "skipped", None, 0, rows.get["bad"], 0, "no rows, write skipped")
+            raise EmptyLoad(f"no {mart} rows resulted")
+        write_package(staged.where(good).drop("reason"), target)
+
+        bad_rows = staged.where(~good).select(
+            F.lit(mart).alias("mart"), F.lit("row").alias("scope"), F.col("PERIOD").cast("string").alias("text"), "reason"
+        )
+        rejected = steps.rejects(report, t.series_codes).unionByName(bad_rows, allowMissingColumns=True)
+        found = Observation(f"{mart} rejects")
+        of_file = F.col("scope") == "file"
+        counts = F.count_if(~of_file).alias("cells"), F.count_if(of_file).alias("files")
+        append_rows(rejected.withColumn("package_id", F.lit(package_id).cast("bigint")).observe(found, *counts),
+                    f"{warehouse_dir.rstrip('/')}/rejects")
+        return LoadResult(mart, "loaded", package_id, rows.get["good"], found.get["cells"], found.get["files"])
 
 
 def monthly_refresh(spark: SparkSession, base: str, warehouse_dir: str | None = None,
@@ -151,8 +161,6 @@ def export_mart_csv(spark: SparkSession, base: str, out_dir: str | None = None)
     return out
 
 
-
-
 def run_total_change_feed(spark: SparkSession, base: str, out_dir: str, snapshot_root: str,
                           load_date: dt.datetime | None = None, seed_from_loads: bool = False) -> dict:
     """Compare the current total mart with the latest snapshot, write the change feed as CSV and the

@@ -20,17 +20,14 @@ from sheetfold.functions import mm_yy_period, nan_to_null, unicode_trim
 from sheetfold.layouts import (
     ALL_LOANS_RATE_KEYWORD,
     FOR_RATE_TYPES,
-    ISSUED_FRAGMENT,
     NAT_RATE_TYPES,
-    RATES_FRAGMENT,
     TOTAL_ISSUED,
     TOTAL_TITLE,
     TOTALS_TYPES,
 )
-from sheetfold.operators.cells import (
-    SHEET_KEY, broadcast_if_small, cells_of, job_cells, keep, keyword_rows, lookup_cells, sheets_of_roles,
-)
+from sheetfold.operators.cells import SHEET_KEY, ReportSheets, keep, keyword_rows, lookup_cells, read_sheets
 from sheetfold.operators.facts import dedup_first, dedup_last, stamp_package
+from sheetfold.sinks.staging import Scratch
 
 MART = "total"
 COLUMNS = ["LOAD_DATE", "PACKAGE_ID", "TYPE", "TYPE_DESCRIPTION", "ISSUED_MONTH_KZT", "RATE_PERCENTAGE", "PERIOD"]
@@ -49,47 +46,34 @@ def total_title(title):
 
 def total_files(landed: DataFrame) -> DataFrame:
     """``file_id, file_rank`` of landed total reports."""
-    return keep(
-        landed.where(total_title(F.col("title"))).select("file_id", "file_rank")
-    )
+    return landed.where(total_title(F.col("title"))).select("file_id", "file_rank")
+
 
+def read_total(cells: DataFrame, files: DataFrame, scratch: Scratch | None = None) -> ReportSheets:
+    """What a total job reads: issued and rates sheets of the files that have both."""
+    return read_sheets(cells, files, ("issued", "rates"), scratch=scratch)
 
-def total_cells(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """The cells a total job reads: issued and rates sheets of total files."""
-    low = F.lower("sheet")
-    return job_cells(cells, files, low.contains(ISSUED_FRAGMENT) | low.contains(RATES_FRAGMENT))
 
+def period_columns(report: ReportSheets, mode: str = "clean") -> DataFrame:
+    """Columns of issued row 3 with a period label: ``file_id, file_rank, sheet_idx, n_cols, col, label, PERIOD``.
 
-def total_sheets(cells: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Issued and rates sheets (``file_id, sheet_idx, n_cols``) of files that have both."""
-    roles = sheets_of_roles(cells, files, ("issued", "rates"))
-    issued, rates = roles["issued"], roles["rates"]
-    return (broadcast_if_small(issued.join(rates.select("file_id"), "file_id", "left_semi")),
-            broadcast_if_small(rates.join(issued.select("file_id"), "file_id", "left_semi")))
+    PERIOD is null for a label that does not parse.
+    """
+    heads = report.of("issued").where((F.col("row") == PERIOD_ROW) & (F.col("col") >= 1) & (F.col("kind") == "text"))
+    labels = heads.where(F.col("text").contains(".")).dropDuplicates([*SHEET_KEY, "col"])
+    return labels.select(
+        *SHEET_KEY, "file_rank", "n_cols", "col", F.col("text").alias("label"), mm_yy_period(F.col("text"), mode).alias("PERIOD")
+    )
 
 
-def period_blocks(cells: DataFrame, issued: DataFrame, mode: str = "clean") -> DataFrame:
-    """Period columns of issued row 3: ``file_id, sheet_idx, col, label, PERIOD, nat_col, for_col, n_cols``.
+def period_blocks(report: ReportSheets, mode: str = "clean") -> DataFrame:
+    """The national and foreign currency columns of each period, ``nat_col`` and ``for_col``.
 
     Labels that do not parse are kept with a null PERIOD so they can be recorded as rejects;
     blocks running past the sheet width are dropped.
     """
-    labels = (
-        cells_of(cells, issued, (F.col("row") == PERIOD_ROW) & (F.col("col") >= 1) & (F.col("kind") == "text"))
-        .where(F.col("text").contains("."))
-        .groupBy(*SHEET_KEY, "col")
-        .agg(F.first("text").alias("label"))
-    )
-    return keep(
-        (
-            labels.join(issued, SHEET_KEY)
-            .select(
-                *SHEET_KEY, "col", "label", mm_yy_period(F.col("label"), mode).alias("PERIOD"),
-                (F.col("col") + 1).alias("nat_col"), (F.col("col") + 2).alias("for_col"), "n_cols",
-            )
-            .where(F.col("for_col") < F.col("n_cols"))
-        )
-    )
+    sides = {"nat_col": F.col("col") + 1, "for_col": F.col("col") + 2}
+    return keep(period_columns(report, mode).withColumns(sides).where(F.col("for_col") < F.col("n_cols")))
 
 
 def total_series(codes: DataFrame) -> DataFrame:
@@ -111,49 +95,49 @@ def _number(kind, num):
     return F.when(kind == "number", num)
 
 
-def series_amounts(cells: DataFrame, issued: DataFrame, blocks: DataFrame, codes: DataFrame) -> DataFrame:
+def series_amounts(report: ReportSheets, blocks: DataFrame, codes: DataFrame) -> DataFrame:
     """Amounts of types 1-9 per period block, with the cell each came from.
 
-    Columns: ``file_id, col, PERIOD, TYPE, TYPE_DESCRIPTION, amount, cell_row, cell_col, kind,
-    text``. A missing totals row reads 0; a blank cell null; a text cell null (and is a reject).
+    Columns: ``file_id, file_rank, sheet_idx, col, PERIOD, TYPE, TYPE_DESCRIPTION, amount, cell_row,
+    cell_col, kind, text``. A missing totals row reads 0; a blank cell null; a text cell null (and is a reject).
     """
     series = total_series(codes)
     keywords = series.where(F.col("keyword").isNotNull()).select("keyword").distinct()
-    found = keyword_rows(cells_of(cells, issued), keywords, min_row=TOTAL_ISSUED.body_from)
+    found = keyword_rows(report.of("issued"), keywords, min_row=TOTAL_ISSUED.body_from)
     detail = F.broadcast(series.where(F.col("keyword").isNotNull()))
     probes = (
         blocks.where(F.col("PERIOD").isNotNull())
-        .select(*SHEET_KEY, F.col("col").alias("block_col"), "PERIOD", "nat_col", "for_col",
+        .select(*SHEET_KEY, "file_rank", F.col("col").alias("block_col"), "PERIOD", "nat_col", "for_col",
                 F.explode(F.array(*[F.lit(t) for t in range(2, 10)])).alias("TYPE"))
         .join(detail, "TYPE")
         .join(found, [*SHEET_KEY, "keyword"], "left")
         .select(
-            *SHEET_KEY, "block_col", "PERIOD", "TYPE", "TYPE_DESCRIPTION",
+            *SHEET_KEY, "file_rank", "block_col", "PERIOD", "TYPE", "TYPE_DESCRIPTION",
             F.col("row"),
             F.when(F.col("currency") == "nat", F.col("nat_col")).otherwise(F.col("for_col")).alias("col"),
         )
     )
-    looked = lookup_cells(cells_of(cells, issued), probes)
+    looked = lookup_cells(report.of("issued"), probes)
     is_total = F.col("TYPE").isin(list(TOTALS_TYPES))
     amount = (
         F.when(F.col("row").isNull(), F.when(is_total, F.lit(0.0)))
         .otherwise(_number(F.col("kind"), F.col("num")))
     )
     details = looked.select(
-        "file_id", F.col("block_col").alias("col"), "PERIOD", "TYPE", "TYPE_DESCRIPTION",
+        *SHEET_KEY, "file_rank", F.col("block_col").alias("col"), "PERIOD", "TYPE", "TYPE_DESCRIPTION",
         amount.alias("amount"), F.col("row").alias("cell_row"), F.col("col").alias("cell_col"), "kind", "text",
     )
     t1 = series.where(F.col("TYPE") == 1).select("TYPE_DESCRIPTION").first()
     t1_desc = t1[0] if t1 else None
     ones = (
         details.where(is_total)
-        .groupBy("file_id", "col", "PERIOD")
+        .groupBy(*SHEET_KEY, "file_rank", "col", "PERIOD")
         .agg(
             F.max(F.when(F.col("TYPE") == TOTALS_TYPES[0], F.col("amount"))).alias("a"),
             F.max(F.when(F.col("TYPE") == TOTALS_TYPES[1], F.col("amount"))).alias("b"),
         )
         .select(
-            "file_id", "col", "PERIOD", F.lit(1).alias("TYPE"), F.lit(t1_desc).alias("TYPE_DESCRIPTION"),
+            *SHEET_KEY, "file_rank", "col", "PERIOD", F.lit(1).alias("TYPE"), F.lit(t1_desc).alias("TYPE_DESCRIPTION"),
             (F.col("a") + F.col("b")).alias("amount"), F.lit(None).cast("int").alias("cell_row"),
             F.lit(None).cast("int").alias("cell_col"), F.lit(None).cast("string").alias("kind"),
             F.lit(None).cast("string").alias("text"),
@@ -162,7 +146,7 @@ def series_amounts(cells: DataFrame, issued: DataFrame, blocks: DataFrame, codes
     return details.unionByName(ones)
 
 
-def period_rates(cells: DataFrame, rates: DataFrame, blocks: DataFrame) -> DataFrame:
+def period_rates(report: ReportSheets, blocks: DataFrame) -> DataFrame:
     """Rates per period block from the rates sheet: ``file_id, col, PERIOD, rate_nat, rate_for``.
 
     The leftmost rates column whose row-3 label matches the period label (outer white space, then
@@ -170,18 +154,16 @@ def period_rates(cells: DataFrame, rates: DataFrame, blocks: DataFrame) -> DataF
     (c, c+1), otherwise swapped. No match or no column c+1 gives nulls.
     """
     heads = (
-        cells_of(cells, rates, (F.col("row") == PERIOD_ROW) & (F.col("kind") == "text"))
+        report.of("rates").where((F.col("row") == PERIOD_ROW) & (F.col("kind") == "text"))
         .groupBy("file_id", label_key(F.col("text")).alias("label_key"))
-        .agg(F.min("col").alias("c"))
+        .agg(F.min("col").alias("c"), F.max("n_cols").alias("rates_cols"))
+    )
+    matched = blocks.select("file_id", "col", "PERIOD", label_key(F.col("label")).alias("label_key")).join(
+        heads, ["file_id", "label_key"], "left"
     )
-    matched = (
-        blocks.select("file_id", "col", "PERIOD", label_key(F.col("label")).alias("label_key"))
-        .join(heads, ["file_id", "label_key"], "left")
-        .join(rates.select("file_id", F.col("sheet_idx").alias("rates_idx"), F.col("n_cols").alias("rates_cols")), "file_id")
+    rate_cells = report.of("rates").where(F.col("row").isin(RATE_CURRENCY_ROW, RATE_VALUE_ROW)).dropDuplicates(
+        ["file_id", "row", "col"]
     )
-    rate_cells = cells_of(cells, rates, F.col("row").isin(RATE_CURRENCY_ROW, RATE_VALUE_ROW)).groupBy(
-        "file_id", "row", "col"
-    ).agg(F.first("kind").alias("kind"), F.first("text").alias("text"), F.first("num").alias("num"))
     cur = rate_cells.where(F.col("row") == RATE_CURRENCY_ROW).select(
         "file_id", F.col("col").alias("c"), F.col("text").alias("currency_text")
     )
@@ -202,21 +184,21 @@ def period_rates(cells: DataFrame, rates: DataFrame, blocks: DataFrame) -> DataF
     )
 
 
-def static_rates(cells: DataFrame, rates: DataFrame) -> DataFrame:
+def static_rates(report: ReportSheets) -> DataFrame:
     """One rate pair per file: columns 7 and 8 of the first all-loans row of the rates sheet.
 
     Columns ``file_id, rate_nat, rate_for``; a blank or text cell, a missing row or a narrow
     sheet gives nulls without dropping the file.
     """
-    keywords = cells.sparkSession.createDataFrame([(ALL_LOANS_RATE_KEYWORD,)], "keyword string")
-    scoped = cells_of(cells, rates)
+    scoped = report.of("rates")
+    keywords = scoped.sparkSession.createDataFrame([(ALL_LOANS_RATE_KEYWORD,)], "keyword string")
     row = keyword_rows(scoped, keywords, min_row=1).select("file_id", "sheet_idx", "row")
     probes = row.select(*SHEET_KEY, "row", F.explode(F.array(F.lit(STATIC_NAT_COL), F.lit(STATIC_FOR_COL))).alias("col"))
     looked = lookup_cells(scoped, probes).groupBy("file_id").agg(
         F.max(F.when(F.col("col") == STATIC_NAT_COL, _number(F.col("kind"), F.col("num")))).alias("rate_nat"),
         F.max(F.when(F.col("col") == STATIC_FOR_COL, _number(F.col("kind"), F.col("num")))).alias("rate_for"),
     )
-    return rates.select("file_id").join(looked, "file_id", "left")
+    return report.sheets.where("role = 'rates'").select("file_id").join(looked, "file_id", "left")
 
 
 def assign_rates(amounts: DataFrame, rates_by: DataFrame, on: list[str]) -> DataFrame:
@@ -228,44 +210,38 @@ def assign_rates(amounts: DataFrame, rates_by: DataFrame, on: list[str]) -> Data
     return amounts.join(rates_by, on, "left").withColumn("rate", nan_to_null(rate)).drop("rate_nat", "rate_for")
 
 
-def total_fan_out(
-    cells: DataFrame, files: DataFrame, codes: DataFrame, period_mode: str = "clean", rates: str = "period"
-) -> DataFrame:
+def total_fan_out(report: ReportSheets, codes: DataFrame, period_mode: str = "clean", rates: str = "period") -> DataFrame:
     """Every series of every period block of every file, before choosing among releases.
 
     Columns ``file_id, file_rank, col, PERIOD, TYPE, TYPE_DESCRIPTION, amount, rate``; rows with
     a null amount are left out.
     """
-    issued, rate_sheets = total_sheets(cells, files)
-    blocks = period_blocks(cells, issued, period_mode)
-    amounts = series_amounts(cells, issued, blocks, codes).where(F.col("amount").isNotNull())
+    blocks = period_blocks(report, period_mode)
+    amounts = series_amounts(report, blocks, codes).where(F.col("amount").isNotNull())
     if rates == "period":
-        with_rates = assign_rates(amounts, period_rates(cells, rate_sheets, blocks).drop("PERIOD"), ["file_id", "col"])
+        with_rates = assign_rates(amounts, period_rates(report, blocks).drop("PERIOD"), ["file_id", "col"])
     elif rates == "static":
-        with_rates = assign_rates(amounts, static_rates(cells, rate_sheets), ["file_id"])
+        with_rates = assign_rates(amounts, static_rates(report), ["file_id"])
     else:
         raise ValueError(f"unknown rate rule {rates!r}")
-    return with_rates.join(files.select("file_id", "file_rank"), "file_id").select(
+    return with_rates.select(
         "file_id", "file_rank", "col", "PERIOD", "TYPE", "TYPE_DESCRIPTION",
         nan_to_null(F.col("amount")).alias("amount"), "rate",
     )
 
 
-def total_rejects(cells: DataFrame, files: DataFrame, codes: DataFrame, period_mode: str = "clean") -> DataFrame:
+def total_rejects(report: ReportSheets, codes: DataFrame, period_mode: str = "clean") -> DataFrame:
     """Cells the total load rejects: unparsable period labels and text amounts.
 
     Columns ``file_id, sheet_idx, row, col, text, reason``.
     """
-    issued, _ = total_sheets(cells, files)
-    blocks = period_blocks(cells, issued, period_mode)
-    bad_periods = blocks.where(F.col("PERIOD").isNull()).select(
+    bad_periods = period_columns(report, period_mode).where(F.col("PERIOD").isNull()).select(
         "file_id", "sheet_idx", F.lit(PERIOD_ROW).alias("row"), "col", F.col("label").alias("text"),
         F.lit("bad_period").alias("reason"),
     )
-    amounts = series_amounts(cells, issued, blocks, codes)
+    amounts = series_amounts(report, period_blocks(report, period_mode), codes)
     bad_cells = (
         amounts.where(F.col("kind") == "text")
-        .join(issued.select("file_id", "sheet_idx"), "file_id")
         .select("file_id", "sheet_idx", F.col("cell_row").alias("row"), F.col("cell_col").alias("col"), "text",
                 F.lit("text_value").alias("reason"))
         .dropDuplicates(["file_id", "sheet_idx", "row", "col"])
@@ -273,22 +249,14 @@ def total_rejects(cells: DataFrame, files: DataFrame, codes: DataFrame, period_m
     return bad_periods.unionByName(bad_cells)
 
 
-def total_mart(
-    cells: DataFrame,
-    files: DataFrame,
-    codes: DataFrame,
-    load_date: dt.datetime,
-    package_id: int,
-    period_mode: str = "clean",
-    rates: str = "period",
-    latest_release: bool = False,
-) -> DataFrame:
-    """The total mart for one package.
+def total_package(report: ReportSheets, codes: DataFrame, load_date: dt.datetime, package_id: int,
+                  period_mode: str = "clean", rates: str = "period", latest_release: bool = False) -> DataFrame:
+    """The total mart for one package, from staged reports.
 
     By default the lowest file_rank, then the leftmost column, wins per (PERIOD, TYPE);
     ``latest_release`` keeps the highest file_rank and rightmost column instead.
     """
-    facts = total_fan_out(cells, files, codes, period_mode, rates).select(
+    facts = total_fan_out(report, codes, period_mode, rates).select(
         "file_rank", "file_id", "col", "PERIOD", "TYPE", "TYPE_DESCRIPTION",
         F.col("amount").alias("ISSUED_MONTH_KZT"), F.col("rate").alias("RATE_PERCENTAGE"),
     )
@@ -297,6 +265,12 @@ def total_mart(
     return stamp_package(chosen, load_date, package_id, COLUMNS)
 
 
+def total_mart(cells: DataFrame, files: DataFrame, codes: DataFrame, load_date: dt.datetime, package_id: int,
+               period_mode: str = "clean", rates: str = "period", latest_release: bool = False) -> DataFrame:
+    """The total mart for one package, from decoded cells."""
+    return total_package(read_total(cells, files), codes, load_date, package_id, period_mode, rates, latest_release)
+
+
 # SQL statement of the period blocks over the stored tables, used to check the job.
 
 PERIOD_COLUMN_BLOCKS_SQL = """

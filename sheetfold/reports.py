@@ -16,9 +16,10 @@ from sheetfold.functions import locale_number, period_of, unicode_trim
 from sheetfold.functions.periods import MODES
 from sheetfold.layouts import ALL_LOANS_RATE_KEYWORD
 from sheetfold.operators import cells as grid
+from sheetfold.operators.cells import ReportSheets
 from sheetfold.operators.changes import change_feed, upsert
 from sheetfold.operators.facts import default_load_date, dedup_first, next_package_id
-from sheetfold.plans import agri, discovery, history, industry, total, warehouse
+from sheetfold.plans import agri, discovery, history, industry, layout, total, warehouse
 from sheetfold.sources import fetch
 from sheetfold.sources.tables import Inputs
 from sheetfold.sources.xlsx import decode_bodies
@@ -30,20 +31,16 @@ def _inputs(spark: SparkSession, base: str) -> Inputs:
     return Inputs(spark, base)
 
 
-def _agri(t: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Cells and files of agri reports; the cells are scoped and kept for the job."""
-    files = agri.agri_files(t.landed_files)
-    return agri.agri_cells(t.sheet_cells, files), files
+def _agri(t: Inputs) -> ReportSheets:
+    return agri.read_agri(t.sheet_cells, agri.agri_files(t.landed_files))
 
 
-def _industry(t: Inputs) -> tuple[DataFrame, DataFrame]:
-    files = industry.industry_files(t.landed_files)
-    return industry.industry_cells_scope(t.sheet_cells, files), files
+def _industry(t: Inputs) -> ReportSheets:
+    return industry.read_industry(t.sheet_cells, industry.industry_files(t.landed_files))
 
 
-def _total(t: Inputs) -> tuple[DataFrame, DataFrame]:
-    files = total.total_files(t.landed_files)
-    return total.total_cells(t.sheet_cells, files), files
+def _total(t: Inputs) -> ReportSheets:
+    return total.read_total(t.sheet_cells, total.total_files(t.landed_files))
 
 
 # ---------------------------------------------------------------- cells and grids
@@ -56,7 +53,7 @@ def decoded_duplicate_cleanup(spark: SparkSession, base: str) -> DataFrame:
 
 def sheet_selection(spark: SparkSession, base: str) -> DataFrame:
     """Per workbook, the sheet each report role reads."""
-    return grid.sheet_roles(_inputs(spark, base).sheet_cells)
+    return grid.sheet_roles(_inputs(spark, base).sheet_cells).select("file_id", "role", "sheet_idx", "sheet")
 
 
 def header_fill(spark: SparkSession, base: str, rows: tuple[int, ...] = HEADER_ROWS) -> DataFrame:
@@ -68,15 +65,12 @@ def header_fill(spark: SparkSession, base: str, rows: tuple[int, ...] = HEADER_R
 
 def header_names(spark: SparkSession, base: str) -> DataFrame:
     """Unique ``period_metric`` column names of industry issued sheets."""
-    cells, files = _industry(_inputs(spark, base))
-    sheets = industry.industry_sheets(cells, files)
-    return industry.industry_names(cells, sheets).select("file_id", "col", "name", "amount")
+    return industry.industry_names(_industry(_inputs(spark, base))).select("file_id", "col", "name", "amount")
 
 
 def crosstab_unpivot(spark: SparkSession, base: str) -> DataFrame:
     """Industry cross-tabs as long (row label, column name, value) rows."""
-    t = _inputs(spark, base)
-    return industry.crosstab_unpivot(*_industry(t))
+    return industry.crosstab_unpivot(_industry(_inputs(spark, base)))
 
 
 def series_keywords(codes: DataFrame) -> DataFrame:
@@ -118,12 +112,8 @@ def locale_numbers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _industry_labels(t: Inputs) -> DataFrame:
-    cells, files = _industry(t)
-    sheets = industry.industry_sheets(cells, files)
-    body = grid.cells_of(cells, sheets, (F.col("row") >= industry.INDUSTRY.body_from) & (F.col("col") == 0))
-    return body.where(F.col("kind") == "text").select("file_id", F.col("text").alias("label")).join(
-        files, "file_id"
-    )
+    report = _industry(t)
+    return industry.row_labels(report).select("file_id", "label").join(report.files, "file_id")
 
 
 def label_code_match(spark: SparkSession, base: str) -> DataFrame:
@@ -139,12 +129,9 @@ def unmatched_series_labels(spark: SparkSession, base: str) -> DataFrame:
     ind = industry.label_matches(_industry_labels(t), t.series_codes).where(F.col("TYPE").isNull()).select(
         F.lit("industry").alias("mart"), "label", "file_id", "file_rank"
     )
-    cells, files = _agri(t)
-    heads = agri.agri_headers(cells, agri.agri_sheets(cells, files)).where(
-        (F.col("col") >= 1) & F.col("label").isNotNull()
-    )
+    heads = agri.agri_columns(_agri(t)).where(F.col("label").isNotNull())
     known = agri.agri_codes(t.series_codes).where(F.col("label").isNotNull()).select("label")
-    ag = heads.join(F.broadcast(known), "label", "left_anti").join(files, "file_id").select(
+    ag = heads.join(F.broadcast(known), "label", "left_anti").select(
         F.lit("agri").alias("mart"), "label", "file_id", "file_rank"
     )
     return ind.unionByName(ag).groupBy("mart", "label").agg(
@@ -154,8 +141,7 @@ def unmatched_series_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def agri_header_names(spark: SparkSession, base: str) -> DataFrame:
     """Composed three-level agri headers split into period and series label."""
-    cells, files = _agri(_inputs(spark, base))
-    return agri.agri_headers(cells, agri.agri_sheets(cells, files)).select(
+    return agri.agri_headers(_agri(_inputs(spark, base))).select(
         "file_id", "col", "header", "period", "label", "spacer"
     )
 
@@ -163,138 +149,71 @@ def agri_header_names(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- total report pieces
 
 
-def _total_parts(t: Inputs):
-    cells, files = _total(t)
-    issued, rates = total.total_sheets(cells, files)
-    return cells, issued, rates
-
-
 def period_column_blocks(spark: SparkSession, base: str) -> DataFrame:
     """National and foreign currency columns of each period of total issued sheets."""
-    cells, issued, _ = _total_parts(_inputs(spark, base))
-    return total.period_blocks(cells, issued).where(F.col("PERIOD").isNotNull()).select(
+    return total.period_blocks(_total(_inputs(spark, base))).where(F.col("PERIOD").isNotNull()).select(
         "file_id", "col", "label", "PERIOD", "nat_col", "for_col"
     )
 
 
 def period_rate_match(spark: SparkSession, base: str) -> DataFrame:
     """Rates of each period of a total report, from its rates sheet."""
-    cells, issued, rates = _total_parts(_inputs(spark, base))
-    blocks = total.period_blocks(cells, issued).where(F.col("PERIOD").isNotNull())
-    return total.period_rates(cells, rates, blocks)
+    report = _total(_inputs(spark, base))
+    return total.period_rates(report, total.period_blocks(report).where(F.col("PERIOD").isNotNull()))
 
 
 def static_rate_pairs(spark: SparkSession, base: str) -> DataFrame:
     """One national and one foreign rate per total report, from its all-loans row."""
-    cells, files = _total(_inputs(spark, base))
-    rates = grid.sheet_of_role(cells, files, "rates")
-    return total.static_rates(cells, rates)
+    t = _inputs(spark, base)
+    return total.static_rates(grid.read_sheets(t.sheet_cells, total.total_files(t.landed_files), ("rates",)))
 
 
 def total_series_fan_out(spark: SparkSession, base: str) -> DataFrame:
     """Every period of every total report as its nine series with rates."""
     t = _inputs(spark, base)
-    return total.total_fan_out(*_total(t), t.series_codes)
+    return total.total_fan_out(_total(t), t.series_codes)
 
 
 def agri_file_facts(spark: SparkSession, base: str) -> DataFrame:
     """Per agri report, the month details and their total."""
     t = _inputs(spark, base)
-    return agri.agri_file_facts(*_agri(t), t.series_codes)
+    return agri.agri_file_facts(_agri(t), t.series_codes)
 
 
 def industry_file_facts(spark: SparkSession, base: str) -> DataFrame:
     """Per industry report, its month rows and complete-year rows."""
     t = _inputs(spark, base)
-    return industry.industry_file_facts(*_industry(t), t.series_codes)
+    return industry.industry_file_facts(_industry(t), t.series_codes)
 
 
 def legacy_annual_replay(spark: SparkSession, base: str) -> DataFrame:
     """Legacy agri year sums taken before choosing among releases."""
     t = _inputs(spark, base)
-    return agri.legacy_annual_replay(agri.agri_file_facts(*_agri(t), t.series_codes))
+    return agri.legacy_annual_replay(agri.agri_file_facts(_agri(t), t.series_codes))
 
 
 def industry_legacy_annual_replay(spark: SparkSession, base: str) -> DataFrame:
     """Legacy industry year sums taken before removing repeated periods within a report."""
     t = _inputs(spark, base)
-    return industry.legacy_annual_replay(*_industry(t), t.series_codes)
+    return industry.legacy_annual_replay(_industry(t), t.series_codes)
 
 
-def file_layout_validation(spark: SparkSession, base: str, marts: tuple[str, ...] = ("agri", "industry", "total")
-                           ) -> DataFrame:
+def file_layout_validation(spark: SparkSession, base: str) -> DataFrame:
     """Each mart's report files checked against the layout it expects."""
     t = _inputs(spark, base)
-    out = []
-    if "agri" in marts:
-        out.append(_agri_layout(t))
-    if "industry" in marts:
-        out.append(_industry_layout(t))
-    if "total" in marts:
-        out.append(_total_layout(t))
-    union = out[0]
-    for part in out[1:]:
-        union = union.unionByName(part)
-    n = F.coalesce(F.col("n_periods"), F.lit(0))
-    status = (
-        F.when(F.col("has_sheet").isNull(), F.lit("missing_sheet"))
-        .when(n == 0, F.lit("no_periods"))
-        .when(F.col("has_row").isNull(), F.lit("no_data_row"))
-        .otherwise(F.lit("ok"))
-    )
-    return union.select(
-        "mart", "file_id", "file_rank", status.alias("status"),
-        F.when(F.col("has_sheet").isNotNull(), n).cast("bigint").alias("n_periods"),
-    )
-
-
-def _agri_layout(t: Inputs) -> DataFrame:
-    cells, af = _agri(t)
-    a_sheets = agri.agri_sheets(cells, af)
-    a_periods = agri.agri_headers(cells, a_sheets).groupBy("file_id").agg(F.count_distinct("period").alias("n_periods"))
-    a_rows = agri.agri_data_rows(cells, a_sheets).select("file_id", F.lit(True).alias("has_row"))
-    return (
-        af.join(a_sheets.select("file_id", F.lit(True).alias("has_sheet")), "file_id", "left")
-        .join(a_periods, "file_id", "left").join(a_rows, "file_id", "left")
-        .withColumn("mart", F.lit("agri"))
-    )
-
-
-def _industry_layout(t: Inputs) -> DataFrame:
-    cells, inf = _industry(t)
-    i_sheets = industry.industry_sheets(cells, inf)
-    i_periods = industry.industry_names(cells, i_sheets).select(
-        "file_id", period_of(F.substring_index(F.col("name"), "_", 1), "prefix").alias("p")
-    ).groupBy("file_id").agg(F.count_distinct("p").alias("n_periods"))
-    return (
-        inf.join(i_sheets.select("file_id", F.lit(True).alias("has_sheet")), "file_id", "left")
-        .join(i_periods, "file_id", "left").withColumn("has_row", F.lit(True)).withColumn("mart", F.lit("industry"))
-    )
-
-
-def _total_layout(t: Inputs) -> DataFrame:
-    cells, tf = _total(t)
-    issued, _ = total.total_sheets(cells, tf)
-    labels = grid.cells_of(cells, issued, (F.col("row") == total.PERIOD_ROW) & (F.col("col") >= 1) & (F.col("kind") == "text"))
-    t_periods = labels.where(F.col("text").contains(".")).groupBy("file_id").agg(
-        F.count_distinct(period_of(F.col("text"), "clean")).alias("n_periods")
-    )
-    return (
-        tf.join(issued.select("file_id", F.lit(True).alias("has_sheet")), "file_id", "left")
-        .join(t_periods, "file_id", "left").withColumn("has_row", F.lit(True)).withColumn("mart", F.lit("total"))
-    )
+    return layout.check_agri(_agri(t)).unionByName(layout.check_industry(_industry(t))).unionByName(layout.check_total(_total(t)))
 
 
 def period_source_files(spark: SparkSession, base: str) -> DataFrame:
     """Which release supplies each mart series and month, and how many releases disagree."""
     t = _inputs(spark, base)
-    a = agri.agri_file_facts(*_agri(t), t.series_codes).select(
+    a = agri.agri_file_facts(_agri(t), t.series_codes).select(
         F.lit("agri").alias("mart"), "file_id", "file_rank", "PERIOD", "TYPE", "value"
     )
-    i = industry.industry_file_facts(*_industry(t), t.series_codes).where(
+    i = industry.industry_file_facts(_industry(t), t.series_codes).where(
         F.col("PERIOD_TYPE") == "month"
     ).select(F.lit("industry").alias("mart"), "file_id", "file_rank", "PERIOD", "TYPE", "value")
-    fan = total.total_fan_out(*_total(t), t.series_codes)
+    fan = total.total_fan_out(_total(t), t.series_codes)
     tt = dedup_first(fan.select("file_id", "file_rank", "PERIOD", "TYPE", "col", F.col("amount").alias("value")),
                      ["file_id", "PERIOD", "TYPE"], ["col"]).select(
         F.lit("total").alias("mart"), "file_id", "file_rank", "PERIOD", "TYPE", "value"
@@ -307,61 +226,12 @@ def period_source_files(spark: SparkSession, base: str) -> DataFrame:
     ).select("mart", "PERIOD", "TYPE", "s.file_id", "s.file_rank", "n_files", "n_values")
 
 
-REJECT_COLUMNS = ["mart", "scope", "file_id", "sheet_idx", "row", "col", "text", "reason"]
-
-
-def _skipped_files(validation: DataFrame) -> DataFrame:
-    return validation.where(F.col("status") != "ok").select(
-        "mart", F.lit("file").alias("scope"), "file_id", F.lit(None).cast("int").alias("sheet_idx"),
-        F.lit(None).cast("int").alias("row"), F.lit(None).cast("int").alias("col"),
-        F.lit(None).cast("string").alias("text"), F.col("status").alias("reason"),
-    )
-
-
-def mart_rejects(spark: SparkSession, base: str, mart: str) -> DataFrame:
-    """Cells, columns and files one load rejects, with scope (cell, column, file) and reason."""
-    t = _inputs(spark, base)
-    skipped = _skipped_files(file_layout_validation(spark, base, marts=(mart,)))
-    if mart == agri.MART:
-        cells, af = _agri(t)
-        found = agri.agri_cell_values(cells, af).where(F.col("reason") == "not_a_number").join(
-            agri.agri_data_rows(cells, agri.agri_sheets(cells, af)), ["file_id", "sheet_idx"]
-        ).select(F.lit("agri").alias("mart"), F.lit("cell").alias("scope"), "file_id", "sheet_idx",
-                 F.col("data_row").alias("row"), "col", "text", "reason")
-    elif mart == industry.MART:
-        cells, inf = _industry(t)
-        judged = industry.industry_cells(cells, inf, t.series_codes).where(F.col("reason").isNotNull())
-        cols = judged.where(F.col("reason") == "bad_period").groupBy("file_id", "col").agg(
-            F.min("name").alias("text")
-        ).select(
-            F.lit("industry").alias("mart"), F.lit("column").alias("scope"), "file_id",
-            F.lit(None).cast("int").alias("sheet_idx"), F.lit(industry.INDUSTRY.header_rows[0]).alias("row"), "col",
-            "text", F.lit("bad_period").alias("reason"),
-        )
-        dropped = judged.where(F.col("reason") == "text_value").groupBy("file_id").agg(
-            F.min_by(F.struct("row", "col", "text"), F.struct("col", "row")).alias("c")
-        ).select(F.lit("industry").alias("mart"), F.lit("file").alias("scope"), "file_id",
-                 F.lit(None).cast("int").alias("sheet_idx"), "c.row", "c.col", "c.text",
-                 F.lit("text_value").alias("reason"))
-        found = cols.unionByName(dropped)
-    elif mart == total.MART:
-        cells, tf = _total(t)
-        found = total.total_rejects(cells, tf, t.series_codes).select(
-            F.lit("total").alias("mart"), F.lit("cell").alias("scope"), "file_id", "sheet_idx", "row", "col", "text",
-            "reason",
-        )
-    else:
-        raise ValueError(f"unknown mart {mart!r}")
-    return found.unionByName(skipped).select(*REJECT_COLUMNS)
-
-
 def load_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Every cell, column and file the three loads reject, with its scope and reason."""
-    out = None
-    for mart in (agri.MART, industry.MART, total.MART):
-        part = mart_rejects(spark, base, mart)
-        out = part if out is None else out.unionByName(part)
-    return out
+    t = _inputs(spark, base)
+    out = layout.agri_rejects(_agri(t), t.series_codes)
+    out = out.unionByName(layout.industry_rejects(_industry(t), t.series_codes))
+    return out.unionByName(layout.total_rejects(_total(t), t.series_codes))
 
 
 # ---------------------------------------------------------------- the three loads
@@ -375,7 +245,7 @@ def agri_lending_load(spark: SparkSession, base: str, load_date: dt.datetime | N
                       package_id: int | None = None) -> DataFrame:
     """The agri mart as the next package of the warehouse table."""
     t = _inputs(spark, base)
-    return agri.agri_mart(*_agri(t), t.series_codes,
+    return agri.agri_package(_agri(t), t.series_codes,
                           load_date or default_load_date(), _package(t, agri.MART, package_id))
 
 
@@ -383,7 +253,7 @@ def industry_lending_load(spark: SparkSession, base: str, load_date: dt.datetime
                           package_id: int | None = None) -> DataFrame:
     """The industry mart as the next package of the warehouse table."""
     t = _inputs(spark, base)
-    return industry.industry_mart(*_industry(t), t.series_codes,
+    return industry.industry_package(_industry(t), t.series_codes,
                                   load_date or default_load_date(), _package(t, industry.MART, package_id))
 
 
@@ -391,21 +261,21 @@ def total_lending_load(spark: SparkSession, base: str, load_date: dt.datetime |
                        package_id: int | None = None) -> DataFrame:
     """The total mart as the next package of the warehouse table."""
     t = _inputs(spark, base)
-    return total.total_mart(*_total(t), t.series_codes,
+    return total.total_package(_total(t), t.series_codes,
                             load_date or default_load_date(), _package(t, total.MART, package_id))
 
 
 def agri_lending_all_years(spark: SparkSession, base: str, load_date: dt.datetime | None = None) -> DataFrame:
     """Agri mart with a year row for every year seen, complete or not (package 1)."""
     t = _inputs(spark, base)
-    return agri.agri_mart(*_agri(t), t.series_codes,
+    return agri.agri_package(_agri(t), t.series_codes,
                           load_date or default_load_date(), 1, complete_years=False)
 
 
 def industry_lending_all_years(spark: SparkSession, base: str, load_date: dt.datetime | None = None) -> DataFrame:
     """Industry mart summing every year seen, complete or not (package 1)."""
     t = _inputs(spark, base)
-    return industry.industry_mart(*_industry(t), t.series_codes,
+    return industry.industry_package(_industry(t), t.series_codes,
                                   load_date or default_load_date(), 1, complete_years=False)
 
 
@@ -413,7 +283,7 @@ def total_current_snapshot(spark: SparkSession, base: str, load_date: dt.datetim
     """The total mart as the comparison run builds it: strict periods, one static rate pair per
     file, the latest release winning; package 1."""
     t = _inputs(spark, base)
-    return total.total_mart(*_total(t), t.series_codes,
+    return total.total_package(_total(t), t.series_codes,
                             load_date or default_load_date(), 1, period_mode="strict", rates="static",
                             latest_release=True)
 

@@ -72,8 +72,8 @@ def test_industry_grid(spark, codes):
 
 def test_industry_names_make_repeats_unique(spark):
     cells = cells_df(spark, [("i1", 1, [("Выдано", INDUSTRY_GRID)])])
-    sheets = industry.industry_sheets(cells, files_df(spark, [("i1", 1)]))
-    names = {r.col: (r.name, r.amount) for r in industry.industry_names(cells, sheets).collect()}
+    report = industry.read_industry(cells, files_df(spark, [("i1", 1)]))
+    names = {r.col: (r.name, r.amount) for r in industry.industry_names(report).collect()}
     assert names[0] == ("col_0", False)
     assert names[2] == ("01.24_Сумма", True)
     assert names[3] == ("02.24*_Сумма", True)
@@ -88,7 +88,7 @@ def test_industry_text_amount_drops_the_file(spark, codes):
     out = industry.industry_mart(cells, files_df(spark, [("i1", 1), ("i2", 2)]), codes, LOAD, 1)
     got = {(r.TYPE, r.PERIOD): r.ISSUED_LOAN_SUM for r in out.collect()}
     assert got[(1, D(2024, 2, 29))] == 110.0
-    facts = industry.industry_file_facts(cells, files_df(spark, [("i1", 1), ("i2", 2)]), codes)
+    facts = industry.industry_file_facts(industry.read_industry(cells, files_df(spark, [("i1", 1), ("i2", 2)])), codes)
     assert {r.file_id for r in facts.collect()} == {"i2"}
 
 
@@ -146,5 +146,5 @@ def test_total_text_amount_is_rejected_alone(spark, codes):
     got = {(r.PERIOD, r.TYPE) for r in total.total_mart(cells, files, codes, LOAD, 1).collect()}
     assert (D(2024, 12, 31), 4) not in got
     assert (D(2024, 12, 31), 7) in got and (D(2025, 1, 31), 4) in got
-    rejects = total.total_rejects(cells, files, codes).collect()
+    rejects = total.total_rejects(total.read_total(cells, files), codes).collect()
     assert [(r.row, r.col, r.reason) for r in rejects] == [(6, 2, "text_value")]

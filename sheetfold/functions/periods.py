@@ -19,6 +19,7 @@ from sheetfold.layouts import MONTHS
 
 NAMED = r"(?U)за\s(\w+)\s(\d{4})"
 PREFIX = r"^([0-9]{2})\.([0-9]{2})(?![0-9])"
+CUMULATIVE = r"(?Uiu)^за\s(?:январь\s?-\s?(\w+)\s)?(\d{4})\z"
 MONTH_DOT_YEAR = r"^([0-9]+)\.([0-9]{2})\z"
 MODES = ("named", "prefix", "clean", "strict")
 
@@ -45,6 +46,13 @@ def named_period(label: Column) -> Column:
     return F.when(matched, month_end(year, month))
 
 
+def cumulative_period(label: Column) -> Column:
+    """End of the last month covered by ``за январь-<месяц> <yyyy>``, or by ``за <yyyy>``, which is December."""
+    word = F.lower(F.regexp_extract(label, CUMULATIVE, 1))
+    month = F.when(word == "", F.lit(12)).otherwise(F.try_element_at(_month_map(), word))
+    return F.when(label.rlike(CUMULATIVE), month_end(F.regexp_extract(label, CUMULATIVE, 2).try_cast("int"), month))
+
+
 def mm_yy_period(label: Column, mode: str) -> Column:
     """Month end of a ``MM.YY`` label under the ``prefix``, ``clean`` or ``strict`` rule (year 2000+YY)."""
     if mode == "prefix":

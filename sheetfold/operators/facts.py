@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions import round2, sum_exact
@@ -30,6 +30,23 @@ def dedup_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return _pick(df, keys, order, last=True)
 
 
+def first_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[str], step: str, last_step: int) -> DataFrame:
+    """What :func:`dedup_first` would keep after every step up to ``last_step``, from one pass.
+
+    ``step`` (a whole number) tells when a row arrived. The result has each key's first row among those
+    that have arrived, for every step from the key's first one on. Rows of a key are reduced to one per step
+    before they are ordered, so no task holds more of a key than there are steps.
+    """
+    rest = [c for c in df.columns if c not in (*keys, step)]
+    best = F.min(F.struct(F.struct(*order).alias("order"), F.struct(*rest).alias("row")))
+    arrived = df.groupBy(*keys, step).agg(best.alias("best"))
+    by_step = Window.partitionBy(*keys).orderBy(step)
+    until = F.coalesce(F.lead(step).over(by_step) - 1, F.lit(last_step))
+    running = arrived.select(*keys, step, F.min("best").over(by_step).alias("best"), until.alias("until"))
+    held = running.withColumn(step, F.explode(F.sequence(F.col(step), F.col("until"))))
+    return held.select(*keys, step, *[F.col(f"best.row.{c}").alias(c) for c in rest])
+
+
 def rollup_years(
     months: DataFrame,
     keys: Sequence[str],

@@ -19,7 +19,7 @@ from sheetfold.operators import cells as grid
 from sheetfold.operators.cells import ReportSheets
 from sheetfold.operators.changes import change_feed, upsert
 from sheetfold.operators.facts import default_load_date, dedup_first, next_package_id
-from sheetfold.plans import agri, discovery, history, industry, layout, total, warehouse
+from sheetfold.plans import agri, discovery, history, industry, layout, published, total, warehouse
 from sheetfold.sources import fetch
 from sheetfold.sources.tables import Inputs
 from sheetfold.sources.xlsx import decode_bodies
@@ -234,6 +234,17 @@ def load_rejects(spark: SparkSession, base: str) -> DataFrame:
     return out.unionByName(layout.total_rejects(_total(t), t.series_codes))
 
 
+def mart_rejects_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    """How many files, columns and cells each load rejects for each reason: a jump tells of a new layout."""
+    return layout.count_by_reason(load_rejects(spark, base))
+
+
+def published_total_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative figures that agri and industry reports publish, against the months read from them."""
+    t = _inputs(spark, base)
+    return published.published_total_audit(_agri(t), _industry(t), t.series_codes)
+
+
 # ---------------------------------------------------------------- the three loads
 
 

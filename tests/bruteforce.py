@@ -547,3 +547,99 @@ def unmatched_labels(cells, landed, codes) -> dict:
             if len(parts) == 2 and parts[1].strip() not in agri_known:
                 seen.setdefault(("agri", parts[1].strip()), set()).add(f.file_id)
     return {k: (len(v), min(ranks[x] for x in v)) for k, v in seen.items()}
+
+
+def _issued_sheets(cells, landed, mart: str):
+    """``(file_id, cells by place, width)`` of each issued sheet of agri or industry reports."""
+    for f in landed.itertuples():
+        mine = INDUSTRY_TITLE in f.title if mart == "industry" else AGRI_TITLE in f.title and not any(x in f.title for x in AGRI_EXCLUDES)
+        sheets = cells[(cells.file_id == f.file_id) & (cells.sheet == "Выдано")]
+        if mine and not sheets.empty:
+            sheet = sheets[sheets.sheet_idx == sheets.sheet_idx.min()]
+            yield f.file_id, _grid(sheet), int(sheet.n_cols.max())
+
+
+def _agri_cells(cells, landed, codes):
+    """``(file_id, column, period label, TYPE, cell)`` of known series in agriculture rows."""
+    labels = {r.label: int(r.type) for r in codes[(codes.mart == "agri") & codes.label.notna()].itertuples()}
+    for file_id, grid, width in _issued_sheets(cells, landed, "agri"):
+        hits = [r for (r, c), (t, _) in grid.items() if c == 0 and t is not None and "сельское" in t.lower()]
+        levels = _filled(grid, (4, 5, 6), width)
+        for c in range(1, width):
+            if hits and all(levels[(r, c)] is not None for r in (4, 5, 6)):
+                kind = labels.get(f"{levels[(5, c)].strip()} {levels[(6, c)].strip()}")
+                if kind and (min(hits), c) in grid:
+                    yield file_id, c, levels[(4, c)].strip(), kind, grid[(min(hits), c)]
+
+
+def _industry_cells(cells, landed, codes):
+    """``(file_id, row, column, period label, TYPE, cell)`` of known industries under sums; TYPE 0 marks a column."""
+    known = {r.label.lower(): int(r.type) for r in codes[(codes.mart == "industry") & codes.label.notna()].itertuples()}
+    for file_id, grid, width in _issued_sheets(cells, landed, "industry"):
+        levels, seen = _filled(grid, (3, 4), width), set()
+        for c in range(width):
+            a, b = levels[(3, c)], levels[(4, c)]
+            if a is None or b is None or (a.strip(), b.strip()) in seen:
+                continue
+            seen.add((a.strip(), b.strip()))
+            if c == 0 or not b.strip().endswith("Сумма"):
+                continue
+            yield file_id, None, c, a.strip(), 0, None
+            for (r, cc), cell in sorted(grid.items()):
+                label = grid.get((r, 0), (None, None))[0]
+                if cc == c and r >= 5 and label is not None:
+                    kind = known.get(re.sub(r"^\d+\.\s*", "", re.sub(r"\s+", " ", label.strip())).lower())
+                    if kind:
+                        yield file_id, r, c, a.strip(), kind, cell
+
+
+def cumulative(label: str):
+    m = re.fullmatch(r"за\s(?:январь-(\w+)\s)?(\d{4})", label.lower())
+    if not m or m[1] and m[1] not in MONTHS:
+        return None
+    return month_end(int(m[2]), MONTHS.index(m[1]) + 1 if m[1] else 12)
+
+
+def published_totals(cells, landed, codes) -> dict:
+    """``{(mart, file_id, TYPE, PERIOD): (published, computed, n_months, status)}``."""
+    found = {}
+    for file_id, _, label, kind, (text, number) in _agri_cells(cells, landed, codes):
+        value = number if text is None else locale(text) if text.strip(" ") else None
+        if cumulative(label) and value is not None:
+            found[("agri", file_id, kind, cumulative(label))] = value
+    for file_id, _, _, label, kind, cell in _industry_cells(cells, landed, codes):
+        if kind and cumulative(label) and cell[0] is None:
+            found.setdefault(("industry", file_id, kind, cumulative(label)), cell[1])
+    months = {("agri", f, t, p): v for (f, p, t), v in agri_file_facts(cells, landed, codes)[0].items()}
+    facts, _ = industry_mart(cells, landed, codes, per_file=True)
+    months |= {("industry", f, t, p): v for (f, t, p, kind), v in facts.items() if kind == "month"}
+    out = {}
+    for (mart, f, t, end), value in found.items():
+        part = [months.get((mart, f, t, month_end(end.year, m))) for m in range(1, end.month + 1)]
+        held = [v for v in part if v is not None]
+        total = sum(held) if held else None
+        status = "incomplete" if len(held) < end.month else "ok" if abs(total - value) <= 1 else "mismatch"
+        out[(mart, f, t, end)] = (value, total, len(held), status)
+    return out
+
+
+def reject_counts(cells, landed, codes) -> dict:
+    """``{(mart, reason): (n_files, n_columns, n_cells)}`` of agri and industry reports."""
+    found: dict = {}
+    for (mart, file_id), (status, _) in layout_status(cells, landed).items():
+        if status != "ok" and mart != "total":
+            found.setdefault((mart, status), set()).add((file_id, None, None))
+    for file_id, c, label, _, (text, _) in _agri_cells(cells, landed, codes):
+        if named(label) and text is not None and locale(text) is None:
+            found.setdefault(("agri", "not_numeric"), set()).add((file_id, c, 0))
+    for file_id, r, c, label, kind, cell in _industry_cells(cells, landed, codes):
+        if label.startswith("за"):
+            continue
+        if not kind and _prefix_period(label) is None:
+            found.setdefault(("industry", "bad_period"), set()).add((file_id, c, None))
+        if kind and _prefix_period(label) and cell[0] not in (None, "-") and _plain(cell[0]) is None:
+            found.setdefault(("industry", "not_numeric"), set()).add((file_id, c, r))
+    return {
+        key: (len({f for f, _, _ in x}), len({(f, c) for f, c, _ in x if c is not None}), sum(r is not None for *_, r in x))
+        for key, x in found.items()
+    }

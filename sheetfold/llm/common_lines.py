@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetfold.llm.line_quality import SPACE
 from sheetfold.sinks.staging import stage
 
 BLANKS = " \t\n\x0b\x0c\r"

@@ -443,42 +443,6 @@ def workbook_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return decoded.where(F.col("error").isNotNull()).select("doc_id", F.col("error").alias("reason"))
 
 
-# ---------------------------------------------------------------- crawl-driven loads
-
-
-def _crawled(spark: SparkSession, base: str, mart: str):
-    """Files and decoded cells of one mart reached from the listing pages (decoded once, staged)."""
-    from sheetfold.sinks.staging import stage
-
-    t = _inputs(spark, base)
-    files, cells, _ = discovery.crawled_inputs(t.rubric_pages, t.fetched_docs, mart)
-    return stage(files, f"crawl-files-{mart}"), stage(cells, f"crawl-cells-{mart}")
-
-
-def agri_crawl_load(spark: SparkSession, base: str, load_date: dt.datetime | None = None) -> DataFrame:
-    """The agri package built from listing pages and fetched bodies instead of the register."""
-    t = _inputs(spark, base)
-    files, cells = _crawled(spark, base, agri.MART)
-    return agri.agri_mart(cells, files, t.series_codes, load_date or default_load_date(),
-                          next_package_id(t.mart_loads, agri.MART))
-
-
-def industry_crawl_load(spark: SparkSession, base: str, load_date: dt.datetime | None = None) -> DataFrame:
-    """The industry package built from listing pages and fetched bodies instead of the register."""
-    t = _inputs(spark, base)
-    files, cells = _crawled(spark, base, industry.MART)
-    return industry.industry_mart(cells, files, t.series_codes, load_date or default_load_date(),
-                                  next_package_id(t.mart_loads, industry.MART))
-
-
-def total_crawl_load(spark: SparkSession, base: str, load_date: dt.datetime | None = None) -> DataFrame:
-    """The total package built from listing pages, landing-page hops and fetched bodies."""
-    t = _inputs(spark, base)
-    files, cells = _crawled(spark, base, total.MART)
-    return total.total_mart(cells, files, t.series_codes, load_date or default_load_date(),
-                            next_package_id(t.mart_loads, total.MART))
-
-
 # ---------------------------------------------------------------- streaming, exports and the schedule
 
 

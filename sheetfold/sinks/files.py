@@ -9,7 +9,8 @@ take the highest complete one, so the running plan never reads a folder it is re
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from sheetfold.sinks.storage import sizes, versions
 
@@ -20,19 +21,26 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "escape": '"',
-    "nullValue": "\\N",
-    "emptyValue": "",
+    "nullValue": "",
 }
+# Stands for a quoted empty text while a file is parsed, because the parser takes "" for a null. Unicode
+# reserves this code point for such internal use, so no text consists of it.
+EMPTY_TEXT = "\uffff"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV with a header in UTF-8; nulls as ``\\N``, texts in quotes."""
-    df.write.mode(mode).options(quoteAll=True, **CSV_OPTIONS).csv(path)
+    """CSV with a header in UTF-8; nulls are empty fields, empty texts are ``""``."""
+    df.write.mode(mode).options(emptyValue='""', **CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A CSV folder written by :func:`write_csv`, read with the given schema."""
-    return spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **CSV_OPTIONS).csv(path)
+    """A CSV folder written by :func:`write_csv`, read with the given schema.
+
+    A table of one column loses its null rows, since their lines are blank.
+    """
+    rows = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", emptyValue=EMPTY_TEXT, **CSV_OPTIONS).csv(path)
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
+    return rows.withColumns({name: F.when(F.col(name) == EMPTY_TEXT, "").otherwise(F.col(name)) for name in texts})
 
 
 def read_snapshot(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:

@@ -161,9 +161,11 @@ def test_reports_with_one_file_name_all_land(spark, tmp_path):
 
 
 def test_csv_keeps_spaces_line_breaks_empty_texts_and_fractions(spark, tmp_path):
-    rows = [(1, " a ", dt.datetime(2024, 1, 2, 3, 4, 5, 678901)), (2, "", None), (3, None, None), (4, 'two\nlines, "quoted" \\ end', None)]
+    rows = [(1, " a ", dt.datetime(2024, 1, 2, 3, 4, 5, 678901)), (2, "", None), (3, None, None), (4, 'two\nlines, "quoted" \\ end', None), (5, "\\N", None), (6, '""', None)]
     given = spark.createDataFrame(rows, "id int, text string, at timestamp_ntz")
     write_csv(given, str(tmp_path / "csv"))
+    lines = "".join(part.read_text() for part in (tmp_path / "csv").glob("*.csv")).splitlines()
+    assert '2,"",' in lines and "3,," in lines  # only the null is an empty field
     assert rows_of(read_csv(spark, str(tmp_path / "csv"), given.schema)) == rows_of(given)
 
 

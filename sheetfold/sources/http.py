@@ -1,15 +1,17 @@
 """Fetching report URLs inside executors.
 
 ``fetch_urls`` turns a table of URLs into fetch results with the same columns as the stored
-fetch log (status, content type and disposition, body, error). Work is spread over tasks by a
-hash of the URL; each task fetches its URLs one by one with a timeout, and a failed URL becomes a
-row with an error instead of stopping the job. A custom ``fetcher`` can replace the standard
+fetch log (status, content type and disposition, body, error). URLs are spread evenly over tasks, also
+those of a single host; each task fetches its URLs one by one with a timeout and hands every result on
+before the next, so it holds one body at a time. A failed URL becomes a row with an error instead of
+stopping the job. With a ``pause``, all tasks together leave that time between requests to a host. A custom ``fetcher`` can replace the standard
 library client (for authentication, proxies or tests).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -36,27 +38,33 @@ def urllib_fetcher(url: str, timeout: float):
         return exc.code, exc.headers.get("Content-Type"), exc.headers.get("Content-Disposition"), exc.read()
 
 
-def _fetch_batches(fetcher: Fetcher, timeout: float):
+COLUMNS = ["url", "requested_at", "status", "content_type", "content_disposition", "body", "error"]
+
+
+def _fetch_batches(fetcher: Fetcher, timeout: float, pause: float):
+    """Fetches URL by URL; ``pause`` is the time between two requests of this task to one host."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ["url", "requested_at", "status", "content_type", "content_disposition", "body", "error"]
+        free_at: dict[str, float] = {}
         for batch in batches:
-            rows = []
             for url in batch["url"]:
+                host = url.split("/")[2] if url.count("/") > 1 else ""
+                time.sleep(max(0.0, free_at.get(host, 0.0) - time.monotonic()))
+                free_at[host] = time.monotonic() + pause
                 at = dt.datetime.now().replace(microsecond=0)
                 try:
-                    status, ct, cd, body = fetcher(url, timeout)
-                    rows.append((url, at, status, ct, cd, body, None))
+                    row = (url, at, *fetcher(url, timeout), None)
                 except Exception as exc:
-                    rows.append((url, at, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(rows, columns=cols)
+                    row = (url, at, None, None, None, None, f"{type(exc).__name__}: {exc}")
+                yield pd.DataFrame([row], columns=COLUMNS)
 
     return run
 
 
-def fetch_urls(urls: DataFrame, timeout: float = 30.0, fetcher: Fetcher | None = None,
-               partitions: int | None = None) -> DataFrame:
-    """Fetch every distinct ``url`` of ``urls``; one result row per URL."""
+def fetch_urls(urls: DataFrame, timeout: float = 30.0, fetcher: Fetcher | None = None, partitions: int = 16,
+               pause: float = 0.0) -> DataFrame:
+    """Fetch every distinct ``url`` of ``urls`` with ``partitions`` tasks; one result row per URL."""
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    if partitions:
-        distinct = distinct.repartition(partitions, "url")
-    return distinct.mapInPandas(_fetch_batches(fetcher or urllib_fetcher, timeout), FETCH_SCHEMA)
+    # Ranges of a hash hold equal numbers of URLs, and a fixed number of them is never merged.
+    dealt = distinct.repartitionByRange(partitions, F.xxhash64("url"))
+    return dealt.mapInPandas(_fetch_batches(fetcher or urllib_fetcher, timeout, pause * partitions), FETCH_SCHEMA)

@@ -205,18 +205,22 @@ def run_warehouse_upsert(spark: SparkSession, base: str, state_root: str, load_d
     return path
 
 
-def rewrite_without_repeats(loads_path: str, spark: SparkSession, out_path: str) -> DataFrame:
-    """Copy a loads table to ``out_path`` with repeats removed, rewriting only affected packages.
+def remove_repeats(spark: SparkSession, target: str) -> int:
+    """Remove repeated rows from a loads table partitioned by mart and package, in place.
 
-    Packages without repeats are copied unchanged; those with repeats are rewritten distinct.
+    Only packages that hold repeats are staged and overwritten; the files of all others stay. Returns how many
+    were rewritten. A run repeated after a stop finds the packages that are left.
     """
-    loads = spark.read.parquet(loads_path)
-    affected = loads.groupBy(*warehouse.LOAD_COLUMNS).count().where("count > 1").select("mart", "package_id").distinct()
-    clean = warehouse.load_duplicate_cleanup(loads.join(affected, ["mart", "package_id"], "left_semi"))
-    kept = loads.select(*warehouse.LOAD_COLUMNS).join(affected, ["mart", "package_id"], "left_anti")
-    out = kept.unionByName(clean)
-    out.write.mode("overwrite").partitionBy("mart", "package_id").parquet(out_path)
-    return spark.read.schema(out.schema).parquet(out_path).select(*warehouse.LOAD_COLUMNS)
+    loads = spark.read.parquet(target).select(*warehouse.LOAD_COLUMNS)
+    package = ["mart", "package_id"]
+    repeats = loads.groupBy(*warehouse.LOAD_COLUMNS).agg(F.count("*").alias("n")).where("n > 1")
+    with Scratch(spark, "repeats") as scratch:
+        affected = scratch.stage(repeats.select(*package).distinct(), "packages")
+        n = affected.count()
+        if n:
+            clean = warehouse.load_duplicate_cleanup(loads.join(affected, package, "left_semi"))
+            write_package(scratch.stage(clean, "clean"), target, package)
+    return n
 
 
 def run_report_landing(spark: SparkSession, base: str, landing_dir: str, register_path: str,

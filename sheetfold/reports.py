@@ -488,6 +488,11 @@ def value_history(spark: SparkSession, base: str) -> DataFrame:
     return history.value_history(_inputs(spark, base).table("mart_history"))
 
 
+def revision_size_by_age(spark: SparkSession, base: str) -> DataFrame:
+    """How far published figures still move, by their age in months."""
+    return history.revision_size_by_age(_inputs(spark, base).table("mart_history"))
+
+
 def lending_overview(spark: SparkSession, base: str) -> DataFrame:
     """Lending issued per month, its growth, shares and average rate."""
     return history.lending_overview(_inputs(spark, base).mart_loads)

@@ -32,10 +32,10 @@ def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {s.getPath().getName(): int(s.getLen()) for s in store.listStatus(target)}
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the completely written version folders ``v=<number>`` under a root."""
+def versions(spark: SparkSession, root: str, after: int = -1) -> list[int]:
+    """Numbers above ``after`` of the completely written version folders ``v=<number>`` under a root."""
     found = [int(m[1]) for name in sizes(spark, root) if (m := re.fullmatch(r"v=(\d+)", name))]
-    return sorted(v for v in found if exists(spark, f"{root.rstrip('/')}/v={v}/_SUCCESS"))
+    return sorted(v for v in found if v > after and exists(spark, f"{root.rstrip('/')}/v={v}/_SUCCESS"))
 
 
 def task_filesystem(uri: str):

@@ -21,6 +21,7 @@ LATEST_SCHEMA = (
     "mart string, type int, period date, period_type string, package_id bigint, type_description string, "
     "amount double, rate_percentage double"
 )
+SERIES_KEY = ["mart", "type", "period", "period_type"]
 
 
 def _stream(spark: SparkSession, path: str, files_per_trigger: int) -> DataFrame:
@@ -69,7 +70,7 @@ def streaming_landing(spark: SparkSession, source: str, state_root: str | None =
     ckpt = checkpoint or f"{root}/_checkpoint"
     stream = _stream(spark, source, files_per_trigger).select("doc_id", "url", "requested_at", "status", "content_type")
     run_to_state(first_workbook_downloads(stream), ["url"], LANDING_SCHEMA, f"{root}/state", ckpt)
-    return read_state(spark, f"{root}/state", LANDING_SCHEMA)
+    return read_state(spark, f"{root}/state", LANDING_SCHEMA, ["url"])
 
 
 def streaming_latest_values(spark: SparkSession, source: str, state_root: str | None = None,
@@ -78,5 +79,5 @@ def streaming_latest_values(spark: SparkSession, source: str, state_root: str |
     root = scratch_dir(spark, "stream-latest") if state_root is None else state_root
     ckpt = checkpoint or f"{root}/_checkpoint"
     stream = _stream(spark, source, files_per_trigger)
-    run_to_state(latest_by_key(stream), ["mart", "type", "period", "period_type"], LATEST_SCHEMA, f"{root}/state", ckpt)
-    return read_state(spark, f"{root}/state", LATEST_SCHEMA)
+    run_to_state(latest_by_key(stream), SERIES_KEY, LATEST_SCHEMA, f"{root}/state", ckpt)
+    return read_state(spark, f"{root}/state", LATEST_SCHEMA, SERIES_KEY)

@@ -1,47 +1,53 @@
 """An upserted key-value table written by ``foreachBatch``.
 
-Each micro-batch writes a complete new version ``v=<batch_id>`` from the previous version and
-the batch's changed keys; readers take the highest committed version. A batch replayed after
-a restart rewrites the same version from the same inputs, so the table never holds duplicates
-or gaps, and the streaming checkpoint decides which batches still need to run.
+Each micro-batch appends only its changed keys, as ``changes/v=<batch_id>``; a reader takes every key's
+row from its latest batch. Now and then all of them are merged into ``whole/v=<batch_id>``, from which
+readers go on, so that neither a batch nor a reader ever handles more than a bounded number of folders.
+A batch replayed after a restart writes the same folders from the same inputs, so the table never holds
+duplicates or gaps, and the streaming checkpoint decides which batches still need to run. Folders older
+than the latest merge are no longer read and can be deleted at any time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetfold.sinks.storage import versions
 
+MERGE_EVERY = 20
 
-def read_state(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The latest committed version, or an empty table."""
-    vs = versions(spark, root)
-    if not vs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v={vs[-1]}")
 
+def _folders(spark: SparkSession, root: str, until: int | None) -> tuple[list[int], list[int]]:
+    """The latest merge (none or one) and the batches after it, up to ``until``."""
+    whole = [v for v in versions(spark, f"{root}/whole") if until is None or v < until][-1:]
+    changes = versions(spark, f"{root}/changes", after=whole[0] if whole else -1)
+    return whole, [v for v in changes if until is None or v <= until]
 
-def upsert_batches(root: str, keys: Sequence[str], schema: str,
-                   merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function merging each batch's rows into the table under ``root``.
 
-    By default a key's new row replaces the old one; ``merge(old, batch)`` can combine them.
-    """
+def read_state(spark: SparkSession, root: str, schema: str, keys: Sequence[str], until: int | None = None) -> DataFrame:
+    """The current row of every key, or that after batch ``until``; an empty table if there is none."""
+    whole, changes = _folders(spark, root, until)
+    parts = [(f"{root}/whole", v) for v in whole] + [(f"{root}/changes", v) for v in changes]
+    rows = spark.createDataFrame([], schema)
+    columns = rows.columns
+    rows = rows.withColumn("batch", F.lit(-1))
+    for folder, v in parts:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{folder}/v={v}").withColumn("batch", F.lit(v)))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("row"))
+    return latest.select("row.*")
+
+
+def upsert_batches(root: str, keys: Sequence[str], schema: str, merge_every: int = MERGE_EVERY):
+    """A ``foreachBatch`` function that puts each batch's rows in place of the keys' earlier ones."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = [v for v in versions(spark, root) if v < batch_id]
-        if prior:
-            old = spark.read.schema(schema).parquet(f"{root}/v={prior[-1]}")
-        else:
-            old = spark.createDataFrame([], schema)
-        fresh = batch.select(*[c.split()[0] for c in schema.split(",")])
-        if merge is None:
-            merged = old.join(fresh.select(*keys), list(keys), "left_anti").unionByName(fresh)
-        else:
-            merged = merge(old, fresh)
-        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        columns = spark.createDataFrame([], schema).columns
+        batch.select(columns).write.mode("overwrite").parquet(f"{root}/changes/v={batch_id}")
+        if len(_folders(spark, root, batch_id)[1]) >= merge_every:
+            read_state(spark, root, schema, keys, batch_id).write.mode("overwrite").parquet(f"{root}/whole/v={batch_id}")
 
     return write

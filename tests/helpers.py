@@ -8,7 +8,10 @@ import os
 
 import duckdb
 
-TABLES = ("sheet_cells", "landed_files", "series_codes", "mart_loads", "rubric_pages", "fetched_docs")
+TABLES = (
+    "sheet_cells", "landed_files", "series_codes", "mart_loads", "rubric_pages", "fetched_docs", "mart_history",
+    "landing_register", "landing_folder",
+)
 
 
 def duck(base: str):

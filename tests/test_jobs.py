@@ -14,6 +14,7 @@ from sheetfold.sinks.landing import write_bodies
 from sheetfold.sinks.warehouse import max_package_id, write_package
 from sheetfold.sources.tables import read_table
 from sheetfold.streaming import jobs as streaming
+from sheetfold.streaming.state_table import read_state, upsert_batches
 from tests.helpers import rows_of
 
 LOAD = dt.datetime(2027, 1, 1, 1, 0, 0)
@@ -141,11 +142,32 @@ def test_rewrite_cells_without_repeats(spark, sf0001, tmp_path):
     assert rows_of(out.select(*cells.columns)) == rows_of(cells.distinct())
 
 
-def test_rewrite_loads_touches_only_packages_with_repeats(spark, sf0001, tmp_path):
-    out = jobs.rewrite_without_repeats(f"{sf0001}/mart_loads.parquet", spark, str(tmp_path / "loads"))
-    loads = read_table(spark, sf0001, "mart_loads")
-    assert out.count() == warehouse.load_duplicate_cleanup(loads).count()
-    assert out.count() < loads.count()
+def test_only_packages_with_repeats_are_rewritten(spark, loads, tmp_path):
+    target = tmp_path / "loads"
+    write_package(loads, str(target), ["mart", "package_id"])
+    before = {p.relative_to(target) for p in target.rglob("*.parquet")}
+    key = ["mart", "package_id"]
+    repeated = {tuple(r) for r in loads.groupBy(*loads.columns).count().where("count > 1").select(*key).distinct().collect()}
+    assert jobs.remove_repeats(spark, str(target)) == len(repeated) > 0
+    after = {p.relative_to(target) for p in target.rglob("*.parquet")}
+    touched = {(p.parts[0].split("=")[1], int(p.parts[1].split("=")[1])) for p in before ^ after}
+    assert touched == repeated
+    assert rows_of(spark.read.parquet(str(target)).select(loads.columns)) == rows_of(warehouse.load_duplicate_cleanup(loads).select(loads.columns))
+    assert jobs.remove_repeats(spark, str(target)) == 0
+
+
+def test_streaming_state_appends_changed_keys_and_merges_now_and_then(spark, tmp_path):
+    root, schema = str(tmp_path), "k string, v bigint"
+    write = upsert_batches(root, ["k"], schema, merge_every=3)
+    batches = [{"a": 1, "b": 1}, {"b": 2}, {"c": 3}, {"a": 4}, {}, {"d": 6, "b": 6}, {"a": 7}]
+    expected = {}
+    for n, rows in enumerate(batches):
+        for _ in range(2):  # a batch replayed after a stop changes nothing
+            write(spark.createDataFrame(list(rows.items()), schema), n)
+        expected |= rows
+        assert {r.k: r.v for r in read_state(spark, root, schema, ["k"]).collect()} == expected
+        assert spark.read.schema(schema).parquet(f"{root}/changes/v={n}").count() == len(rows)
+    assert {p.name for p in (tmp_path / "whole").iterdir()} == {"v=2", "v=5"}
 
 
 def test_reports_with_one_file_name_all_land(spark, tmp_path):

@@ -4,7 +4,8 @@ A value is split in two numbers, and a keyed Feistel network permutes the pairs
 a card number becomes another number of that length with an equally right or wrong check digit, a
 date another date, an IP address another address. The permutation is one to one and the same in all
 documents, so equal values stay equal and different ones different. Letters of mail addresses and
-hexadecimal keys, which have no such range, are drawn from a keyed digest of the value.
+hexadecimal keys, which have no such range, are drawn from a keyed digest of the value. Long numbers are
+personal only if their check digits are right; order numbers and the like stay as they are.
 
 Everything is a DataFrame expression. The key is part of the query plan: keep plans and event logs
 as safe as the key.
@@ -23,6 +24,8 @@ FORMS = {
     "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
     "date": r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w/-]|\.\d)",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){1,6}(?: ?\d{1,4})?(?!\w)",
+    "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w)",
     "number": r"(?<![\w])\d(?:[ -]?\d){12,18}(?!\w)",
     "key": r"(?<![\w])[0-9A-Fa-f]{32,}+(?!\w)",
@@ -34,6 +37,16 @@ def _digest(key: str, *parts) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), *parts), 256)
 
 
+def _letters(key: str, kind: str, value: Column, n: Column) -> Column:
+    """``n`` hexadecimal letters that follow from the value: numbered digests of its digest, one after the other."""
+
+    def extend(seed: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((n - 1) / 64).cast("int"))
+        return F.substr(F.array_join(F.transform(blocks, lambda i: _digest(key, seed, i.cast("string"))), ""), F.lit(1), n)
+
+    return F.transform(F.array(_digest(key, F.lit(kind), F.lower(value))), extend)[0]
+
+
 def permute(a: Column, b: Column, range_a: Column, range_b: Column, key: str, tweak) -> Column:
     """Struct (a, b) of the permuted pair; each round adds a keyed number made from one half to the other."""
 
@@ -67,12 +80,36 @@ def _luhn(payload: Column) -> Column:
     return F.aggregate(digits, F.lit(0), lambda s, d: s + F.when(d > 9, d - 9).otherwise(d))
 
 
-def _number(digits: Column, key: str) -> Column:
+def _number(value: Column, digits: Column, key: str) -> Column:
+    """A number with a right check digit becomes another such number; any other stays."""
     payload, check = F.substr(digits, F.lit(1), F.length(digits) - 1), F.right(digits, F.lit(1)).cast("int")
-    return F.transform(
-        F.array(_digits(payload, key, "number")),
-        lambda new: F.concat(new, F.pmod(check + _luhn(payload) - _luhn(new), F.lit(10)).cast("string")),
+    new = F.transform(
+        F.array(_digits(payload, key, "number")), lambda new: F.concat(new, F.pmod(-_luhn(new), F.lit(10)).cast("string"))
     )[0]
+    return F.when((check + _luhn(payload)) % 10 == 0, _refill(value, new)).otherwise(value)
+
+
+def _remainder(account: Column) -> Column:
+    """The remainder by 97 of an account number whose letters count as 10 to 35."""
+
+    def add(r: Column, c: Column) -> Column:
+        return F.when(c.rlike("[0-9]"), (r * 10 + F.ascii(c) - 48) % 97).otherwise((r * 100 + F.ascii(c) - 55) % 97)
+
+    return F.aggregate(F.split(account, ""), F.lit(0), add)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """A valid account number of the same country and bank letters; an invalid one stays."""
+    compact = F.regexp_replace(value, " ", "")
+    account, country = F.substr(compact, F.lit(5)), F.substr(compact, F.lit(1), F.lit(2))
+
+    def checked(digits: Column) -> Column:
+        check = 98 - _remainder(F.concat(_refill(account, digits), country, F.lit("00")))
+        return F.concat(F.lpad(check.cast("string"), 2, "0"), digits)
+
+    digits = F.transform(F.array(_digits(F.regexp_replace(account, "[^0-9]", ""), key, "iban")), checked)[0]
+    valid = _remainder(F.concat(account, F.substr(compact, F.lit(1), F.lit(4)))) == 1
+    return F.when(valid, _refill(value, digits)).otherwise(value)
 
 
 def _refill(value: Column, digits: Column) -> Column:
@@ -108,8 +145,8 @@ def _ip(value: Column, key: str) -> Column:
 def _mail(value: Column, key: str) -> Column:
     """Letters for the name of the mailbox, of its length; the domain stays."""
     name = F.substring_index(value, "@", 1)
-    letters = F.translate(F.repeat(_digest(key, F.lit("mail"), F.lower(value)), 4), "0123456789", "ghijklmnop")
-    return F.concat(F.substr(letters, F.lit(1), F.greatest(F.length(name), F.lit(8))), F.lit("@"), F.substring_index(value, "@", -1))
+    letters = F.translate(_letters(key, "mail", value, F.greatest(F.length(name), F.lit(8))), "0123456789", "ghijklmnop")
+    return F.concat(letters, F.lit("@"), F.substring_index(value, "@", -1))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -121,7 +158,7 @@ def pseudonym(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     country = F.length(F.regexp_extract(value, r"^\+(\d{1,3})[ (.-]", 1))
     phone = F.concat(F.substr(digits, F.lit(1), country), _digits(F.substr(digits, country + 1), key, "phone"))
-    hexadecimal = F.substr(F.repeat(_digest(key, F.lit("key"), F.lower(value)), 64), F.lit(1), F.length(value))
+    hexadecimal = _letters(key, "key", value, F.length(value))
     return (
         F.when(form("mail"), _mail(value, key))
         .when(form("ip"), _ip(value, key))
@@ -129,7 +166,10 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(r"^\d\d\.\d\d\.\d{4}$"), _date(value, "dd.MM.yyyy", key))
         .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), _date(value, "MM/dd/yyyy", key))
         .when(form("phone"), _refill(value, phone))
-        .when(form("number"), _refill(value, _number(digits, key)))
+        .when(form("iban"), _iban(value, key))
+        .when(form("social"), _refill(value, _digits(digits, key, "social")))
+        .when(form("number"), _number(value, digits, key))
+        .when(value.rlike("^[0-9]+$"), F.translate(hexadecimal, "abcdef", "012345"))
         .otherwise(F.when(value == F.upper(value), F.upper(hexadecimal)).otherwise(hexadecimal))
     )
 
@@ -137,7 +177,7 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """The documents with every personal value in ``text`` replaced, and ``n_values``, how many there were.
 
-    All columns stay. A null text stays null with 0 values; texts without such values stay as they are.
+    All other columns stay; a given ``n_values`` is replaced. A null text stays null with 0 values; texts without such values stay as they are.
     """
     found = docs.withColumn("_values", F.coalesce(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)), F.array().cast("array<string>")))
     new = F.transform("_values", lambda v: pseudonym(v, key))
@@ -145,4 +185,5 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     between = F.split("text", PATTERN, -1)
     whole = F.array_join(F.transform(F.arrays_zip(between.alias("a"), F.col("_new").alias("b")), lambda x: F.concat(x["a"], F.coalesce(x["b"], F.lit("")))), "")
     text = F.when(F.size("_values") > 0, whole).otherwise(F.col("text"))
-    return found.withColumns({"text": text, "n_values": F.size("_values").cast("long")}).drop("_values", "_new")
+    changed = F.filter(F.zip_with("_values", F.coalesce("_new", F.array().cast("array<string>")), lambda a, b: a != b), lambda x: x)
+    return found.withColumns({"text": text, "n_values": F.size(changed).cast("long")}).drop("_values", "_new")

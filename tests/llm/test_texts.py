@@ -126,6 +126,26 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert len({r["text"] for r in pseudonymise(dates, "key").collect()}) == len(before)
 
 
+def test_long_values_keep_their_length_and_numbers_their_validity(spark):
+    # All values are made up or published examples.
+    hexadecimal, name = "0123456789abcdef" * 625, "a" * 300
+    texts = [
+        hexadecimal, "7" * 38, f"{name}@mail.example.com", "978-3-16-148410-0", "order 1234567890123456", "078-05-1120",
+        "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "DE89370400440532013001", "4111111111111111",
+    ]
+    rows = [(i, t, "", "", 0, "") for i, t in enumerate(texts)]
+    found = [(r["text"], r["n_values"]) for r in pseudonymise(spark.createDataFrame(rows, DOCS), "key").orderBy("doc_id").collect()]
+    new = [t for t, _ in found]
+    assert [len(t) for t in new] == [len(t) for t in texts]
+    stay = {3, 4, 8}
+    assert [n for _, n in found] == [int(i not in stay) for i in range(len(texts))]
+    assert all((new[i] == texts[i]) == (i in stay) for i in range(len(texts)))
+    assert new[1].isdigit() and re.fullmatch(r"\d{3}-\d\d-\d{4}", new[5]) and re.fullmatch("[0-9a-f]+", new[0])
+    for i in (6, 7):
+        account = new[i].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1 and new[i][:2] == texts[i][:2]
+
+
 def test_toxicity_learns_insults_and_finds_them_in_held_out_texts(spark):
     plain = ["the weather was fine today", "we read a long report", "trains run on time here", "dinner is ready at eight"]
     toxic = ["you are a blorkish fool", "what a blorkhead, she is", "they are blorkish. all of them"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.llm.components import saved
 
-MARK = r"^\s*(?:>\s*)+"
+MARK = r"^[\s>]*>\s*"
 INTRODUCTION = r"(?i)^.*(?:wrote|schrieb|écrit|escribió)\s*:\s*$"
 
 
@@ -38,7 +38,7 @@ def _paragraphs(lines: Column, level: int) -> Column:
 
 
 def quote_levels(messages: DataFrame) -> DataFrame:
-    """Adds ``own``, the unquoted text, and ``quotes``, the passage of each level from the first on.
+    """Adds ``own``, the unquoted text, and ``quotes``, the passages of the first level and of all deeper ones that occur.
 
     ``own_parts`` and ``quoted_parts`` are the paragraphs of the unquoted text and of the first level.
     """
@@ -49,11 +49,12 @@ def quote_levels(messages: DataFrame) -> DataFrame:
             F.regexp_replace(x, MARK, "").alias("text"),
         ),
     )
-    parsed = messages.withColumn("_lines", lines).withColumn("_deepest", F.array_max(F.transform("_lines", lambda x: x["level"])))
-    levels = F.when(F.col("_deepest") > 0, F.sequence(F.lit(1), F.col("_deepest"))).otherwise(F.array().cast("array<int>"))
+    parsed = messages.withColumn("_lines", lines)
+    deeper = F.array_distinct(F.filter(F.transform("_lines", lambda x: x["level"]), lambda level: level > 0))
+    levels = F.when(F.size(deeper) > 0, F.array_sort(F.array_union(F.array(F.lit(1)), deeper))).otherwise(deeper)
     quotes = F.transform(levels, lambda level: _passage(F.col("_lines"), level))
     parts = {"own_parts": _paragraphs(F.col("_lines"), 0), "quoted_parts": _paragraphs(F.col("_lines"), 1)}
-    return parsed.withColumns({"own": _passage(F.col("_lines"), F.lit(0)), "quotes": quotes} | parts).drop("_lines", "_deepest")
+    return parsed.withColumns({"own": _passage(F.col("_lines"), F.lit(0)), "quotes": quotes} | parts).drop("_lines")
 
 
 def latest_before(originals: DataFrame, replies: DataFrame, width: int) -> DataFrame:
@@ -109,12 +110,13 @@ def link_quotations(messages: DataFrame, width: int = 1 << 20) -> DataFrame:
     single = messages.filter("id is not null").groupBy(F.col("id").cast("long").alias("id")).agg(F.min("text").alias("text"))
     parsed = saved(quote_levels(single).withColumns({"own_key": _normalised(F.col("own")), "quoted": F.transform("quotes", _normalised)}))
     # Kind 0 compares the passage and all deeper ones, kind 1 the passage alone, each further kind one paragraph.
+    filled = F.filter("quoted", lambda x: x != "")
     keys = F.array(
-        F.struct(F.lit(0).alias("kind"), F.xxhash64(F.lit(0), F.concat(F.array("own_key"), "quoted")).alias("key")),
+        F.struct(F.lit(0).alias("kind"), F.xxhash64(F.lit(0), F.concat(F.array("own_key"), filled)).alias("key")),
         F.struct(F.lit(1).alias("kind"), F.xxhash64(F.lit(1), F.array("own_key")).alias("key")),
     )
     sought = F.array(
-        F.struct(F.lit(0).alias("kind"), F.xxhash64(F.lit(0), "quoted").alias("key")),
+        F.struct(F.lit(0).alias("kind"), F.xxhash64(F.lit(0), filled).alias("key")),
         F.struct(F.lit(1).alias("kind"), F.xxhash64(F.lit(1), F.slice("quoted", 1, 1)).alias("key")),
     )
     keys = F.concat(keys, F.transform("own_parts", lambda x: F.struct(F.lit(2).alias("kind"), x.alias("key"))))

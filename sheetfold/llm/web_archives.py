@@ -6,8 +6,11 @@ gives every record what WARC asks for and ARC lacks: an identifier (from archive
 a repeated run gives the same), an ISO timestamp, a record type, and SHA-1 digests. Of records with
 equal payloads one stays a ``response``; the others become ``revisit`` records that refer to it.
 
+Damaged places are passed over up to the next record line; :func:`damaged_parts` lists them.
+
 WARC files are compressed record by record and written by the tasks to a folder that all machines
-share. File names follow from the partition, so a repeated task replaces its own files.
+share, next to a table of the files that finished tasks have written. Files of a task that was lost on
+the way are not in that table and are never read.
 """
 
 from __future__ import annotations
@@ -36,29 +39,64 @@ READ = (
 )
 
 
-def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, named fields and block of every record after the version block.
+# The fields of a record line in both versions of the format, for archives whose version block is lost.
+FIELDS = {
+    1: "URL IP-address Archive-date Content-type Archive-length",
+    2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
+}
+LIST_OF_FILES = "written.parquet"
+
 
-    The address comes first and may hold spaces, so fields are counted from the end of the line. A
-    file that is cut off ends with its last whole record.
+def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str] | None, bytes]]:
+    """Offset, named fields and block of every record after the version block; compressed archives too.
+
+    The address comes first and may hold spaces, so fields are counted from the end of the line. What is
+    no record is skipped up to the next line that is one, and comes back with None for its fields.
     """
+    if content[:2] == b"\x1f\x8b":
+        content = b"".join(_members(io.BytesIO(content)))
     names: list[str] = []
     at = 0
+    skipped = None
     while at < len(content):
         end = content.find(b"\n", at)
-        line = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").strip()
-        if not line:
-            at = end + 1 if end >= 0 else len(content)
+        end = end if end >= 0 else len(content)
+        line = content[at:end].decode("utf-8", "replace").strip()
+        known = names or FIELDS[2 if line.count(" ") >= 9 else 1].split(" ")
+        values = line.rsplit(" ", len(known) - 1)
+        fields = dict(zip(known, values, strict=False))
+        length, date = values[-1], fields.get("Archive-date", "")
+        whole = length.isdecimal() and date.isdecimal() and len(values) == len(known) and end + 1 + int(length) <= len(content)
+        if not whole:
+            if line and skipped is None:
+                skipped = at
+            at = end + 1
             continue
-        length = line.rsplit(" ", 1)[-1]
-        if end < 0 or not length.isdigit() or end + 1 + int(length) > len(content):
-            return
+        if skipped is not None:
+            yield skipped, None, content[skipped:at]
+            skipped = None
         block = content[end + 1 : end + 1 + int(length)]
-        if names:
-            yield at, dict(zip(names, line.rsplit(" ", len(names) - 1), strict=False)), block
+        if line.startswith("filedesc:"):
+            named = block.decode("utf-8", "replace").splitlines()[1:2]
+            names = named[0].split(" ") if named and named[0].startswith("URL ") else []
         else:
-            names = block.decode("utf-8", "replace").splitlines()[1].split(" ")
+            yield at, fields, block
         at = end + 1 + int(length)
+    if skipped is not None:
+        yield skipped, None, content[skipped:]
+
+
+def damaged_parts(archives: DataFrame) -> DataFrame:
+    """``name``, ``offset`` and ``n_bytes`` of everything in the archives (name, content) that is no record."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                found = [(name, at, len(block)) for at, fields, block in arc_records(content or b"") if fields is None]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["name", "offset", "n_bytes"])
+
+    return archives.select("name", "content").mapInArrow(find, "name string, offset long, n_bytes long")
 
 
 def _digest(data: bytes) -> str:
@@ -74,7 +112,7 @@ def _split_http(block: bytes, mime: str) -> tuple[str, bytes]:
 
 
 def _parse(order_header: str, with_payload: bool):
-    order = re.compile(rf"(?im)^{re.escape(order_header)}: *(\d+)")
+    order = re.compile(rf"(?im)^{re.escape(order_header)}: *(-?\d+)")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
@@ -84,6 +122,8 @@ def _parse(order_header: str, with_payload: bool):
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 rows = []
                 for at, fields, block in arc_records(content or b""):
+                    if fields is None:
+                        continue
                     http, payload = _split_http(block, fields.get("Content-type", ""))
                     number = order.search(http)
                     rows.append((
@@ -129,22 +169,30 @@ def _filesystem(uri: str):
 
 
 def _write(folder: str):
+    """Writes the records of a task into files of about ``FILE_BYTES``, named for this attempt at the task."""
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _filesystem(folder)
-        files = records = size = 0
-        out = None
+        task = TaskContext.get()
+        name, out, files, size, records = "", None, 0, 0, 0
+
+        def finished() -> pa.RecordBatch:
+            out.close()
+            return pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([records])], ["path", "records"])
+
         for batch in batches:
             for row in batch.to_pylist():
-                if out is None or size >= FILE_BYTES:
-                    if out:
-                        out.close()
-                    out = store.open_output_stream(f"{path}/part-{TaskContext.get().partitionId():06d}-{files:04d}.warc.gz", compression=None)
-                    files, size = files + 1, 0
+                if out is not None and size >= FILE_BYTES:
+                    yield finished()
+                    out = None
+                if out is None:
+                    name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}-{files:04d}.warc.gz"
+                    out = store.open_output_stream(f"{path}/{name}", compression=None)
+                    files, size, records = files + 1, 0, 0
                 size += out.write(_warc_record(row)) or 0
                 records += 1
-        if out:
-            out.close()
-        yield pa.RecordBatch.from_arrays([pa.array([records])], ["records"])
+        if out is not None:
+            yield finished()
 
     return write
 
@@ -162,7 +210,9 @@ def convert(archives: DataFrame, folder: str, order_header: str = "Date", min_by
     revisits = keys.join(firsts, same).filter("record_id != refers_to").select("record_id", "refers_to")
     records = archives.mapInArrow(_parse(order_header, True), PARSED).join(revisits, "record_id", "left")
     _filesystem(folder)[0].create_dir(_filesystem(folder)[1])
-    return records.mapInArrow(_write(folder), "records long").agg(F.sum("records")).first()[0] or 0
+    listed = f"{folder}/{LIST_OF_FILES}"
+    records.mapInArrow(_write(folder), "path string, records long").write.mode("overwrite").parquet(listed)
+    return archives.sparkSession.read.parquet(listed).agg(F.sum("records")).first()[0] or 0
 
 
 def _members(stream) -> Iterator[bytes]:
@@ -194,10 +244,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
                     block = block[: int(fields["Content-Length"])]
                     http, payload = _split_http(block, fields["Content-Type"]) if "http" in fields["Content-Type"] else ("", block)
+                    if fields["WARC-Type"] == "revisit":  # the payload is that of another record
+                        digest, size, payload = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["X-Payload-Length"]), None
+                    else:
+                        digest, size = _digest(payload), len(payload)
                     rows.append((
                         fields["WARC-Record-ID"], fields["WARC-Type"], fields.get("WARC-Target-URI"), fields["WARC-Date"], http,
-                        fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields.get("X-Payload-Length", len(payload))),
-                        fields.get("WARC-Refers-To"), None if fields["WARC-Type"] == "revisit" else payload,
+                        digest, size, fields.get("WARC-Refers-To"), payload,
                     ))
                     if len(rows) >= 500:
                         yield batch_of(rows)
@@ -206,6 +259,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the WARC files in a folder; revisits have no payload of their own."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path")
-    return files.mapInArrow(_read, READ)
+    """One row per record of the WARC files that :func:`convert` wrote to a folder; revisits have no payload of their own.
+
+    Size and digest of a response are those of the payload read.
+    """
+    files = spark.read.parquet(f"{folder}/{LIST_OF_FILES}").select("path")
+    return files.repartition(min(max(files.count(), 1), 10_000), "path").mapInArrow(_read, READ)

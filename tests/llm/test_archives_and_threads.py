@@ -1,10 +1,12 @@
 """Archive conversion and quotation linking on small inputs. All pages and messages are made up."""
 
 import base64
+import gzip
 import hashlib
+import time
 
 from sheetfold.llm.quotation_threads import link_quotations
-from sheetfold.llm.web_archives import convert, read_warc
+from sheetfold.llm.web_archives import arc_records, convert, damaged_parts, read_warc
 
 
 def _arc(version, records):
@@ -39,6 +41,35 @@ def test_both_versions_convert_and_read_back(spark, tmp_path):
     assert len({r["record_id"] for r in found}) == 7
 
 
+def test_records_around_damage_survive(spark, tmp_path):
+    block = b"HTTP/1.0 200 OK\r\n\r\nbody "
+    whole = _arc(1, [(f"http://{x}.example/", block + x.encode()) for x in "abc"])
+    broken = whole.replace(b"text/html 25\nHTTP/1.0 200 OK\r\n\r\nbody b", b"text/html ?\nHTTP/1.0 200 OK\r\n\r\nbody b")  # damaged on purpose
+    assert broken != whole
+    packed = b"".join(gzip.compress(part + b"\n") for part in whole.split(b"\n\n")) if b"\n\n" in whole else gzip.compress(whole)
+    headless = whole[whole.index(b"http://a") :]
+    rows = [("whole", whole), ("broken", broken), ("gzip", gzip.compress(whole)), ("parts", packed), ("headless", headless)]
+    archives = spark.createDataFrame(rows, "name string, content binary")
+    counts = {name: sum(fields is not None for _, fields, _ in arc_records(content)) for name, content in rows}
+    assert counts == {"whole": 3, "broken": 2, "gzip": 3, "parts": 3, "headless": 3}
+    assert [r["name"] for r in damaged_parts(archives).collect()] == ["broken"]
+    folder = tmp_path / "warc"
+    assert convert(archives, str(folder)) == 14
+    (folder / "part-000000-99-0000.warc.gz").write_bytes(b"left by a lost task")
+    assert read_warc(spark, str(folder)).count() == 14
+    assert convert(archives.limit(0), str(tmp_path / "none")) == 0 and read_warc(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_deep_and_sparse_quotes(spark):
+    deep = "\n".join(">" * k + f" level {k}" for k in range(1, 350))
+    rows = [(1, ">>> old\nfirst"), (2, "> first\n>>>> old\nsecond"), (3, ">" * 64_000 + " far"), (4, deep), (5, "> " * 20_000 + "x\nanswer")]
+    started = time.monotonic()
+    found = link_quotations(spark.createDataFrame(rows, "id long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in found} == {1: None, 2: 1, 3: None, 4: None, 5: None}
+    assert {r["message_id"]: r["text"] for r in found} == {1: "first", 2: "second", 3: "", 4: "", 5: "answer"}
+    assert time.monotonic() - started < 60
+
+
 def test_conversations_follow_quotes(spark):
     rows = [
         (1, "Shall we meet?"), (2, "Shall we meet?"),

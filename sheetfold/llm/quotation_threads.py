@@ -76,18 +76,18 @@ def roots(parents: DataFrame) -> DataFrame:
     """``thread_id`` and ``depth`` of every id, from ``id`` and ``parent`` (null for the first message).
 
     Each round doubles the distance that a message looks back, so rounds grow with the logarithm of
-    the longest conversation.
+    the longest conversation. Messages that have found their first one take no part in later rounds, so one
+    very long conversation costs the others nothing.
     """
     known = saved(parents.select("id", F.coalesce("parent", "id").alias("up"), F.col("parent").isNotNull().cast("int").alias("depth")))
-    while True:
-        above = known.filter("depth > 0").select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        if known.join(above, "up", "left_semi").isEmpty():
-            return known.select("id", F.col("up").alias("thread_id"), "depth")
-        known = saved(
-            known.join(above, "up", "left").select(
-                "id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
-            )
+    found, looking = known.filter("depth = 0"), known.filter("depth > 0")
+    while not looking.isEmpty():
+        above = found.union(looking).select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        moved = saved(
+            looking.join(above, "up").select("id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") == 0).alias("done"))
         )
+        found, looking = found.union(moved.filter("done").drop("done")), moved.filter("not done").drop("done")
+    return found.select("id", F.col("up").alias("thread_id"), "depth")
 
 
 def most_quoted(parsed: DataFrame, candidates: DataFrame) -> DataFrame:

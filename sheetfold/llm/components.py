@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from sheetfold.session import checkpoint_root
 
+ANCHORS = 16  # members of a large group that meet all others
+
 
 def saved(df: DataFrame) -> DataFrame:
     """The table computed once and kept in the shared checkpoint folder, without its lineage."""
@@ -75,6 +77,54 @@ def by_cell(rows: DataFrame, key: str = "cell") -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key, "id")
 
 
+def joined_up(members: DataFrame, values: DataFrame, limit: int, compare: Callable, schema: str) -> DataFrame:
+    """What ``compare`` finds among the members (id, group, weight) of each group, in linear space.
+
+    A group whose weights add up to at most ``limit`` is compared whole. A larger one is cut into
+    blocks by a hash of the id, and about 16 anchors join every block. Members that link with no
+    anchor, not even through others of their block, are strays: they then meet all members of their
+    group. Every two members of a class of similar rows are thus joined up through anchors, while
+    rows grow in line with the group.
+
+    ``compare`` reads cell, group, anchor, id and the columns of ``values``, one cell after the other,
+    and returns a column ``stray`` that holds the group of each stray and is null elsewhere. Groups
+    compared whole have a null ``group`` there, as nothing is left to search.
+    """
+    sizes = members.groupBy("group").agg(F.sum("weight").alias("_weight"), F.count("*").alias("_n")).filter("_n > 1")
+    blocks = F.ceil(F.least(2 * F.col("_weight") / limit, F.col("_n") / ANCHORS))
+    sizes = sizes.withColumn("_blocks", F.when(F.col("_weight") > limit, blocks).otherwise(1).cast("int"))
+
+    def compared(rows: DataFrame, everywhere: F.Column) -> DataFrame:
+        own = F.pmod(F.xxhash64("id", "group"), F.col("_blocks")).cast("int")
+        split = F.col("_blocks") > 1
+        everywhere = split & everywhere
+        places = F.when(everywhere, F.sequence(F.lit(0), F.col("_blocks") - 1)).otherwise(F.array(own))
+        dealt = rows.select("id", "group", split.alias("_split"), everywhere.alias("anchor"), F.explode(places).alias("_block"))
+        dealt = dealt.select(
+            F.xxhash64("group", "_block").alias("cell"), F.when(F.col("_split"), F.col("group")).alias("group"), "anchor", "id"
+        )
+        dealt = dealt.join(values, "id").select("cell", "group", "anchor", "id", *[c for c in values.columns if c != "id"])
+        return dealt.repartition("cell").sortWithinPartitions("cell", "anchor", "id").mapInArrow(compare, schema)
+
+    sized = members.join(sizes, "group")
+    found = saved(compared(sized, F.pmod(F.xxhash64("group", "id", F.lit(1)), F.col("_n")) < ANCHORS))
+    strays = found.filter("stray is not null").select(F.col("stray").alias("group"), F.col("a").alias("id")).distinct()
+    if strays.isEmpty():
+        return found
+    sized = sized.join(strays.select("group").distinct(), "group", "left_semi")
+    sized = sized.join(strays.withColumn("_stray", F.lit(True)), ["group", "id"], "left")
+    return found.union(saved(compared(sized, F.coalesce("_stray", F.lit(False)))))
+
+
+def strays(table: pa.Table, links: np.ndarray) -> np.ndarray:
+    """Rows of a cell that no anchor is joined up with, given links (first row, other row)."""
+    if table.column("group")[0].as_py() is None:
+        return np.empty(0, np.int64)
+    root = np.arange(table.num_rows)
+    root[links[:, 1]] = links[:, 0]
+    return np.flatnonzero(~np.isin(root, root[table.column("anchor").to_numpy()]))
+
+
 def runs(batches: Iterator[pa.RecordBatch], key: int = 0) -> Iterator[pa.Table]:
     """The rows of each key as a table; batches hold equal keys one after the other."""
     held: list[pa.RecordBatch] = []

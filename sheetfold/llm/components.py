@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetfold.operators.cells import broadcast_if_small
 from sheetfold.session import checkpoint_root
 
 ANCHORS = 16  # members of a large group that meet all others
@@ -94,7 +95,7 @@ def joined_up(members: DataFrame, values: DataFrame, limit: int, compare: Callab
     blocks = F.ceil(F.least(2 * F.col("_weight") / limit, F.col("_n") / ANCHORS))
     sizes = sizes.withColumn("_blocks", F.when(F.col("_weight") > limit, blocks).otherwise(1).cast("int"))
 
-    def compared(rows: DataFrame, everywhere: F.Column) -> DataFrame:
+    def compared(rows: DataFrame, everywhere: F.Column, again: bool = False) -> DataFrame:
         own = F.pmod(F.xxhash64("id", "group"), F.col("_blocks")).cast("int")
         split = F.col("_blocks") > 1
         everywhere = split & everywhere
@@ -103,6 +104,8 @@ def joined_up(members: DataFrame, values: DataFrame, limit: int, compare: Callab
         dealt = dealt.select(
             F.xxhash64("group", "_block").alias("cell"), F.when(F.col("_split"), F.col("group")).alias("group"), "anchor", "id"
         )
+        if again:  # few groups as a rule: the values of all others then stay where they are
+            dealt = broadcast_if_small(dealt)
         dealt = dealt.join(values, "id").select("cell", "group", "anchor", "id", *[c for c in values.columns if c != "id"])
         return dealt.repartition("cell").sortWithinPartitions("cell", "anchor", "id").mapInArrow(compare, schema)
 
@@ -113,7 +116,7 @@ def joined_up(members: DataFrame, values: DataFrame, limit: int, compare: Callab
         return found
     sized = sized.join(strays.select("group").distinct(), "group", "left_semi")
     sized = sized.join(strays.withColumn("_stray", F.lit(True)), ["group", "id"], "left")
-    return found.union(saved(compared(sized, F.coalesce("_stray", F.lit(False)))))
+    return found.union(saved(compared(sized, F.coalesce("_stray", F.lit(False)), again=True)))
 
 
 def strays(table: pa.Table, links: np.ndarray) -> np.ndarray:

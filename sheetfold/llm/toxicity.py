@@ -1,9 +1,11 @@
 """Toxicity of whole texts by a weighted finite-state grammar over clauses.
 
 A lexical transducer turns each word into one letter: insult (by weight), threat, target, negation,
-reported speech, clause end, or other. Patterns over these letters then compose the clause grammar:
-an insult counts more next to a target, a threat only with a target, and both count little when the
-clause negates them or reports what somebody said. A text is scored by its matched clauses.
+reported speech, end of a clause or of a sentence, or other. A second transducer carries reported
+speech on to the end of its sentence, over commas and colons, while a negation ends with its clause.
+Patterns over these letters then compose the clause grammar: an insult counts more next to a target, a
+threat only with a target, and both count little when they are negated or reported. A text is scored
+by its matched clauses.
 
 The insult lexicon and the weights of the clause kinds are learned from labelled documents. Insults
 are word beginnings, so inflected and compound forms are found too. At most ``MAX_SAMPLE`` labelled
@@ -28,18 +30,23 @@ MAX_STEMS = 5_000
 MIN_TOXIC = 5  # toxic documents that a word beginning must stand in
 _LENGTHS = (4, 5, 6, 8)
 _WORD = re.compile(r"[^\W\d_]+")
+_JOINED = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*")  # with apostrophes inside
+_MARKS = re.compile(r"([.!?;:,\n|]+)")
+_SENTENCE_END = re.compile(r"[.!?\n|]")
 
 # Function words of the grammar, in English, German, French and Spanish.
-THREATS = {
-    "kill", "hurt", "destroy", "beat", "shoot", "stab", "töten", "umbringen", "schlagen", "zerstören",
-    "tuer", "frapper", "détruire", "matar", "golpear", "destruir",
-}
+THREATS = re.compile(  # verbs in their common forms
+    "(?:kill|hurt|destroy|beat|shoot|stabb?)(?:s|ed|en|ing)?"
+    "|(?:töt|schl[aä]g|zerstör|umbring)(?:e|st|t|et|en)"
+    "|(?:tue|frappe|détrui)(?:r|s|t|z|re|ra|rai)?"
+    "|(?:mat|golpe)(?:ar|o|a|an|aré|ará)|destru(?:ir|yo|ye|yen|iré|irá)"
+)
 TARGETS = {
     "you", "your", "he", "she", "they", "them", "these", "du", "dich", "dein", "ihr", "euch", "tu", "toi",
     "te", "vous", "ils", "elles", "tú", "ti", "usted", "ustedes", "ellos", "ellas",
 }
 NEGATIONS = {
-    "not", "no", "never", "nobody", "isn't", "aren't", "don't", "nicht", "kein", "keine", "nie",
+    "not", "no", "never", "nobody", "cannot", "nicht", "kein", "keine", "nie",
     "pas", "jamais", "aucun", "nunca", "jamás", "ningún",
 }
 REPORTS = {
@@ -73,18 +80,34 @@ class ClauseGrammar:
         self.known: dict[str, str] = {}
 
     def letters(self, part: str) -> str:
-        """Letters of the words in a part between spaces; a clause ends at a stop or line break."""
+        """Letters of the words in a part between spaces, ``/`` after a clause and ``.`` after a sentence."""
         out = []
-        for piece in re.split(r"([.!?;:,\n|]+)", part):
-            for word in _WORD.findall(piece.lower()):
-                weight = max((self.stems.get(b, 0.0) for b in beginnings(word)), default=0.0)
-                kind = "I" if weight >= 3 else "i" if weight > 0 else ""
-                kind = kind or next((k for k, words in (("K", THREATS), ("T", TARGETS), ("N", NEGATIONS), ("R", REPORTS)) if word in words), "")
-                out.append(kind)
-            if piece and not piece[0].isalnum() and piece.strip(".!?;:,\n|") == "":
-                out.append("/")
+        for piece in _MARKS.split(part.lower().replace("’", "'")):
+            if piece and _MARKS.fullmatch(piece):
+                out.append("." if _SENTENCE_END.search(piece) else "/")
+            for joined in _JOINED.findall(piece):
+                out += "N" if joined.endswith("n't") else map(self.letter, joined.split("'"))
         return "".join(out)
 
+    def letter(self, word: str) -> str:
+        weight = max((self.stems.get(b, 0.0) for b in beginnings(word)), default=0.0)
+        if weight > 0:
+            return "I" if weight >= 3 else "i"
+        if THREATS.fullmatch(word):
+            return "K"
+        return next((k for k, words in (("T", TARGETS), ("N", NEGATIONS), ("R", REPORTS)) if word in words), "")
+
+    @staticmethod
+    def clauses(letters: str) -> list[str]:
+        """The clauses with any letters; those that follow reported speech in its sentence begin with its letter."""
+        found = []
+        for sentence in letters.split("."):
+            reported = ""
+            for clause in filter(None, sentence.split("/")):
+                found.append(reported + clause)
+                reported = "R" if "R" in found[-1] else ""
+        return found
+
     def features(self, text: str) -> list[float]:
         """Clauses of each kind, on a logarithmic scale, and the share of matched clauses."""
         if len(self.known) > 500_000:
@@ -95,9 +118,9 @@ class ClauseGrammar:
         letters = "".join(map(self.known.__getitem__, parts))
         if not ("I" in letters or "K" in letters or "i" in letters):
             return [0.0] * (len(_KINDS) + 1)
-        clauses = [c for c in letters.split("/") if c]
+        clauses = self.clauses(letters)
         counts = [sum(1 for c in clauses if kind.search(c)) for kind in _KINDS]
-        return [*np.log1p(counts).tolist(), sum(counts[1:4]) / (letters.count("/") + 1)]
+        return [*np.log1p(counts).tolist(), sum(counts[1:4]) / (letters.count("/") + letters.count(".") + 1)]
 
 
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

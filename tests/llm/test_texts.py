@@ -15,7 +15,7 @@ from sheetfold.llm.line_quality import judge, keep_good
 from sheetfold.llm.packing import pack_documents
 from sheetfold.llm.pseudonyms import pseudonymise
 from sheetfold.llm.token_ids import read_ranks, round_trip
-from sheetfold.llm.toxicity import score_toxicity
+from sheetfold.llm.toxicity import ClauseGrammar, score_toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 ODD = [
@@ -146,6 +146,20 @@ def test_long_values_keep_their_length_and_numbers_their_validity(spark):
         assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1 and new[i][:2] == texts[i][:2]
 
 
+@pytest.mark.parametrize(
+    ("text", "kind"),  # 0 negated or reported, 1 insult with target, 2 insult alone, 3 threat with target
+    [
+        ("you are a blorkhead", 1), ("what a blorkhead", 2), ("you aren't a blorkhead", 0), ("you aren’t a blorkhead", 0),
+        ("she wrote: you are a blorkhead", 0), ("she said, well, you are a blorkhead", 0), ("she wrote it. you are a blorkhead", 1),
+        ("that is not so, you are a blorkhead", 1), ("you're a blorkhead", 1), ("they killed them", 3), ("he kills", 3),
+        ("don't beat them", 0), ("killing time", None), ("", None),
+    ],
+)
+def test_clauses_know_negation_and_reported_speech(text, kind):
+    counts = ClauseGrammar({"blork": 4.0}).features(text)[:-1]
+    assert [k for k, n in enumerate(counts) if n] == ([] if kind is None else [kind])
+
+
 def test_toxicity_learns_insults_and_finds_them_in_held_out_texts(spark):
     plain = ["the weather was fine today", "we read a long report", "trains run on time here", "dinner is ready at eight"]
     toxic = ["you are a blorkish fool", "what a blorkhead, she is", "they are blorkish. all of them"]

@@ -22,11 +22,15 @@ LATEST_SCHEMA = (
     "amount double, rate_percentage double"
 )
 SERIES_KEY = ["mart", "type", "period", "period_type"]
+BATCH_BYTES = 1 << 30  # new files that one micro-batch takes, unless their number is given
 
 
-def _stream(spark: SparkSession, path: str, files_per_trigger: int) -> DataFrame:
+def _stream(spark: SparkSession, path: str, files_per_trigger: int | None) -> DataFrame:
+    """New files as a stream. Every micro-batch runs a task per part of the state, so by default their number
+    follows the size of the input, not the number of its files."""
     schema = spark.read.parquet(path.replace("[t]", "t")).schema if "[t]" in path else spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
 
 def first_workbook_downloads(fetches: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def run_to_state(df: DataFrame, keys: list[str], schema: str, state_root: str, c
 
 
 def streaming_landing(spark: SparkSession, source: str, state_root: str | None = None,
-                      checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                      checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Stream fetch results from ``source`` and return the first workbook download per URL."""
     root = scratch_dir(spark, "stream-landing") if state_root is None else state_root
     ckpt = checkpoint or f"{root}/_checkpoint"
@@ -74,7 +78,7 @@ def streaming_landing(spark: SparkSession, source: str, state_root: str | None =
 
 
 def streaming_latest_values(spark: SparkSession, source: str, state_root: str | None = None,
-                            checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                            checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Stream warehouse rows from ``source`` and return the latest value of every series key."""
     root = scratch_dir(spark, "stream-latest") if state_root is None else state_root
     ckpt = checkpoint or f"{root}/_checkpoint"

@@ -110,6 +110,13 @@ def test_streaming_order_does_not_matter(spark, sf0001, tmp_path):
     assert rows_of(got) == rows_of(reports.latest_values_by_key(spark, sf0001))
 
 
+def test_many_small_files_are_one_batch(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "mart_loads").repartition(6).write.parquet(str(tmp_path / "loads"))
+    got = streaming.streaming_latest_values(spark, str(tmp_path / "loads"), state_root=str(tmp_path / "s"))
+    assert rows_of(got) == rows_of(reports.latest_values_by_key(spark, sf0001))
+    assert [p.name for p in (tmp_path / "s/state/changes").glob("v=*")] == ["v=0"]
+
+
 def test_monthly_refresh_runs_each_mart(spark, sf0001, tmp_path):
     out = jobs.monthly_refresh(spark, sf0001, str(tmp_path / "dwh"), LOAD).collect()
     assert [r.mart for r in out] == ["agri", "industry", "total"]
